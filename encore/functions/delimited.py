@@ -6,12 +6,16 @@ position: missing or empty fields are NULL, fields past the sixteenth are
 ignored, and a number field that is not an optional minus and digits is NULL.
 
 Splitting uses Spark's CSV expression ``from_csv`` (a streaming tokenizer, linear
-in the line length), so it runs inside the JVM with no Python per row.
+in the line length), so it runs inside the JVM with no Python per row. The
+tokenizer runs once per line: :func:`with_play_values` parses into one struct
+column in a first projection and reads the sixteen values from it in a second.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.expressions import col, parse_integer
@@ -40,46 +44,59 @@ _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 def without_trailing_cr(line: str | Column) -> Column:
     """The line minus one trailing carriage return."""
-    c = col(line)
-    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
+    return F.regexp_replace(col(line), r"\r\z", "")
 
 
 def without_bom(text: str | Column) -> Column:
-    c = col(text)
-    return F.when(c.startswith(BOM), c.substr(F.lit(2), F.length(c))).otherwise(c)
+    """The text minus a leading byte-order mark (U+FEFF)."""
+    return F.regexp_replace(col(text), "^" + BOM, "")
+
+
+def has_bom(text: str | Column) -> Column:
+    return col(text).startswith(BOM)
+
+
+def line_body(line: str | Column) -> Column:
+    """The line without its trailing carriage return and leading byte-order mark."""
+    return without_bom(without_trailing_cr(line))
 
 
-def split_fields(line: str | Column, keep_bom: bool = True) -> Column:
-    """Struct of the sixteen raw text fields of a line (empty fields NULL).
+def csv_fields(body: str | Column) -> Column:
+    """Struct of the sixteen raw text fields of a line body (empty fields NULL)."""
+    return F.from_csv(col(body), _TEXT_LAYOUT, CSV_OPTIONS)
 
-    The trailing carriage return is removed first. With ``keep_bom`` a leading
-    U+FEFF stays part of the first field, as delivered; otherwise it is dropped.
+
+def play_values(fields: str | Column, bom: str | Column | None = None) -> list[Column]:
+    """The sixteen play columns, typed, from a :func:`csv_fields` struct column.
+
+    With ``bom`` (a boolean column) a byte-order mark that led the line is put
+    back in front of the first field, as delivered.
     """
-    body = without_trailing_cr(line)
-    has_bom = body.startswith(BOM)
-    parsed = F.from_csv(without_bom(body), _TEXT_LAYOUT, CSV_OPTIONS)
-    fields = []
-    for name in PLAY_FIELDS:
-        value = F.nullif(parsed[name], F.lit(""))
-        if name == PLAY_FIELDS[0] and keep_bom:
-            value = F.when(has_bom, F.concat(F.lit(BOM), F.coalesce(value, F.lit("")))).otherwise(value)
-        fields.append(value.alias(name))
-    return F.struct(*fields)
-
-
-def typed_fields(fields: str | Column) -> list[Column]:
-    """The sixteen play columns, typed, from a struct made by :func:`split_fields`."""
     s = col(fields)
     out = []
     for name, dtype in PLAY_COLUMNS:
+        value = F.nullif(s[name], F.lit(""))
         if name in NUMBER_FIELDS:
-            out.append(parse_integer(s[name], _TYPE_NAMES[repr(dtype)]).alias(name))
-        else:
-            out.append(s[name].alias(name))
+            value = parse_integer(value, _TYPE_NAMES[repr(dtype)])
+        elif name == PLAY_FIELDS[0] and bom is not None:
+            value = F.when(col(bom), F.concat(F.lit(BOM), F.coalesce(value, F.lit("")))).otherwise(value)
+        out.append(value.alias(name))
     return out
 
 
-def field_count(line: str | Column) -> Column:
-    """Number of fields of a line: commas outside double-quoted fields, plus one."""
-    unquoted = F.regexp_replace(col(line), _QUOTED_FIELD, "")
+def with_play_values(
+    lines: DataFrame, keep: Sequence[str] = (), line: str = "line", keep_bom: bool = True
+) -> DataFrame:
+    """``keep`` columns followed by the sixteen typed play values of each line."""
+    staged = lines.select(
+        *keep,
+        csv_fields(line_body(line)).alias("_fields"),
+        has_bom(line).alias("_bom"),
+    )
+    return staged.select(*keep, *play_values("_fields", "_bom" if keep_bom else None))
+
+
+def field_count(body: str | Column) -> Column:
+    """Number of fields of a line body: commas outside double-quoted fields, plus one."""
+    unquoted = F.regexp_replace(col(body), _QUOTED_FIELD, "")
     return F.size(F.split(unquoted, ",", -1))

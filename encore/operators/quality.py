@@ -203,31 +203,40 @@ VALIDATED_NUMBERS = [
 ]
 
 
-def line_reject_reason(line: str | F.Column = "line", min_ms: int = SHORT_PLAY_MS) -> F.Column:
-    """First reason a delivered line does not become a cleaned play, or NULL.
-
-    In order: 'empty', 'header', 'field_count' (not exactly 16 fields),
-    'bad_number', 'missing_field' (no end time or duration), 'short_play'.
-    A trailing carriage return and a leading byte-order mark are ignored.
+def tag_lines(lines: DataFrame, min_ms: int = SHORT_PLAY_MS) -> DataFrame:
+    """Delivered lines with the first reason each does not become a cleaned play.
+
+    Returns ``file_name, line_no, line, reason`` and the sixteen typed play
+    values. The reason is NULL for a good line, else the first of: 'empty',
+    'header', 'field_count' (not exactly 16 fields), 'bad_number', 'missing_field'
+    (no end time or duration), 'short_play'. A trailing carriage return and a
+    leading byte-order mark are ignored.
     """
-    body = delimited.without_bom(delimited.without_trailing_cr(line))
-    fields = delimited.split_fields(body, keep_bom=False)
+    keys = ["file_name", "line_no", "line"]
+    staged = lines.select(*keys, delimited.line_body("line").alias("_body"))
+    parsed = staged.select(
+        *keys,
+        "_body",
+        delimited.csv_fields("_body").alias("_fields"),
+        delimited.field_count("_body").alias("_n"),
+    )
+    fields = F.col("_fields")
     bad_number = F.lit(False)
     for name in VALIDATED_NUMBERS:
         bad_number = bad_number | (fields[name].isNotNull() & ~is_integer_text(fields[name]))
-    played = delimited.typed_fields(fields)[PLAY_FIELDS.index("played_ms")]
-    return (
-        F.when(F.length(body) == 0, F.lit("empty"))
+    played = delimited.play_values("_fields")[PLAY_FIELDS.index("played_ms")]
+    reason = (
+        F.when(F.length("_body") == 0, F.lit("empty"))
         .when(fields["end_time"].eqNullSafe(F.lit(HEADER_TEXT)), F.lit("header"))
-        .when(delimited.field_count(body) != len(PLAY_FIELDS), F.lit("field_count"))
+        .when(F.col("_n") != len(PLAY_FIELDS), F.lit("field_count"))
         .when(bad_number, F.lit("bad_number"))
         .when(fields["end_time"].isNull() | fields["played_ms"].isNull(), F.lit("missing_field"))
         .when(played <= min_ms, F.lit("short_play"))
     )
+    return parsed.select(*keys, reason.alias("reason"), *delimited.play_values("_fields"))
 
 
 def quarantined_lines(lines: DataFrame, min_ms: int = SHORT_PLAY_MS) -> DataFrame:
     """Lines with a reject reason: ``file_name, line_no, reason, line`` as stored."""
-    tagged = lines.select("file_name", "line_no", line_reject_reason("line", min_ms).alias("reason"), "line")
-    return tagged.where(F.col("reason").isNotNull())
-
+    tagged = tag_lines(lines, min_ms)
+    return tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators.cleaning import clean_plays, fact_from_plays
 from encore.schemas import CLEANED_FIELDS, FACT_FIELDS
+from encore.plans.sql_text import FACT_COLUMNS, FACT_CTE
 from encore.session import checkpoint_root, work_area
 from encore.sources import ledger as ledger_io
 from encore.sources import warehouse
@@ -87,3 +88,12 @@ def resume_after_stop_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+
+
+# Plain-SQL statement of the loaded fact table (see encore.plans.sql_text).
+
+INCREMENTAL_MONTH_LOAD_SQL = FACT_CTE + f""", new AS (SELECT {FACT_COLUMNS}, bpm, year, month FROM fact)
+SELECT {FACT_COLUMNS}, bpm, year, month FROM warehouse_plays w
+WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.year = w.year AND n.month IS NOT DISTINCT FROM w.month)
+UNION ALL
+SELECT * FROM new"""

@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions import delimited
 from encore.functions.expressions import pseudo_bpm
 from encore.operators import quality, reconcile, reports, summaries
 from encore.operators.cleaning import build_fact, clean_plays
-from encore.schemas import CLEANED_FIELDS, FACT_FIELDS
+from encore.schemas import CLEANED_FIELDS, FACT_FIELDS, PLAY_FIELDS
+from encore.plans.sql_text import BPM, FACT_CTE, KEPT, ratio
 from encore.session import work_area
 from encore.sources import warehouse
 from encore.sources.delimited import parse_play_lines, read_staging, write_cleaned
@@ -160,21 +160,15 @@ def quarantine_lines(spark: SparkSession, lines: DataFrame, layout: Layout) -> D
     One pass: every line is tagged, then written once, partitioned by outcome,
     under ``layout.quarantine``. Returns the quarantined lines read back.
     """
-    tagged = lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        quality.line_reject_reason("line").alias("reason"),
-        delimited.split_fields("line").alias("_f"),
-    )
+    tagged = quality.tag_lines(lines)
     out = tagged.select(
         F.when(F.col("reason").isNull(), F.lit("cleaned")).otherwise(F.lit("quarantined")).alias("outcome"),
         "file_name",
         "line_no",
         "reason",
         "line",
-        *delimited.typed_fields("_f"),
-        pseudo_bpm(F.col("_f")["track_name"]).alias("bpm"),
+        *PLAY_FIELDS,
+        pseudo_bpm("track_name").alias("bpm"),
     )
     out.write.mode("overwrite").partitionBy("outcome").parquet(layout.quarantine)
     stored = spark.read.parquet(layout.quarantine)
@@ -224,3 +218,23 @@ def fact_columns(df: DataFrame) -> DataFrame:
     return df.select(*FACT_FIELDS)
 
 
+
+
+# Plain-SQL statements of the results (see encore.plans.sql_text).
+
+CLEANED_ROUNDTRIP_SQL = f"""SELECT NULLIF(end_time, '') AS end_time, end_year, end_month, end_date,
+    NULLIF(end_day, '') AS end_day, end_hour_utc, end_hour_pst, NULLIF(artist_name, '') AS artist_name,
+    NULLIF(track_name, '') AS track_name, NULLIF(album_name, '') AS album_name, release_year,
+    NULLIF(release_country, '') AS release_country, NULLIF(album_type, '') AS album_type, played_ms,
+    NULLIF(played_min, '') AS played_min, NULLIF(played_h, '') AS played_h, {BPM} AS bpm
+FROM plays WHERE {KEPT}"""
+
+BUILD_WAREHOUSE_SQL = FACT_CTE + """SELECT 'dim_albums' AS table_verification, count(*) AS total_records FROM (
+    SELECT DISTINCT release_year, album_type, album_name, track_name, bpm FROM fact)
+UNION ALL SELECT 'dim_time_counts', count(*) FROM (
+    SELECT DISTINCT year, month, substr(end_time, 4, 2), end_day, end_hour_utc, end_hour_pst FROM fact)"""
+
+AUDIT_AND_REPORTS_SQL = FACT_CTE + f"""SELECT year, month,
+    {ratio('sum(played_ms)', '60000')} AS detail_calculated_minutes,
+    {ratio('sum(played_ms)', '60000')} AS snapshot_recorded_minutes
+FROM fact WHERE month IS NOT NULL GROUP BY year, month ORDER BY year, month"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import approximate, decay, reports, summaries
 from encore.operators.cleaning import clean_plays, fact_from_plays
+from encore.plans.sql_text import FACT_CTE, WEEKDAY_ORDER, ZONE, ratio
 from encore.sources.tables import read_plays
 
 
@@ -141,3 +142,132 @@ def approx_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.play_duration_quantiles(fact_rows(spark, data_dir))
+
+
+# Plain-SQL statements of the reports' results (see encore.plans.sql_text).
+
+RELEASE_MIX_SQL = FACT_CTE + """SELECT release_year, album_type, count(DISTINCT track_name) AS song_count
+FROM fact WHERE release_year IS NOT NULL GROUP BY release_year, album_type ORDER BY release_year"""
+
+WEEKDAY_TEMPO_SQL = FACT_CTE + f"""SELECT end_day, avg(bpm)::DOUBLE AS avg_bpm FROM fact GROUP BY end_day
+ORDER BY {WEEKDAY_ORDER.format(c='end_day')}, end_day"""
+
+COUNTRY_FOOTPRINT_SQL = FACT_CTE + """SELECT release_country, count(DISTINCT album_name) AS cnt FROM fact
+WHERE release_country IS NOT NULL AND release_country <> '' GROUP BY release_country"""
+
+TOP_TRACKS_SQL = FACT_CTE + """SELECT track_name, count(*) AS freq FROM fact GROUP BY track_name
+ORDER BY freq DESC, track_name ASC NULLS LAST LIMIT 15"""
+
+_ALBUM_ROWS = f"""albums AS (
+    SELECT release_year, album_type, album_name, track_name, bpm, count(*) AS number_of_streams,
+        {ratio('sum(least(played_ms, 180000))', 'count(*) * 180000', times=100)} AS avg_percent_song_played
+    FROM fact GROUP BY release_year, album_type, album_name, track_name, bpm
+)
+"""
+
+TOP_HITS_SQL = FACT_CTE + ", " + _ALBUM_ROWS + """SELECT track_name, number_of_streams, avg_percent_song_played
+FROM albums ORDER BY number_of_streams DESC, track_name ASC NULLS LAST, album_name ASC NULLS LAST,
+    album_type ASC NULLS LAST, release_year ASC NULLS LAST LIMIT 8"""
+
+ALBUM_TYPE_VOLUME_SQL = FACT_CTE + """SELECT album_type, count(*) AS total_streams FROM fact GROUP BY album_type
+ORDER BY total_streams DESC"""
+
+RETENTION_ZONES_SQL = FACT_CTE + f"""SELECT {ZONE} AS duration_zone, count(*) AS log_cnt FROM fact
+GROUP BY duration_zone"""
+
+MONTHLY_VOLUME_SQL = FACT_CTE + """SELECT month, count(*) AS stream_velocity FROM fact GROUP BY month
+ORDER BY month NULLS FIRST"""
+
+MONTHLY_VOLUME_BY_YEAR_SQL = FACT_CTE + """SELECT year, month, count(*) AS stream_velocity FROM fact
+GROUP BY year, month ORDER BY year, month NULLS FIRST"""
+
+COUNTRY_SHARE_SQL = FACT_CTE + f""", c AS (
+    SELECT release_country, count(DISTINCT album_name) AS cnt FROM fact
+    WHERE release_country IS NOT NULL AND release_country <> '' GROUP BY release_country
+)
+SELECT release_country, cnt, {ratio('cnt', '(SELECT sum(cnt) FROM c)', scale=1, times=100)} AS share_pct FROM c"""
+
+RETENTION_SHARE_SQL = FACT_CTE + f"""SELECT {ZONE} AS duration_zone, count(*) AS log_cnt,
+    {ratio('count(*)', '(SELECT count(*) FROM fact)', scale=1, times=100)} AS share_pct
+FROM fact GROUP BY duration_zone"""
+
+PEAK_AND_TROUGH_SQL = FACT_CTE + """, m AS (
+    SELECT month, count(*) AS stream_velocity FROM fact WHERE month IS NOT NULL GROUP BY month
+)
+(SELECT 'peak' AS kind, month, stream_velocity FROM m ORDER BY stream_velocity DESC, month LIMIT 1)
+UNION ALL
+(SELECT 'trough' AS kind, month, stream_velocity FROM m ORDER BY stream_velocity ASC, month LIMIT 1)"""
+
+FORMATS_PER_YEAR_SQL = FACT_CTE + """SELECT release_year, count(DISTINCT album_type) AS format_count FROM fact
+WHERE release_year IS NOT NULL GROUP BY release_year ORDER BY release_year"""
+
+TOP_TRACKS_PER_MONTH_SQL = FACT_CTE + """, c AS (
+    SELECT year, month, track_name, count(*) AS plays FROM fact WHERE month IS NOT NULL
+    GROUP BY year, month, track_name
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY plays DESC, track_name ASC NULLS LAST) AS rank
+    FROM c
+)
+SELECT year, month, rank::INTEGER AS rank, track_name, plays FROM r WHERE rank <= 5"""
+
+TRACK_FREQUENCY_VS_COMPLETION_SQL = FACT_CTE + f"""SELECT track_name, count(*) AS plays,
+    {ratio('sum(least(played_ms, 180000))', 'count(*) * 180000', times=100)} AS completion_pct,
+    {ratio('count(*) FILTER (WHERE played_ms >= 180000)', 'count(*)', times=100)} AS full_play_pct
+FROM fact GROUP BY track_name"""
+
+FORMAT_SHARE_BY_YEAR_SQL = FACT_CTE + f""", c AS (
+    SELECT year, album_type, count(*) AS plays FROM fact GROUP BY year, album_type
+)
+SELECT year, album_type, plays,
+    {ratio('plays', 'sum(plays) OVER (PARTITION BY year)', scale=1, times=100)} AS share_pct
+FROM c"""
+
+COUNTRY_ALBUMS_BY_RELEASE_YEAR_SQL = FACT_CTE + """SELECT release_year, release_country,
+    count(DISTINCT album_name) AS album_count
+FROM fact WHERE release_year IS NOT NULL AND release_country IS NOT NULL AND release_country <> ''
+GROUP BY release_year, release_country"""
+
+LISTENING_BY_HOUR_SQL = FACT_CTE + f"""SELECT end_hour_pst, count(*) AS plays,
+    {ratio('sum(played_ms)', '60000')} AS total_minutes
+FROM fact GROUP BY end_hour_pst"""
+
+WEEKDAY_HOUR_GRID_SQL = FACT_CTE + """SELECT end_day, end_hour_utc, count(*) AS plays FROM fact
+GROUP BY end_day, end_hour_utc"""
+
+DAILY_PLAY_TOTALS_SQL = FACT_CTE + """SELECT year AS end_year, month AS end_month, end_date, count(*) AS plays,
+    sum(played_ms)::BIGINT AS total_ms
+FROM fact GROUP BY year, month, end_date"""
+
+ALBUM_COMPLETION_RANKING_SQL = FACT_CTE + f""", a AS (
+    SELECT album_name, count(*) AS plays,
+        {ratio('sum(least(played_ms, 180000))', 'count(*) * 180000', times=100)} AS completion_pct
+    FROM fact GROUP BY album_name
+)
+SELECT album_name, plays, completion_pct,
+    row_number() OVER (ORDER BY completion_pct DESC, plays DESC, album_name ASC NULLS LAST)::INTEGER AS position
+FROM a ORDER BY position"""
+
+TOP_TRACKS_BY_ALBUM_TYPE_SQL = FACT_CTE + """, c AS (
+    SELECT album_type, track_name, count(*) AS plays FROM fact GROUP BY album_type, track_name
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY album_type ORDER BY plays DESC, track_name ASC NULLS LAST) AS rank
+    FROM c
+)
+SELECT album_type, rank::INTEGER AS rank, track_name, plays FROM r WHERE rank <= 3"""
+
+RELEASE_YEAR_PLAY_VOLUME_SQL = FACT_CTE + f"""SELECT release_year, count(*) AS plays,
+    {ratio('sum(played_ms)', '3600000')} AS total_hours
+FROM fact GROUP BY release_year"""
+
+ALBUM_DECAY_CURVE_SQL = FACT_CTE + """, m AS (
+    SELECT album_name, year * 12 + month AS idx, count(*) AS plays FROM fact
+    WHERE album_name IS NOT NULL AND month IS NOT NULL GROUP BY album_name, idx
+)
+SELECT album_name, (idx - min(idx) OVER (PARTITION BY album_name))::INTEGER AS months_since_first, plays FROM m"""
+
+WEEKDAY_VOLUME_SQL = FACT_CTE + f"""SELECT end_day, count(*) AS plays FROM fact GROUP BY end_day
+ORDER BY {WEEKDAY_ORDER.format(c='end_day')}, end_day"""
+
+TRACK_ALBUM_SPREAD_SQL = FACT_CTE + """SELECT track_name, count(DISTINCT album_name) AS album_count,
+    count(*) AS plays
+FROM fact GROUP BY track_name"""

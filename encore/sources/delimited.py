@@ -31,13 +31,9 @@ def parse_play_lines(lines: DataFrame) -> DataFrame:
     NULL); a byte-order mark stays part of the first field. Lines that are empty
     once a trailing carriage return is removed give no row.
     """
-    body = delimited.without_trailing_cr("line")
     keys = [c for c in ("file_name", "line_no") if c in lines.columns]
-    return (
-        lines.where(F.length(body) > 0)
-        .select(*keys, delimited.split_fields("line").alias("_f"))
-        .select(*keys, *delimited.typed_fields("_f"))
-    )
+    non_empty = lines.where(F.length(delimited.without_trailing_cr("line")) > 0)
+    return delimited.with_play_values(non_empty, keep=keys)
 
 
 def read_play_log(spark: SparkSession, path: str) -> DataFrame:
