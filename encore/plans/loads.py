@@ -43,10 +43,9 @@ def load_pending_files(
     checkpoint_root(spark)
     attempts = ledger_io.next_attempts(ledger_io.read_ledger(spark, ledger_path), lines).checkpoint()
     ledger_io.log_attempts(attempts, ledger_io.STARTED, ledger_path)
-    pending_lines = lines.join(attempts, "file_name", "inner")
-    rows = clean_plays(parse_play_lines(pending_lines.select("file_name", "line_no", "line")))
-    tagged = rows.join(attempts, "file_name", "inner").withColumnRenamed("attempt", "load_attempt")
-    warehouse.append_partitioned(tagged, table_path, LOADED_PARTITIONS)
+    pending_lines = lines.join(attempts.withColumnRenamed("attempt", "load_attempt"), "file_name", "inner")
+    rows = clean_plays(parse_play_lines(pending_lines, keep=("file_name", "line_no", "load_attempt")))
+    warehouse.append_partitioned(rows, table_path, LOADED_PARTITIONS)
     ledger_io.log_attempts(attempts, ledger_io.COMMITTED, ledger_path)
     stored = spark.read.parquet(table_path)
     this_run = attempts.withColumnRenamed("attempt", "load_attempt")

@@ -6,6 +6,8 @@ written once when the cleaned log must be handed over as files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +26,14 @@ ROUNDTRIP_OPTIONS = {
 }
 
 
-def parse_play_lines(lines: DataFrame) -> DataFrame:
-    """One typed play row per non-empty line, after its ``file_name`` and ``line_no``.
+def parse_play_lines(lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+    """One typed play row per non-empty line, after the ``keep`` columns it has.
 
     Header lines give rows like any other (``end_time`` = 'end_time', numbers
     NULL); a byte-order mark stays part of the first field. Lines that are empty
     once a trailing carriage return is removed give no row.
     """
-    keys = [c for c in ("file_name", "line_no") if c in lines.columns]
+    keys = [c for c in keep if c in lines.columns]
     non_empty = lines.where(F.length(delimited.without_trailing_cr("line")) > 0)
     return delimited.with_play_values(non_empty, keep=keys)
 
