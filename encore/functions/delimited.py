@@ -93,7 +93,12 @@ def with_play_values(
         csv_fields(line_body(line)).alias("_fields"),
         has_bom(line).alias("_bom"),
     )
-    return staged.select(*keep, *play_values("_fields", "_bom" if keep_bom else None))
+    values = play_values("_fields", "_bom" if keep_bom else None)
+    # The values come out of a one-row generator: Catalyst does not push filters
+    # on generator output below it, so a later filter on, say, played_ms cannot
+    # copy the tokenizer into the scan's filter and run it once more per line.
+    row = F.struct(*[F.col(k) for k in keep], *values)
+    return staged.select(F.inline(F.array(row)))
 
 
 def field_count(body: str | Column) -> Column:

@@ -233,7 +233,10 @@ def tag_lines(lines: DataFrame, min_ms: int = SHORT_PLAY_MS) -> DataFrame:
         .when(fields["end_time"].isNull() | fields["played_ms"].isNull(), F.lit("missing_field"))
         .when(played <= min_ms, F.lit("short_play"))
     )
-    return parsed.select(*keys, reason.alias("reason"), *delimited.play_values("_fields"))
+    row = F.struct(*[F.col(k) for k in keys], reason.alias("reason"), *delimited.play_values("_fields"))
+    # A one-row generator keeps later filters on the reason from copying the
+    # tokenizer into the scan (see delimited.with_play_values).
+    return parsed.select(F.inline(F.array(row)))
 
 
 def quarantined_lines(lines: DataFrame, min_ms: int = SHORT_PLAY_MS) -> DataFrame:

@@ -48,11 +48,14 @@ def start_lines_to_fact(
     """Append the cleaned fact rows of each batch to the fact table at ``fact_path``.
 
     The Parquet sink is partitioned by year and month, so late plays land in
-    their own earlier partitions; its commit log makes each batch appear once.
+    their own earlier partitions; rows are grouped by month before writing, so a
+    batch adds one file per month it touches. The sink's commit log makes each
+    batch appear once.
     With ``until_caught_up`` the query processes what has landed and stops.
     """
     writer = (
         fact_rows_from_lines(lines)
+        .repartition(*FACT_PARTITIONS)
         .writeStream.format("parquet")
         .partitionBy(*FACT_PARTITIONS)
         .option("checkpointLocation", checkpoint_dir)

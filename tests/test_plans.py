@@ -55,3 +55,13 @@ def test_ranking_has_no_unbounded_single_partition_step(spark, small_dir):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     positions = [r.position for r in df.collect()]
     assert positions == list(range(1, len(positions) + 1))
+
+
+def test_tokenizer_runs_once_per_line(spark, small_dir):
+    from encore.operators import quality
+    from encore.plans import pipeline
+    from encore.sources.tables import read_play_lines
+
+    lines = read_play_lines(spark, small_dir)
+    assert _plan(pipeline.clean_lines(lines)).count("from_csv(") == 1
+    assert _plan(quality.quarantined_lines(lines)).count("from_csv(") == 1
