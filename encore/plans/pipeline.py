@@ -19,7 +19,7 @@ from encore.schemas import CLEANED_FIELDS, FACT_FIELDS, PLAY_FIELDS
 from encore.plans.sql_text import BPM, FACT_CTE, KEPT, ratio
 from encore.session import work_area
 from encore.sources import warehouse
-from encore.sources.delimited import parse_play_lines, read_staging, write_cleaned
+from encore.sources.delimited import parse_play_lines, read_lines, read_staging, write_cleaned
 from encore.sources.tables import read_play_lines, read_plays
 
 FACT_TABLE, TIME_COUNTS_TABLE, ALBUMS_TABLE = "fact_streams_detail", "dim_time_counts", "dim_albums"
@@ -149,9 +149,7 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataF
 
 def run_pipeline_from_files(spark: SparkSession, src: str, layout: Layout) -> DataFrame:
     """:func:`run_pipeline` over delivered export files under ``src``."""
-    files = spark.read.option("recursiveFileLookup", "true").text(src)
-    lines = files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
-    return run_pipeline(spark, lines, layout)
+    return run_pipeline(spark, read_lines(spark, src), layout)
 
 
 def quarantine_lines(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataFrame:

@@ -34,37 +34,28 @@ def parse_play_lines(lines: DataFrame, keep: Sequence[str] = ("file_name", "line
     once a trailing carriage return is removed give no row.
     """
     keys = [c for c in keep if c in lines.columns]
-    non_empty = spread_for_parsing(lines).where(F.length(delimited.without_trailing_cr("line")) > 0)
+    non_empty = lines.where(F.length(delimited.without_trailing_cr("line")) > 0)
     return delimited.with_play_values(non_empty, keep=keys)
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores before the CPU-heavy split when the input has few splits.
-
-    Unsplittable inputs (one row group, compressed text) arrive as one task per
-    file; parsing them there would leave most cores idle. Inputs with at least
-    as many splits as the default parallelism, and streams, are left as they are,
-    so large inputs never pay for the extra exchange.
-    """
-    if lines.isStreaming:
-        return lines
-    parallelism = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= parallelism:
-        return lines
-    # Hash on the line's own columns: deterministic under task retries, with no
-    # sort step, and even since a file name and line number identify one line.
-    return lines.repartition(parallelism, *lines.columns)
-
-
 def read_play_log(spark: SparkSession, path: str) -> DataFrame:
     """Delivered export files under ``path`` (recursively) as typed play rows.
 
     Files are read as lines and split with the same rules as
     :func:`parse_play_lines`, so files and line tables give identical rows.
     """
+    return parse_play_lines(read_lines(spark, path)).drop("file_name")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the delivered files under ``path`` (recursively): ``file_name, line``.
+
+    Spread over all cores when the files give fewer splits than that, as
+    compressed exports cannot be split.
+    """
     text = spark.read.option("recursiveFileLookup", "true").text(path)
     lines = text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
-    return parse_play_lines(lines).drop("file_name")
+    return delimited.spread_for_parsing(lines)
 
 
 def write_cleaned(cleaned: DataFrame, path: str) -> None:

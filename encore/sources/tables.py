@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.functions.delimited import spread_for_parsing
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` stored as ``<data_dir>/<name>.parquet``."""
@@ -16,5 +18,9 @@ def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_play_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered export lines: ``file_name, line_no, line, received_at``."""
-    return read_table(spark, data_dir, "play_lines")
+    """Delivered export lines: ``file_name, line_no, line, received_at``.
+
+    Spread over all cores when the table gives fewer splits than that, since
+    every line is parsed next and parsing is the costly step.
+    """
+    return spread_for_parsing(read_table(spark, data_dir, "play_lines"))
