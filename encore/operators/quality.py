@@ -243,3 +243,24 @@ def quarantined_lines(lines: DataFrame, min_ms: int = SHORT_PLAY_MS) -> DataFram
     """Lines with a reject reason: ``file_name, line_no, reason, line`` as stored."""
     tagged = tag_lines(lines, min_ms)
     return tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+
+
+def late_share_by_play_month(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per year and month of play: data lines, lines that arrived late, and the late share.
+
+    Data lines and lateness are read as in :func:`late_arrival_report`; a month
+    with many late lines is one whose reports can still change after it ends.
+    """
+    first = delimited.without_bom(F.substring_index(F.col("line"), ",", 1))
+    parts = end_time_parts(first)
+    late = (F.unix_micros(F.col("received_at")) - F.unix_micros(parts["utc_time"])) > F.lit(
+        late_after_days * 86400 * 1_000_000
+    )
+    agg = (
+        lines.where(parts["utc_time"].isNotNull())
+        .groupBy(parts["year"].alias("play_year"), parts["month"].alias("play_month"))
+        .agg(F.count(F.lit(1)).alias("data_lines"), F.count_if(late).alias("late_lines"))
+    )
+    return agg.withColumn("late_pct", round_ratio("late_lines", "data_lines", times=100)).orderBy(
+        "play_year", "play_month"
+    )

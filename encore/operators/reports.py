@@ -284,3 +284,45 @@ def track_album_spread(fact: DataFrame) -> DataFrame:
     return fact.groupBy("track_name").agg(
         F.count_distinct("album_name").alias("album_count"), _plays().alias("plays")
     )
+
+
+def artist_credit_volume(fact: DataFrame, separator: str = ",") -> DataFrame:
+    """Plays per credited artist, splitting collaboration credits on ``separator``.
+
+    A play credited to several artists counts once for each of them, as a
+    shared play; a play with exactly one credit is a solo play. Credits are
+    trimmed of surrounding blanks and empty credits are dropped. Plays without
+    an artist count under a NULL artist, as neither solo nor shared.
+    """
+    credits = F.filter(
+        F.transform(F.split(F.col("artist_name"), separator, -1), lambda c: F.trim(c)), lambda c: c != ""
+    )
+    rows = fact.select(
+        F.explode_outer(credits).alias("artist"),
+        F.size(credits).alias("_credits"),
+        "played_ms",
+    )
+    agg = rows.groupBy("artist").agg(
+        _plays().alias("plays"),
+        F.count_if(F.col("_credits") == 1).alias("solo_plays"),
+        F.count_if(F.col("_credits") > 1).alias("shared_plays"),
+        F.sum("played_ms").alias("s"),
+    )
+    return agg.select(
+        "artist", "plays", "solo_plays", "shared_plays", round_ratio("s", F.lit(MS_PER_HOUR)).alias("total_hours")
+    ).orderBy(F.col("plays").desc(), F.col("artist").asc_nulls_last())
+
+
+def release_year_completion(fact: DataFrame, full_ms: int = FULL_PLAY_MS) -> DataFrame:
+    """Per release year of the played album: plays, mean capped completion, share of full plays."""
+    agg = fact.groupBy("release_year").agg(
+        _plays().alias("plays"),
+        F.sum(capped_ms("played_ms", full_ms)).alias("capped"),
+        F.count_if(F.col("played_ms") >= full_ms).alias("full"),
+    )
+    return agg.select(
+        "release_year",
+        "plays",
+        round_ratio("capped", F.col("plays") * full_ms, times=100).alias("completion_pct"),
+        round_ratio("full", "plays", times=100).alias("full_play_pct"),
+    ).orderBy(F.col("release_year").asc_nulls_last())

@@ -144,6 +144,14 @@ def play_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.play_duration_quantiles(fact_rows(spark, data_dir))
 
 
+def artist_credit_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.artist_credit_volume(fact_rows(spark, data_dir))
+
+
+def release_year_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.release_year_completion(fact_rows(spark, data_dir))
+
+
 # Plain-SQL statements of the reports' results (see encore.plans.sql_text).
 
 RELEASE_MIX_SQL = FACT_CTE + """SELECT release_year, album_type, count(DISTINCT track_name) AS song_count
@@ -271,3 +279,18 @@ ORDER BY {WEEKDAY_ORDER.format(c='end_day')}, end_day"""
 TRACK_ALBUM_SPREAD_SQL = FACT_CTE + """SELECT track_name, count(DISTINCT album_name) AS album_count,
     count(*) AS plays
 FROM fact GROUP BY track_name"""
+
+ARTIST_CREDIT_VOLUME_SQL = FACT_CTE + f""", credits AS (
+    SELECT played_ms, list_filter(list_transform(string_split(artist_name, ','), lambda c: trim(c)), lambda c: c <> '') AS c
+    FROM fact
+), rows AS (
+    SELECT played_ms, len(c) AS n, CASE WHEN len(c) = 0 OR c IS NULL THEN [NULL] ELSE c END AS c FROM credits
+), one AS (SELECT played_ms, n, unnest(c) AS artist FROM rows)
+SELECT artist, count(*) AS plays, count(*) FILTER (WHERE n = 1) AS solo_plays,
+    count(*) FILTER (WHERE n > 1) AS shared_plays, {ratio('sum(played_ms)', '3600000')} AS total_hours
+FROM one GROUP BY artist"""
+
+RELEASE_YEAR_COMPLETION_SQL = FACT_CTE + f"""SELECT release_year, count(*) AS plays,
+    {ratio('sum(least(played_ms, 180000))', 'count(*) * 180000', times=100)} AS completion_pct,
+    {ratio('count(*) FILTER (WHERE played_ms >= 180000)', 'count(*)', times=100)} AS full_play_pct
+FROM fact GROUP BY release_year"""

@@ -58,6 +58,10 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrival_report(read_play_lines(spark, data_dir))
 
 
+def late_share_by_play_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_share_by_play_month(read_play_lines(spark, data_dir))
+
+
 # Plain-SQL statements of the results (see encore.plans.sql_text).
 
 _TEXT = [name for name, dtype in PLAY_COLUMNS if dtype.typeName() == "string"]
@@ -135,3 +139,18 @@ LATE_ARRIVAL_REPORT_SQL = """WITH l AS (
 SELECT file_name, count(t) AS data_lines,
     count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(t) > 604800000000) AS late_lines
 FROM p GROUP BY file_name"""
+
+LATE_SHARE_BY_PLAY_MONTH_SQL = """WITH l AS (
+    SELECT received_at, regexp_replace(split_part(line, ',', 1), '^\\x{FEFF}', '') AS f FROM play_lines
+), p AS (
+    SELECT received_at,
+        CASE WHEN regexp_full_match(f, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
+            THEN try_strptime(f, '%m/%d/%Y %H:%M') END AS t
+    FROM l
+), c AS (
+    SELECT year(t)::INTEGER AS play_year, month(t)::INTEGER AS play_month, count(*) AS data_lines,
+        count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(t) > 604800000000) AS late_lines
+    FROM p WHERE t IS NOT NULL GROUP BY ALL
+)
+SELECT play_year, play_month, data_lines, late_lines, """ + ratio("late_lines", "data_lines", times=100) + """ AS late_pct
+FROM c ORDER BY play_year, play_month"""
