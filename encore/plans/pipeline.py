@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from encore.functions.expressions import pseudo_bpm
 from encore.operators import quality, reconcile, reports, summaries
 from encore.operators.cleaning import build_fact, clean_plays
-from encore.schemas import CLEANED_FIELDS, FACT_FIELDS, PLAY_FIELDS
+from encore.schemas import CLEANED_FIELDS, PLAY_FIELDS
 from encore.plans.sql_text import BPM, FACT_CTE, KEPT, ratio
 from encore.session import work_area
 from encore.sources import warehouse
@@ -212,10 +212,6 @@ def quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_lines(spark, read_play_lines(spark, data_dir), layout)
 
 
-def fact_columns(df: DataFrame) -> DataFrame:
-    return df.select(*FACT_FIELDS)
-
-
 
 
 # Plain-SQL statements of the results (see encore.plans.sql_text).

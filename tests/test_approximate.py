@@ -12,7 +12,9 @@ from encore.plans import play_reports
 @pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
 def fact(spark, request):
     data_dir = request.getfixturevalue(request.param)
-    return play_reports.fact_rows(spark, data_dir).cache(), data_dir
+    cached = play_reports.fact_rows(spark, data_dir).cache()
+    yield cached, data_dir
+    cached.unpersist()
 
 
 def test_distinct_tracks_within_five_percent(spark, fact):
