@@ -74,9 +74,22 @@ def append_partitioned(rows: DataFrame, path: str, partitions: list[str] = FACT_
     balanced_by_partition(rows, partitions).write.mode("append").partitionBy(*partitions).parquet(path)
 
 
-def save_summary(df: DataFrame, table: str, path: str) -> None:
-    """Store a query result as table ``table`` backed by ``path``, replacing it."""
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
+def save_summary(df: DataFrame, table: str, path: str | None = None) -> None:
+    """Store a query result as table ``table``, replacing it.
+
+    With ``path`` the table is backed by that folder (readable by path from any
+    session, and replaceable by a rerun in a new session); without it the
+    table is managed by the catalog.
+    """
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+
+
+def read_warehouse_table(spark: SparkSession, db: str, name: str) -> DataFrame:
+    """A warehouse table by database and table name."""
+    return spark.table(f"{_checked(db)}.{_checked(name)}")
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:

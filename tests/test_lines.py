@@ -99,3 +99,18 @@ def test_resume_after_stop_loads_uncommitted_files(spark, request, folder):
         if file_name not in committed and _kept(values):
             expected[(file_name, line_no, *values, reference_bpm(values[8]))] += 1
     assert rows_of(loads.resume_after_stop_job(spark, data_dir)) == expected
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_end_to_end_status_matches_line_totals(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    totals = Counter()
+    for _, _, line in _lines(spark, data_dir):
+        values = reference_split(line)
+        if _kept(values) and values[1] is not None:
+            totals[(values[1], values[2])] += values[13]
+    got = {(r.year, r.month): r for r in pipeline.end_to_end_job(spark, data_dir).collect()}
+    assert set(got) == set(totals)
+    for key, ms in totals.items():
+        row = got[key]
+        assert (row.detail_ms, row.snapshot_ms, row.diff_ms, row.status) == (ms, ms, 0, "match")
