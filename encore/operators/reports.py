@@ -66,7 +66,7 @@ def release_mix(df: DataFrame) -> DataFrame:
         with_release_year(df)
         .groupBy("release_year", "album_type")
         .agg(F.count_distinct("track_name").alias("song_count"))
-        .orderBy(F.col("release_year").asc_nulls_first(), F.col("album_type").asc_nulls_first())
+        .orderBy(F.col("release_year").asc_nulls_last(), F.col("album_type").asc_nulls_last())
     )
 
 
@@ -139,7 +139,7 @@ def monthly_volume(fact: DataFrame, by_year: bool = False) -> DataFrame:
     return (
         fact.groupBy(*keys)
         .agg(_plays().alias("stream_velocity"))
-        .orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+        .orderBy(*[F.col(k).asc_nulls_last() for k in keys])
     )
 
 

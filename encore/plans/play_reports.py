@@ -184,10 +184,10 @@ RETENTION_ZONES_SQL = FACT_CTE + f"""SELECT {ZONE} AS duration_zone, count(*) AS
 GROUP BY duration_zone"""
 
 MONTHLY_VOLUME_SQL = FACT_CTE + """SELECT month, count(*) AS stream_velocity FROM fact GROUP BY month
-ORDER BY month NULLS FIRST"""
+ORDER BY month NULLS LAST"""
 
 MONTHLY_VOLUME_BY_YEAR_SQL = FACT_CTE + """SELECT year, month, count(*) AS stream_velocity FROM fact
-GROUP BY year, month ORDER BY year, month NULLS FIRST"""
+GROUP BY year, month ORDER BY year, month NULLS LAST"""
 
 COUNTRY_SHARE_SQL = FACT_CTE + f""", c AS (
     SELECT release_country, count(DISTINCT album_name) AS cnt FROM fact
