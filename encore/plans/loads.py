@@ -10,11 +10,11 @@ loses nor repeats a file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import types as T
 
 from encore.operators.cleaning import clean_plays, fact_from_plays
-from encore.schemas import CLEANED_FIELDS, FACT_FIELDS
 from encore.plans.sql_text import FACT_COLUMNS, FACT_CTE
+from encore.schemas import CLEANED_FIELDS, CLEANED_SCHEMA, FACT_FIELDS
 from encore.session import checkpoint_root, work_area
 from encore.sources import ledger as ledger_io
 from encore.sources import warehouse
@@ -23,6 +23,19 @@ from encore.sources.tables import read_play_lines, read_plays, read_table
 
 LOADED_PARTITIONS = ["end_year", "end_month"]
 
+# Rows stored by a resumable load: where each line came from, its cleaned
+# values and the load attempt that wrote it.
+LOADED_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType(), True), T.StructField("line_no", T.IntegerType(), True)]
+    + list(CLEANED_SCHEMA.fields)
+    + [T.StructField("load_attempt", T.IntegerType(), True)]
+)
+
+
+def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
+    """Every stored row of a resumable load's table, committed or not."""
+    return spark.read.schema(LOADED_SCHEMA).parquet(table_path)
+
 
 def incremental_month_load(new_fact_rows: DataFrame, fact_path: str) -> None:
     """Overwrite only the (year, month) partitions present in ``new_fact_rows``."""
@@ -47,7 +60,7 @@ def load_pending_files(
     rows = clean_plays(parse_play_lines(pending_lines, keep=("file_name", "line_no", "load_attempt")))
     warehouse.append_partitioned(rows, table_path, LOADED_PARTITIONS)
     ledger_io.log_attempts(attempts, ledger_io.COMMITTED, ledger_path)
-    stored = spark.read.parquet(table_path)
+    stored = read_loaded(spark, table_path)
     this_run = attempts.withColumnRenamed("attempt", "load_attempt")
     return stored.join(this_run, ["file_name", "load_attempt"], "left_semi").select(
         "file_name", "line_no", *CLEANED_FIELDS
@@ -56,7 +69,7 @@ def load_pending_files(
 
 def committed_rows(spark: SparkSession, table_path: str, ledger_path: str) -> DataFrame:
     """Rows of the loaded table written by committed attempts only."""
-    stored = spark.read.parquet(table_path)
+    stored = read_loaded(spark, table_path)
     done = ledger_io.committed_attempts(ledger_io.read_ledger(spark, ledger_path)).withColumnRenamed(
         "attempt", "load_attempt"
     )

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.functions.expressions import pseudo_bpm
 from encore.operators import quality, reconcile, reports, summaries
 from encore.operators.cleaning import build_fact, clean_plays
-from encore.schemas import CLEANED_FIELDS, PLAY_FIELDS
+from encore.schemas import CLEANED_FIELDS, CLEANED_SCHEMA, PLAY_FIELDS
 from encore.plans.sql_text import BPM, FACT_CTE, KEPT, ratio
 from encore.session import work_area
 from encore.sources import warehouse
@@ -26,6 +27,20 @@ FACT_TABLE, TIME_COUNTS_TABLE, ALBUMS_TABLE = "fact_streams_detail", "dim_time_c
 DEFAULT_DB = "listening_warehouse"
 
 
+# Lines as stored by the quarantine: outcome folder, origin, reason, the line
+# and its typed values with the tempo stand-in.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("line_no", T.IntegerType(), True),
+        T.StructField("reason", T.StringType(), True),
+        T.StructField("line", T.StringType(), True),
+    ]
+    + list(CLEANED_SCHEMA.fields)
+    + [T.StructField("outcome", T.StringType(), True)]
+)
+
+
 class ReconciliationError(RuntimeError):
     """Raised when a month's detail and summary totals do not agree."""
 
@@ -169,13 +184,13 @@ def quarantine_lines(spark: SparkSession, lines: DataFrame, layout: Layout) -> D
         pseudo_bpm("track_name").alias("bpm"),
     )
     out.write.mode("overwrite").partitionBy("outcome").parquet(layout.quarantine)
-    stored = spark.read.parquet(layout.quarantine)
+    stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(layout.quarantine)
     return stored.where(F.col("outcome") == "quarantined").select("file_name", "line_no", "reason", "line")
 
 
 def accepted_lines(spark: SparkSession, layout: Layout) -> DataFrame:
     """Cleaned rows written by :func:`quarantine_lines`: exactly the lines without a reason."""
-    stored = spark.read.parquet(layout.quarantine)
+    stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(layout.quarantine)
     return stored.where(F.col("outcome") == "cleaned").select("file_name", "line_no", *CLEANED_FIELDS)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.schemas import FACT_PARTITIONS
+from encore.schemas import FACT_PARTITIONS, FACT_SCHEMA
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -93,8 +93,11 @@ def read_warehouse_table(spark: SparkSession, db: str, name: str) -> DataFrame:
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The fact table at ``path``; year and month come from the folder names."""
-    return spark.read.option("basePath", path).parquet(path)
+    """The fact table at ``path``; year and month come from the folder names.
+
+    Read with the declared layout, so an empty table reads as empty.
+    """
+    return spark.read.schema(FACT_SCHEMA).option("basePath", path).parquet(path)
 
 
 def write_reports(reports: Mapping[str, DataFrame], path: str) -> dict[str, str]:

@@ -128,3 +128,11 @@ def test_resume_neither_loses_nor_repeats(spark, scratch_dir):
 def test_reset_requires_plain_name(spark, scratch_dir):
     with pytest.raises(ValueError):
         warehouse.reset_warehouse(spark, "x; DROP", scratch_dir)
+
+
+def test_resume_with_nothing_pending_on_a_new_table(spark, scratch_dir):
+    lines = _lines_frame(spark, GOLDEN_CSV, "a.csv")
+    ledger_path = os.path.join(scratch_dir, "ledger")
+    spark.createDataFrame([("a.csv", "committed", None, 1)], ledger.LEDGER_SCHEMA).write.parquet(ledger_path)
+    loaded = loads.load_pending_files(spark, lines, ledger_path, os.path.join(scratch_dir, "loaded"))
+    assert loaded.count() == 0
