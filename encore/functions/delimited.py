@@ -61,9 +61,17 @@ def line_body(line: str | Column) -> Column:
     return without_bom(without_trailing_cr(line))
 
 
-def csv_fields(body: str | Column) -> Column:
+def csv_options(sep: str = ",", quote: str = '"') -> dict[str, str]:
+    """Tokenizer settings for a separator and quote character; ``quote=""`` turns
+    quoting off, so every separator splits."""
+    if not quote:
+        return CSV_OPTIONS | {"sep": sep, "quote": "\u0000", "escape": "\u0000"}
+    return CSV_OPTIONS | {"sep": sep, "quote": quote, "escape": quote}
+
+
+def csv_fields(body: str | Column, sep: str = ",", quote: str = '"') -> Column:
     """Struct of the sixteen raw text fields of a line body (empty fields NULL)."""
-    return F.from_csv(col(body), _TEXT_LAYOUT, CSV_OPTIONS)
+    return F.from_csv(col(body), _TEXT_LAYOUT, csv_options(sep, quote))
 
 
 def play_values(fields: str | Column, bom: str | Column | None = None) -> list[Column]:
@@ -104,12 +112,17 @@ def spread_for_parsing(lines: DataFrame) -> DataFrame:
 
 
 def with_play_values(
-    lines: DataFrame, keep: Sequence[str] = (), line: str = "line", keep_bom: bool = True
+    lines: DataFrame,
+    keep: Sequence[str] = (),
+    line: str = "line",
+    keep_bom: bool = True,
+    sep: str = ",",
+    quote: str = '"',
 ) -> DataFrame:
     """``keep`` columns followed by the sixteen typed play values of each line."""
     staged = lines.select(
         *keep,
-        csv_fields(line_body(line)).alias("_fields"),
+        csv_fields(line_body(line), sep, quote).alias("_fields"),
         has_bom(line).alias("_bom"),
     )
     values = play_values("_fields", "_bom" if keep_bom else None)

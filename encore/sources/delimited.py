@@ -26,25 +26,28 @@ ROUNDTRIP_OPTIONS = {
 }
 
 
-def parse_play_lines(lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+def parse_play_lines(
+    lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no"), sep: str = ",", quote: str = '"'
+) -> DataFrame:
     """One typed play row per non-empty line, after the ``keep`` columns it has.
 
     Header lines give rows like any other (``end_time`` = 'end_time', numbers
     NULL); a byte-order mark stays part of the first field. Lines that are empty
-    once a trailing carriage return is removed give no row.
+    once a trailing carriage return is removed give no row. ``quote=""`` splits
+    on every separator, quoted or not.
     """
     keys = [c for c in keep if c in lines.columns]
     non_empty = lines.where(F.length(delimited.without_trailing_cr("line")) > 0)
-    return delimited.with_play_values(non_empty, keep=keys)
+    return delimited.with_play_values(non_empty, keep=keys, sep=sep, quote=quote)
 
 
-def read_play_log(spark: SparkSession, path: str) -> DataFrame:
+def read_play_log(spark: SparkSession, path: str, sep: str = ",", quote: str = '"') -> DataFrame:
     """Delivered export files under ``path`` (recursively) as typed play rows.
 
     Files are read as lines and split with the same rules as
     :func:`parse_play_lines`, so files and line tables give identical rows.
     """
-    return parse_play_lines(read_lines(spark, path)).drop("file_name")
+    return parse_play_lines(read_lines(spark, path), sep=sep, quote=quote).drop("file_name")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -58,16 +61,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return delimited.spread_for_parsing(lines)
 
 
-def write_cleaned(cleaned: DataFrame, path: str) -> None:
+def write_cleaned(cleaned: DataFrame, path: str, sep: str = ",") -> None:
     """Write the seventeen cleaned columns as headerless comma-separated files.
 
     Replaces earlier output at ``path``. Values keep leading and trailing
     blanks; fields with commas or quotes are quoted with doubled quotes.
     """
-    cleaned.select(*CLEANED_SCHEMA.fieldNames()).write.mode("overwrite").options(**ROUNDTRIP_OPTIONS).csv(path)
+    options = ROUNDTRIP_OPTIONS | {"sep": sep}
+    cleaned.select(*CLEANED_SCHEMA.fieldNames()).write.mode("overwrite").options(**options).csv(path)
 
 
-def read_staging(spark: SparkSession, path: str, skip_header: bool = False) -> DataFrame:
+def read_staging(spark: SparkSession, path: str, skip_header: bool = False, sep: str = ",") -> DataFrame:
     """The cleaned files under ``path``, subfolders included, as the typed staging table.
 
     Read by position with the declared seventeen-column layout; empty text
@@ -77,6 +81,7 @@ def read_staging(spark: SparkSession, path: str, skip_header: bool = False) -> D
     reader = (
         spark.read.schema(CLEANED_SCHEMA)
         .options(**ROUNDTRIP_OPTIONS)
+        .option("sep", sep)
         .option("header", "true" if skip_header else "false")
         .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")

@@ -136,3 +136,23 @@ def test_resume_with_nothing_pending_on_a_new_table(spark, scratch_dir):
     spark.createDataFrame([("a.csv", "committed", None, 1)], ledger.LEDGER_SCHEMA).write.parquet(ledger_path)
     loaded = loads.load_pending_files(spark, lines, ledger_path, os.path.join(scratch_dir, "loaded"))
     assert loaded.count() == 0
+
+
+def test_plain_split_loses_the_quoted_comma_row(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "plays.csv"), "w", encoding="utf-8") as out:
+        out.write(GOLDEN_CSV)
+    quoted = cleaning.clean_plays(delimited.read_play_log(spark, folder))
+    plain = cleaning.clean_plays(delimited.read_play_log(spark, folder, quote=""))
+    assert (quoted.count(), plain.count()) == (10, 9)
+    assert plain.where(F.col("track_name").startswith('"Hello')).count() == 0
+
+
+def test_other_separator_round_trips(spark, scratch_dir):
+    df = golden_plays(spark).transform(cleaning.clean_plays)
+    path = os.path.join(scratch_dir, "processed")
+    delimited.write_cleaned(df, path, sep="|")
+    assert rows_of(delimited.read_staging(spark, path, sep="|")) == rows_of(
+        df.na.replace("", None)
+    )
