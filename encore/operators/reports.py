@@ -326,3 +326,39 @@ def release_year_completion(fact: DataFrame, full_ms: int = FULL_PLAY_MS) -> Dat
         round_ratio("capped", F.col("plays") * full_ms, times=100).alias("completion_pct"),
         round_ratio("full", "plays", times=100).alias("full_play_pct"),
     ).orderBy(F.col("release_year").asc_nulls_last())
+
+
+def listening_streaks(fact: DataFrame) -> DataFrame:
+    """Per calendar year of play: days with plays and the longest run of consecutive such days.
+
+    Days come from the supplied year, month and day of month (rows whose parts
+    do not form a real date are left out). Consecutive days share the value
+    ``date - row number``, so each run is one group; the work is on distinct
+    days (at most 366 per year), never on plays.
+    """
+    day = F.try_make_timestamp_ntz(
+        F.col("end_year"), F.col("end_month"), F.col("end_date"), F.lit(0), F.lit(0), F.lit(0)
+    ).cast("date")
+    days = fact.select(day.alias("day")).where(F.col("day").isNotNull()).distinct()
+    by_year = Window.partitionBy(F.year("day")).orderBy("day")
+    runs = days.select(
+        F.year("day").alias("play_year"),
+        "day",
+        F.date_sub(F.col("day"), F.row_number().over(by_year)).alias("_run"),
+    )
+    lengths = runs.groupBy("play_year", "_run").agg(
+        F.count(F.lit(1)).alias("length"), F.min("day").alias("start")
+    )
+    # Structs compare field by field: the longest run wins, then the earliest start.
+    best = F.max(F.struct(F.col("length"), (-F.unix_date("start")).alias("neg_start")))
+    return (
+        lengths.groupBy("play_year")
+        .agg(F.sum("length").alias("days_with_plays"), best.alias("_best"))
+        .select(
+            F.col("play_year").cast("int").alias("play_year"),
+            F.col("days_with_plays").cast("long").alias("days_with_plays"),
+            F.col("_best.length").alias("longest_streak_days"),
+            F.date_from_unix_date(-F.col("_best.neg_start")).alias("longest_streak_start"),
+        )
+        .orderBy("play_year")
+    )

@@ -152,6 +152,10 @@ def release_year_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.release_year_completion(fact_rows(spark, data_dir))
 
 
+def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.listening_streaks(clean_plays(read_plays(spark, data_dir)).where("end_year IS NOT NULL"))
+
+
 # Plain-SQL statements of the reports' results (see encore.plans.sql_text).
 
 RELEASE_MIX_SQL = FACT_CTE + """SELECT release_year, album_type, count(DISTINCT track_name) AS song_count
@@ -294,3 +298,18 @@ RELEASE_YEAR_COMPLETION_SQL = FACT_CTE + f"""SELECT release_year, count(*) AS pl
     {ratio('sum(least(played_ms, 180000))', 'count(*) * 180000', times=100)} AS completion_pct,
     {ratio('count(*) FILTER (WHERE played_ms >= 180000)', 'count(*)', times=100)} AS full_play_pct
 FROM fact GROUP BY release_year"""
+
+LISTENING_STREAKS_SQL = FACT_CTE + """, d AS (
+    SELECT DISTINCT try(make_date(year, month, end_date)) AS day FROM fact
+), r AS (
+    SELECT year(day)::INTEGER AS play_year, day,
+        day - (row_number() OVER (PARTITION BY year(day) ORDER BY day))::INTEGER AS run
+    FROM d WHERE day IS NOT NULL
+), l AS (
+    SELECT play_year, run, count(*) AS length, min(day) AS start FROM r GROUP BY play_year, run
+), b AS (
+    SELECT *, row_number() OVER (PARTITION BY play_year ORDER BY length DESC, start) AS rk FROM l
+)
+SELECT play_year, (SELECT sum(length) FROM l WHERE l.play_year = b.play_year)::BIGINT AS days_with_plays,
+    length AS longest_streak_days, start AS longest_streak_start
+FROM b WHERE rk = 1 ORDER BY play_year"""
