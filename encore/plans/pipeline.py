@@ -194,39 +194,42 @@ def accepted_lines(spark: SparkSession, layout: Layout) -> DataFrame:
     return stored.where(F.col("outcome") == "cleaned").select("file_name", "line_no", *CLEANED_FIELDS)
 
 
-# Jobs over a data folder, writing under a fresh folder of the session's work area.
+# Jobs over a data folder, writing under a fresh folder of the session's work area
+# and into a database named after that folder, so runs never touch each other.
+
+
+def _job_layout(spark: SparkSession, job: str) -> Layout:
+    root = work_area(spark, job)
+    return Layout(root, db=f"{DEFAULT_DB}_{root.rstrip('/').rsplit('/', 1)[-1][:16]}")
 
 
 def clean_play_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_play_log(spark, read_play_lines(spark, data_dir), Layout(work_area(spark, "clean_play_log")))
+    return clean_play_log(spark, read_play_lines(spark, data_dir), _job_layout(spark, "clean_play_log"))
 
 
 def cleaned_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    layout = Layout(work_area(spark, "cleaned_roundtrip"))
+    layout = _job_layout(spark, "cleaned_roundtrip")
     write_cleaned(clean_plays(read_plays(spark, data_dir)), layout.cleaned)
     return read_staging(spark, layout.processed)
 
 
 def build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    layout = Layout(work_area(spark, "build_warehouse"))
+    layout = _job_layout(spark, "build_warehouse")
     return build_warehouse(spark, clean_plays(read_plays(spark, data_dir)), layout)
 
 
 def audit_and_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    layout = Layout(work_area(spark, "audit_and_reports"))
+    layout = _job_layout(spark, "audit_and_reports")
     build_warehouse(spark, clean_plays(read_plays(spark, data_dir)), layout)
     return audit_and_reports(spark, layout)
 
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_pipeline(spark, read_play_lines(spark, data_dir), Layout(work_area(spark, "end_to_end_run")))
+    return run_pipeline(spark, read_play_lines(spark, data_dir), _job_layout(spark, "end_to_end_run"))
 
 
 def quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    layout = Layout(work_area(spark, "quarantine_bad_lines"))
-    return quarantine_lines(spark, read_play_lines(spark, data_dir), layout)
-
-
+    return quarantine_lines(spark, read_play_lines(spark, data_dir), _job_layout(spark, "quarantine_bad_lines"))
 
 
 # Plain-SQL statements of the results (see encore.plans.sql_text).
