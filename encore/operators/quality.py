@@ -179,6 +179,11 @@ def skip_rate_by_track(plays: DataFrame, min_ms: int = SHORT_PLAY_MS) -> DataFra
     )
 
 
+def _first_field(line: str) -> F.Column:
+    """Text before the first comma of a line, without a leading byte-order mark."""
+    return delimited.without_bom(F.substring_index(F.col(line), ",", 1))
+
+
 def late_arrival_report(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per delivered file: data lines and lines that arrived over ``late_after_days`` late.
 
@@ -186,12 +191,12 @@ def late_arrival_report(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS
     a real date and time; the first field is taken as the text before the first
     comma, without a leading byte-order mark.
     """
-    first = delimited.without_bom(F.substring_index(F.col("line"), ",", 1))
-    play_time = end_time_parts(first)["utc_time"]
+    staged = lines.select("file_name", "received_at", _first_field("line").alias("_first"))
+    play_time = end_time_parts("_first")["utc_time"]
     late = (F.unix_micros(F.col("received_at")) - F.unix_micros(play_time)) > F.lit(
         late_after_days * 86400 * 1_000_000
     )
-    return lines.groupBy("file_name").agg(
+    return staged.groupBy("file_name").agg(
         F.count_if(play_time.isNotNull()).alias("data_lines"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("late_lines"),
     )
@@ -251,13 +256,13 @@ def late_share_by_play_month(lines: DataFrame, late_after_days: int = LATE_AFTER
     Data lines and lateness are read as in :func:`late_arrival_report`; a month
     with many late lines is one whose reports can still change after it ends.
     """
-    first = delimited.without_bom(F.substring_index(F.col("line"), ",", 1))
-    parts = end_time_parts(first)
+    staged = lines.select("received_at", _first_field("line").alias("_first"))
+    parts = end_time_parts("_first")
     late = (F.unix_micros(F.col("received_at")) - F.unix_micros(parts["utc_time"])) > F.lit(
         late_after_days * 86400 * 1_000_000
     )
     agg = (
-        lines.where(parts["utc_time"].isNotNull())
+        staged.where(parts["utc_time"].isNotNull())
         .groupBy(parts["year"].alias("play_year"), parts["month"].alias("play_month"))
         .agg(F.count(F.lit(1)).alias("data_lines"), F.count_if(late).alias("late_lines"))
     )
