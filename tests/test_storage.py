@@ -156,3 +156,15 @@ def test_other_separator_round_trips(spark, scratch_dir):
     assert rows_of(delimited.read_staging(spark, path, sep="|")) == rows_of(
         df.na.replace("", None)
     )
+
+
+def test_pipeline_on_header_only_input(spark, scratch_dir):
+    layout = pipeline.Layout(scratch_dir, db="header_only_check")
+    lines = _lines_frame(spark, GOLDEN_CSV.split("\n")[0])
+    status = pipeline.run_pipeline(spark, lines, layout)
+    assert status.count() == 0
+    counts = {r.table_verification: r.total_records for r in pipeline.build_warehouse(
+        spark, delimited.read_staging(spark, layout.processed), layout
+    ).collect()}
+    assert counts == {"dim_albums": 0, "dim_time_counts": 0}
+    assert spark.read.parquet(os.path.join(layout.reports, "top_tracks")).count() == 0
