@@ -34,7 +34,7 @@ GOLDEN_CSV = """end_time,end_year,end_month,end_date,end_day,end_hour_utc,end_ho
 _INTEGER = re.compile(r"-?[0-9]+")
 
 
-def reference_split(line: str | None, keep_bom: bool = True) -> list | None:
+def plain_split(line: str | None, keep_bom: bool = True) -> list | None:
     """Plain-Python split of one delivered line into 16 typed values (None for no row)."""
     if line is None:
         return None
@@ -63,13 +63,13 @@ def reference_split(line: str | None, keep_bom: bool = True) -> list | None:
     return values
 
 
-def reference_bpm(title: str | None) -> int | None:
+def plain_bpm(title: str | None) -> int | None:
     return None if title is None else (len(title) * 3) % 60 + 80
 
 
 def golden_plays(spark):
     """The golden play log as a typed DataFrame, parsed by the plain-Python reader."""
-    rows = [tuple(reference_split(line)) for line in GOLDEN_CSV.strip("\n").split("\n")[1:]]
+    rows = [tuple(plain_split(line)) for line in GOLDEN_CSV.strip("\n").split("\n")[1:]]
     return spark.createDataFrame(rows, PLAY_SCHEMA)
 
 

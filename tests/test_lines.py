@@ -10,7 +10,7 @@ import pytest
 from encore.operators import quality
 from encore.plans import loads, pipeline, quality_reports
 from encore.sources.tables import read_play_lines, read_table
-from tests.helpers import reference_bpm, reference_split, rows_of
+from tests.helpers import plain_bpm, plain_split, rows_of
 
 _INTEGER = re.compile(r"-?[0-9]+")
 _CHECKED = [1, 2, 3, 5, 6, 10, 13]
@@ -24,7 +24,7 @@ def _kept(values):
     return values is not None and values[0] not in (None, "end_time") and values[13] is not None and values[13] > 30000
 
 
-def reference_reason(line: str):
+def plain_reason(line: str):
     if line.endswith("\r"):
         line = line[:-1]
     if line.startswith("﻿"):
@@ -50,7 +50,7 @@ def test_scan_play_log(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     expected = Counter()
     for file_name, line_no, line in _lines(spark, data_dir):
-        values = reference_split(line)
+        values = plain_split(line)
         if values is not None:
             expected[(file_name, line_no, *values)] += 1
     assert rows_of(quality_reports.scan_play_log(spark, data_dir)) == expected
@@ -61,9 +61,9 @@ def test_clean_play_log_writes_and_reads_back(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     expected = Counter()
     for _, _, line in _lines(spark, data_dir):
-        values = reference_split(line)
+        values = plain_split(line)
         if _kept(values):
-            expected[(*values, reference_bpm(values[8]))] += 1
+            expected[(*values, plain_bpm(values[8]))] += 1
     assert rows_of(pipeline.clean_play_log_job(spark, data_dir)) == expected
 
 
@@ -72,7 +72,7 @@ def test_quarantine_reasons(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     expected = Counter()
     for file_name, line_no, line in _lines(spark, data_dir):
-        reason = reference_reason(line)
+        reason = plain_reason(line)
         if reason:
             expected[(file_name, line_no, reason, line)] += 1
     assert rows_of(quality.quarantined_lines(read_play_lines(spark, data_dir))) == expected
@@ -84,7 +84,7 @@ def test_quarantine_job_splits_lines(spark, small_dir, scratch_dir):
     quarantined = pipeline.quarantine_lines(spark, lines, layout)
     accepted = pipeline.accepted_lines(spark, layout)
     assert quarantined.count() + accepted.count() == lines.count()
-    good = {(f, n) for f, n, line in _lines(spark, small_dir) if reference_reason(line) is None}
+    good = {(f, n) for f, n, line in _lines(spark, small_dir) if plain_reason(line) is None}
     assert {(r.file_name, r.line_no) for r in accepted.collect()} == good
 
 
@@ -95,9 +95,9 @@ def test_resume_after_stop_loads_uncommitted_files(spark, request, folder):
     committed = {r.file_name for r in ledger if r.status == "committed"}
     expected = Counter()
     for file_name, line_no, line in _lines(spark, data_dir):
-        values = reference_split(line)
+        values = plain_split(line)
         if file_name not in committed and _kept(values):
-            expected[(file_name, line_no, *values, reference_bpm(values[8]))] += 1
+            expected[(file_name, line_no, *values, plain_bpm(values[8]))] += 1
     assert rows_of(loads.resume_after_stop_job(spark, data_dir)) == expected
 
 
@@ -106,7 +106,7 @@ def test_end_to_end_status_matches_line_totals(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     totals = Counter()
     for _, _, line in _lines(spark, data_dir):
-        values = reference_split(line)
+        values = plain_split(line)
         if _kept(values) and values[1] is not None:
             totals[(values[1], values[2])] += values[13]
     got = {(r.year, r.month): r for r in pipeline.end_to_end_job(spark, data_dir).collect()}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.sources.tables import read_play_lines
 from encore.streaming import lines as line_jobs
-from tests.helpers import reference_bpm, reference_split, rows_of
+from tests.helpers import plain_bpm, plain_split, rows_of
 
 
 def _land(spark, small_dir, landing, files):
@@ -24,9 +24,9 @@ def _arrival_order(spark, small_dir):
 def _expected_fact(spark, small_dir):
     expected = Counter()
     for r in read_play_lines(spark, small_dir).collect():
-        v = reference_split(r.line)
+        v = plain_split(r.line)
         if v and v[0] not in (None, "end_time") and v[13] is not None and v[13] > 30000 and v[1] is not None:
-            fact = [v[0], *v[4:16], reference_bpm(v[8]), v[1], v[2]]
+            fact = [v[0], *v[4:16], plain_bpm(v[8]), v[1], v[2]]
             expected[(r.file_name, r.line_no, *fact)] += 1
     return expected
 
@@ -55,7 +55,7 @@ def test_hourly_counts_resume_without_double_counting(spark, small_dir, scratch_
     line_jobs.start_hourly_counts(line_jobs.read_line_stream(spark, landing, 1), out, ck).awaitTermination()
     totals = {}
     for r in read_play_lines(spark, small_dir).collect():
-        v = reference_split(r.line)
+        v = plain_split(r.line)
         if v and v[0] not in (None, "end_time") and v[13] is not None and v[13] > 30000 and v[1] is not None:
             k = (v[1], v[2], v[3], v[5])
             n, s = totals.get(k, (0, 0))
