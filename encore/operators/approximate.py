@@ -23,7 +23,6 @@ def approx_distinct_tracks_per_month(fact: DataFrame, rsd: float = DISTINCT_RSD)
     return (
         fact.groupBy("year", "month")
         .agg(F.approx_count_distinct("track_name", rsd).cast("double").alias("distinct_tracks"))
-        .orderBy("year", F.col("month").asc_nulls_last())
     )
 
 

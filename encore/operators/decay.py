@@ -31,7 +31,7 @@ def album_decay_curve(fact: DataFrame) -> DataFrame:
         "album_name",
         (F.col("month_index") - first).cast("int").alias("months_since_first"),
         "plays",
-    ).orderBy("album_name", "months_since_first")
+    )
 
 
 def post_release_decay_model(fact: DataFrame, min_months: int = 3) -> DataFrame:
@@ -81,4 +81,4 @@ def post_release_decay_model(fact: DataFrame, min_months: int = 3) -> DataFrame:
         F.exp(slope).alias("monthly_retention"),
         F.when(slope < 0, F.log(F.lit(2.0)) / -slope).alias("half_life_months"),
         F.exp(intercept).alias("peak_plays_fitted"),
-    ).orderBy(F.col("total_plays").desc(), "album_name")
+    )

@@ -77,9 +77,7 @@ def cleaning_loss_by_month(plays: DataFrame, min_ms: int = SHORT_PLAY_MS) -> Dat
         .groupBy("end_year", "end_month")
         .agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(_kept(min_ms)).alias("kept_rows"))
     )
-    return agg.withColumn("removed_rows", F.col("raw_rows") - F.col("kept_rows")).orderBy(
-        F.col("end_year").asc_nulls_last(), F.col("end_month").asc_nulls_last()
-    )
+    return agg.withColumn("removed_rows", F.col("raw_rows") - F.col("kept_rows"))
 
 
 def stage_row_lineage(plays: DataFrame, min_ms: int = SHORT_PLAY_MS) -> DataFrame:
@@ -162,7 +160,7 @@ def title_variant_report(cleaned: DataFrame) -> DataFrame:
     agg = cleaned.groupBy(fold_title("track_name").alias("folded_title")).agg(
         F.count_distinct("track_name").alias("variant_count"), F.count(F.lit(1)).alias("play_count")
     )
-    return agg.where(F.col("variant_count") >= 2).orderBy(F.col("play_count").desc(), "folded_title")
+    return agg.where(F.col("variant_count") >= 2)
 
 
 def skip_rate_by_track(plays: DataFrame, min_ms: int = SHORT_PLAY_MS) -> DataFrame:
@@ -266,6 +264,4 @@ def late_share_by_play_month(lines: DataFrame, late_after_days: int = LATE_AFTER
         .groupBy(parts["year"].alias("play_year"), parts["month"].alias("play_month"))
         .agg(F.count(F.lit(1)).alias("data_lines"), F.count_if(late).alias("late_lines"))
     )
-    return agg.withColumn("late_pct", round_ratio("late_lines", "data_lines", times=100)).orderBy(
-        "play_year", "play_month"
-    )
+    return agg.withColumn("late_pct", round_ratio("late_lines", "data_lines", times=100))

@@ -71,7 +71,7 @@ def reconciliation_status(fact: DataFrame, time_counts: DataFrame) -> DataFrame:
         "snapshot_ms",
         (F.col("detail_ms") - F.col("snapshot_ms")).alias("diff_ms"),
         status.alias("status"),
-    ).orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last())
+    )
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -20,7 +20,6 @@ from encore.functions.expressions import (
     capped_ms,
     duration_zone,
     round_ratio,
-    zone_ordinal,
 )
 from encore.operators.ranking import (
     order_by_weekday,
@@ -84,9 +83,7 @@ def country_footprint(fact: DataFrame) -> DataFrame:
 
 def country_share(fact: DataFrame) -> DataFrame:
     """Each country's share of distinct played albums, in percent at one decimal."""
-    return with_share(country_footprint(fact), "cnt").orderBy(
-        F.col("cnt").desc(), F.col("release_country").asc_nulls_last()
-    )
+    return with_share(country_footprint(fact), "cnt")
 
 
 def top_tracks(fact: DataFrame, k: int = 15) -> DataFrame:
@@ -123,14 +120,13 @@ def retention_zones(
     return (
         plays.groupBy(duration_zone("played_ms", edges, labels).alias("duration_zone"))
         .agg(_plays().alias("log_cnt"))
-        .orderBy(zone_ordinal("duration_zone", labels))
     )
 
 
 def retention_share(plays: DataFrame) -> DataFrame:
     """Duration zones with each zone's share of all plays (the longest zone's is the
     rate of plays reaching two minutes)."""
-    return with_share(retention_zones(plays), "log_cnt").orderBy(zone_ordinal("duration_zone"))
+    return with_share(retention_zones(plays), "log_cnt")
 
 
 def monthly_volume(fact: DataFrame, by_year: bool = False) -> DataFrame:
@@ -160,7 +156,6 @@ def formats_per_year(df: DataFrame) -> DataFrame:
         with_release_year(df)
         .groupBy("release_year")
         .agg(F.count_distinct("album_type").alias("format_count"))
-        .orderBy("release_year")
     )
 
 
@@ -200,9 +195,7 @@ def track_frequency_vs_completion(fact: DataFrame, full_ms: int = FULL_PLAY_MS)
 def format_share_by_year(fact: DataFrame) -> DataFrame:
     """Each album format's share of a listening year's plays."""
     counts = fact.groupBy("year", "album_type").agg(_plays().alias("plays"))
-    return with_share(counts, "plays", within=["year"]).orderBy(
-        "year", F.col("plays").desc(), F.col("album_type").asc_nulls_last()
-    )
+    return with_share(counts, "plays", within=["year"])
 
 
 def country_albums_by_release_year(fact: DataFrame) -> DataFrame:
@@ -211,7 +204,6 @@ def country_albums_by_release_year(fact: DataFrame) -> DataFrame:
         with_release_country(with_release_year(fact))
         .groupBy("release_year", "release_country")
         .agg(F.count_distinct("album_name").alias("album_count"))
-        .orderBy("release_year", "release_country")
     )
 
 
@@ -220,7 +212,7 @@ def listening_by_hour(fact: DataFrame) -> DataFrame:
     agg = fact.groupBy("end_hour_pst").agg(_plays().alias("plays"), F.sum("played_ms").alias("s"))
     return agg.select(
         "end_hour_pst", "plays", round_ratio("s", F.lit(MS_PER_MINUTE)).alias("total_minutes")
-    ).orderBy(F.col("end_hour_pst").asc_nulls_last())
+    )
 
 
 def weekday_hour_grid(fact: DataFrame) -> DataFrame:
@@ -228,7 +220,6 @@ def weekday_hour_grid(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy("end_day", "end_hour_utc")
         .agg(_plays().alias("plays"))
-        .orderBy(F.col("end_day").asc_nulls_last(), F.col("end_hour_utc").asc_nulls_last())
     )
 
 
@@ -238,7 +229,6 @@ def daily_play_totals(cleaned: DataFrame) -> DataFrame:
         cleaned.where(F.col("end_year").isNotNull())
         .groupBy("end_year", "end_month", "end_date")
         .agg(_plays().alias("plays"), F.sum("played_ms").alias("total_ms"))
-        .orderBy("end_year", "end_month", "end_date")
     )
 
 
@@ -263,7 +253,7 @@ def album_completion_ranking(fact: DataFrame, full_ms: int = FULL_PLAY_MS) -> Da
         lead_descending=True,
         ties=[F.col("plays").desc(), F.col("album_name").asc_nulls_last()],
     )
-    return ranked.select("album_name", "plays", "completion_pct", "position").orderBy("position")
+    return ranked.select("album_name", "plays", "completion_pct", "position")
 
 
 def release_year_play_volume(fact: DataFrame) -> DataFrame:
@@ -271,7 +261,7 @@ def release_year_play_volume(fact: DataFrame) -> DataFrame:
     agg = fact.groupBy("release_year").agg(_plays().alias("plays"), F.sum("played_ms").alias("s"))
     return agg.select(
         "release_year", "plays", round_ratio("s", F.lit(MS_PER_HOUR)).alias("total_hours")
-    ).orderBy(F.col("release_year").asc_nulls_last())
+    )
 
 
 def weekday_volume(fact: DataFrame) -> DataFrame:
@@ -310,7 +300,7 @@ def artist_credit_volume(fact: DataFrame, separator: str = ",") -> DataFrame:
     )
     return agg.select(
         "artist", "plays", "solo_plays", "shared_plays", round_ratio("s", F.lit(MS_PER_HOUR)).alias("total_hours")
-    ).orderBy(F.col("plays").desc(), F.col("artist").asc_nulls_last())
+    )
 
 
 def release_year_completion(fact: DataFrame, full_ms: int = FULL_PLAY_MS) -> DataFrame:
@@ -325,7 +315,7 @@ def release_year_completion(fact: DataFrame, full_ms: int = FULL_PLAY_MS) -> Dat
         "plays",
         round_ratio("capped", F.col("plays") * full_ms, times=100).alias("completion_pct"),
         round_ratio("full", "plays", times=100).alias("full_play_pct"),
-    ).orderBy(F.col("release_year").asc_nulls_last())
+    )
 
 
 def listening_streaks(fact: DataFrame) -> DataFrame:
@@ -360,5 +350,4 @@ def listening_streaks(fact: DataFrame) -> DataFrame:
             F.col("_best.length").alias("longest_streak_days"),
             F.date_from_unix_date(-F.col("_best.neg_start")).alias("longest_streak_start"),
         )
-        .orderBy("play_year")
     )

@@ -82,9 +82,9 @@ def test_reports(fact, albums):
     assert [tuple(r) for r in reports.album_type_volume(albums).collect()] == [
         ("Mini Album", 4), ("Studio Album", 3), ("Compilation", 1), ("Single", 1)
     ]
-    assert [tuple(r) for r in reports.retention_share(fact).collect()] == [
-        ("30s-2m (Dropout)", 4, 44.4), ("2m+ (Conversion)", 5, 55.6)
-    ]
+    assert rows_of(reports.retention_share(fact)) == Counter(
+        [("30s-2m (Dropout)", 4, 44.4), ("2m+ (Conversion)", 5, 55.6)]
+    )
     monthly = reports.monthly_volume(fact)
     assert [tuple(r) for r in reports.peak_and_trough(monthly).collect()] == [("peak", 4, 7), ("trough", 6, 2)]
     assert rows_of(reports.formats_per_year(albums)) == Counter([(2020, 1), (2023, 2)])

@@ -53,7 +53,7 @@ def test_ranking_has_no_unbounded_single_partition_step(spark, small_dir):
     df = play_reports.album_completion_ranking(spark, small_dir)
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    positions = [r.position for r in df.collect()]
+    positions = sorted(r.position for r in df.collect())
     assert positions == list(range(1, len(positions) + 1))
 
 
