@@ -129,18 +129,24 @@ def calendar_field_check(plays: DataFrame) -> DataFrame:
     """
     parts = end_time_parts("end_time")
     checks = {
-        "end_year": ("end_year", parts["year"]),
-        "end_month": ("end_month", parts["month"]),
-        "end_date": ("end_date", parts["day"]),
-        "end_hour_utc": ("end_hour_utc", parts["hour"]),
-        "end_day": ("end_day", parts["weekday"]),
+        "end_year": ("end_year", "year"),
+        "end_month": ("end_month", "month"),
+        "end_date": ("end_date", "day"),
+        "end_hour_utc": ("end_hour_utc", "hour"),
+        "end_day": ("end_day", "weekday"),
     }
-    valid = parts["valid"]
-    agg = plays.agg(
+    # Parse the end time once per row in a projection, then count.
+    staged = plays.select(
+        parts["valid"].alias("_valid"),
+        *[F.col(c) for c, _ in checks.values()],
+        *[parts[p].alias(f"_{p}") for _, p in checks.values()],
+    )
+    valid = F.col("_valid")
+    agg = staged.agg(
         F.count_if(valid).alias("checked"),
         *[
-            F.count_if(valid & ~F.coalesce(F.col(c) == expected, F.lit(False))).alias(name)
-            for name, (c, expected) in checks.items()
+            F.count_if(valid & ~F.coalesce(F.col(c) == F.col(f"_{p}"), F.lit(False))).alias(name)
+            for name, (c, p) in checks.items()
         ],
     )
     fields = list(checks)
