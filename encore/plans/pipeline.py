@@ -154,9 +154,13 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataF
     fact = spark.table(layout.table(FACT_TABLE))
     time_counts = spark.table(layout.table(TIME_COUNTS_TABLE))
     status = reconcile.reconciliation_status(fact, time_counts)
-    failed = status.where(F.col("status") != F.lit(reconcile.MATCH)).limit(20).collect()
-    if failed:
-        raise ReconciliationError(f"detail and summary disagree: {[row.asDict() for row in failed]}")
+    failed = status.where(F.col("status") != F.lit(reconcile.MATCH))
+    # Any failing month stops the run; the first twenty name it in the error.
+    examples = failed.limit(20).collect()
+    if examples:
+        raise ReconciliationError(
+            f"detail and summary disagree in {failed.count()} month(s): {[row.asDict() for row in examples]}"
+        )
     warehouse.write_reports(report_set(fact, spark.table(layout.table(ALBUMS_TABLE))), layout.reports)
     return status
 

@@ -168,3 +168,18 @@ def test_pipeline_on_header_only_input(spark, scratch_dir):
     ).collect()}
     assert counts == {"dim_albums": 0, "dim_time_counts": 0}
     assert spark.read.parquet(os.path.join(layout.reports, "top_tracks")).count() == 0
+
+
+def test_pipeline_stops_when_a_month_loses_time(spark, scratch_dir, monkeypatch):
+    from encore.operators import summaries
+
+    layout = pipeline.Layout(scratch_dir, db="loss_check")
+    real = summaries.time_counts
+
+    def losing_june(fact):
+        return real(fact).where(~((F.col("end_year") == 2025) & (F.col("end_month") == 6)))
+
+    monkeypatch.setattr(summaries, "time_counts", losing_june)
+    with pytest.raises(pipeline.ReconciliationError, match="1 month"):
+        pipeline.run_pipeline(spark, _lines_frame(spark, GOLDEN_CSV), layout)
+    assert not os.path.exists(layout.reports)
