@@ -142,3 +142,19 @@ def test_reconciliation_status_reports_damage(spark, fact):
     assert statuses(fact, bumped)[(2025, 4)] == "mismatch"
     minutes = [tuple(r) for r in reconcile.reconcile_minutes(fact, bumped).collect()]
     assert minutes[0] == (2025, 4, 11.5, 11.5)
+
+
+def test_month_without_number_reaches_fact_but_not_the_audit(spark, plays):
+    extra = spark.createDataFrame(
+        [("05/02/2025 11:00", 2025, None, 2, "Friday", 11, 4, "Artist A", "Alpha", "First", 2020, "KR",
+          "Mini Album", 100000, "1.67", "0.03")],
+        plays.schema,
+    )
+    fact = cleaning.fact_from_plays(plays.unionByName(extra))
+    assert fact.where(F.col("month").isNull()).count() == 1
+    tc = summaries.time_counts(fact)
+    assert [(r.year, r.month) for r in reconcile.reconcile_minutes(fact, tc).collect()] == [
+        (2025, 4), (2025, 6), (2026, 4)
+    ]
+    statuses = {(r.year, r.month): r.status for r in reconcile.reconciliation_status(fact, tc).collect()}
+    assert statuses[(2025, None)] == "match" and set(statuses.values()) == {"match"}

@@ -39,6 +39,7 @@ def test_cleaning_filters_reach_the_scan(spark, small_dir):
 
 def test_top_k_is_partial(spark, small_dir):
     assert "TakeOrderedAndProject" in _plan(play_reports.top_tracks(spark, small_dir))
+    assert "TakeOrderedAndProject" in _plan(play_reports.top_hits(spark, small_dir))
     per_month = play_reports.top_tracks_per_month(spark, small_dir)
     per_month.collect()
     assert "WindowGroupLimit" in _plan(per_month)
