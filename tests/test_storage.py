@@ -183,3 +183,16 @@ def test_pipeline_stops_when_a_month_loses_time(spark, scratch_dir, monkeypatch)
     with pytest.raises(pipeline.ReconciliationError, match="1 month"):
         pipeline.run_pipeline(spark, _lines_frame(spark, GOLDEN_CSV), layout)
     assert not os.path.exists(layout.reports)
+
+
+def test_pipeline_from_delivered_files(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "incoming", "2026", "04", "07")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "plays_000_00000.csv"), "w", encoding="utf-8") as out:
+        out.write(GOLDEN_CSV.replace("\n", "\r\n"))
+    layout = pipeline.Layout(os.path.join(scratch_dir, "warehouse"), db="from_files_check")
+    status = pipeline.run_pipeline_from_files(spark, os.path.join(scratch_dir, "incoming"), layout)
+    assert {(r.year, r.month, r.status) for r in status.collect()} == {
+        (2025, 4, "match"), (2025, 6, "match"), (2026, 4, "match")
+    }
+    assert spark.table("from_files_check.fact_streams_detail").count() == 9
