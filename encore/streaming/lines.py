@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore.operators.cleaning import build_fact, clean_plays
 from encore.schemas import FACT_PARTITIONS
+from encore.session import checkpoint_root
 from encore.sources.delimited import parse_play_lines
 
 LINE_SCHEMA = T.StructType(
@@ -75,23 +76,71 @@ def hourly_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+HOURLY_SCHEMA = T.StructType(
+    [T.StructField(k, T.IntegerType(), True) for k in HOUR_KEYS]
+    + [
+        T.StructField("number_of_streams", T.LongType(), True),
+        T.StructField("total_time_played_ms", T.LongType(), True),
+    ]
+)
+HOURLY_PARTITIONS = ["end_year", "end_month"]
+
+
+def read_hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The per-hour totals kept by :func:`start_hourly_counts`."""
+    return spark.read.schema(HOURLY_SCHEMA).parquet(out_path).select(*HOURLY_SCHEMA.fieldNames())
+
+
+def upsert_hours(updated: DataFrame, out_path: str) -> None:
+    """Replace the stored rows of the hours in ``updated``, rewriting only their months.
+
+    ``updated`` holds running totals, so applying it twice gives the same table.
+    The months a batch touches are few (a list bounded by the calendar), so they
+    are fetched to name the partitions to read; the merged rows are checkpointed
+    before the write replaces the partitions they were read from.
+    """
+    spark = updated.sparkSession
+    checkpoint_root(spark)
+    months = [tuple(r) for r in updated.select(*HOURLY_PARTITIONS).distinct().collect()]
+    if not months:
+        return
+    in_months = F.lit(False)
+    for year, month in months:
+        in_months = in_months | (F.col("end_year").eqNullSafe(year) & F.col("end_month").eqNullSafe(month))
+    stored = read_hourly_counts(spark, out_path).where(in_months)
+    keys = [stored[k].eqNullSafe(updated[k]) for k in HOUR_KEYS]
+    condition = keys[0]
+    for k in keys[1:]:
+        condition = condition & k
+    kept = stored.join(updated, condition, "left_anti")
+    merged = kept.unionByName(updated.select(*HOURLY_SCHEMA.fieldNames())).checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*HOURLY_PARTITIONS)
+        .parquet(out_path)
+    )
+
+
 def start_hourly_counts(
     lines: DataFrame, out_path: str, checkpoint_dir: str, until_caught_up: bool = True
 ) -> StreamingQuery:
     """Keep per-hour totals at ``out_path`` up to date as lines arrive.
 
     The running totals live in the checkpointed state store; no watermark is
-    set, so late lines still count into their own hour. Each batch republishes
-    the full table of hours (one row per hour of play, a small table), which
-    makes a replayed batch harmless.
+    set, so late lines still count into their own hour. Each batch emits only
+    the hours it changed, and :func:`upsert_hours` rewrites just their months,
+    so the work per batch follows the batch, not the history.
     """
+    spark = lines.sparkSession
+    spark.createDataFrame([], HOURLY_SCHEMA).write.mode("ignore").partitionBy(*HOURLY_PARTITIONS).parquet(out_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        upsert_hours(batch, out_path)
 
     writer = (
         hourly_counts(lines)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
     )

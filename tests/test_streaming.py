@@ -61,5 +61,21 @@ def test_hourly_counts_resume_without_double_counting(spark, small_dir, scratch_
             n, s = totals.get(k, (0, 0))
             totals[k] = (n + 1, s + v[13])
     expected = Counter((*k, n, s) for k, (n, s) in totals.items())
-    got = spark.read.parquet(out).select(*line_jobs.HOUR_KEYS, "number_of_streams", "total_time_played_ms")
+    got = line_jobs.read_hourly_counts(spark, out)
     assert rows_of(got) == expected
+
+
+def test_upsert_hours_is_idempotent_and_keeps_other_months(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "hourly")
+    schema = line_jobs.HOURLY_SCHEMA
+    spark.createDataFrame([], schema).write.partitionBy(*line_jobs.HOURLY_PARTITIONS).parquet(out)
+    first = spark.createDataFrame(
+        [(2025, 4, 7, 10, 2, 300000), (2025, None, None, 3, 1, 40000), (2026, 1, 2, 8, 1, 50000)], schema
+    )
+    line_jobs.upsert_hours(first, out)
+    update = spark.createDataFrame([(2025, 4, 7, 10, 3, 450000), (2025, None, None, 3, 2, 80000)], schema)
+    line_jobs.upsert_hours(update, out)
+    line_jobs.upsert_hours(update, out)
+    assert rows_of(line_jobs.read_hourly_counts(spark, out)) == Counter(
+        [(2025, 4, 7, 10, 3, 450000), (2025, None, None, 3, 2, 80000), (2026, 1, 2, 8, 1, 50000)]
+    )
