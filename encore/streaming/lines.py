@@ -75,6 +75,20 @@ def hourly_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+HOURLY_SCHEMA = T.StructType(
+    [T.StructField(k, T.IntegerType(), True) for k in HOUR_KEYS]
+    + [
+        T.StructField("number_of_streams", T.LongType(), True),
+        T.StructField("total_time_played_ms", T.LongType(), True),
+    ]
+)
+
+
+def read_hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The per-hour totals published by :func:`start_hourly_counts`."""
+    return spark.read.schema(HOURLY_SCHEMA).parquet(out_path).select(*HOURLY_SCHEMA.fieldNames())
+
+
 def start_hourly_counts(
     lines: DataFrame, out_path: str, checkpoint_dir: str, until_caught_up: bool = True
 ) -> StreamingQuery:
@@ -82,8 +96,9 @@ def start_hourly_counts(
 
     The running totals live in the checkpointed state store; no watermark is
     set, so late lines still count into their own hour. Each batch republishes
-    the full table of hours (one row per hour of play, a small table), which
-    makes a replayed batch harmless.
+    the full table of hours, which makes a replayed batch harmless; that table
+    has one row per hour of play (under 9,000 a year), so its size follows the
+    calendar, not the number of plays.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
