@@ -1,7 +1,12 @@
 """Reconciling fact rows against the hourly summary, and summary row counts.
 
-Both sides are aggregated to months before they meet, so the join moves one
-row per month and side, whatever the size of the fact.
+Both results are read off one frame of per-month totals (``year, month,
+detail_ms, snapshot_ms``, a side's total NULL where that side has no rows).
+For a stored fact table and summary the frame comes from a NULL-safe full
+join of the two month-level aggregates, so the join moves one row per month
+and side whatever the size of the fact. When the summary would be built from
+the same fact rows, :func:`month_totals_in_one_pass` gives the frame from a
+single scan.
 """
 
 from __future__ import annotations
@@ -11,33 +16,60 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.expressions import MS_PER_MINUTE, round_ratio
+from encore.functions.expressions import MS_PER_MINUTE, day_text, round_ratio
 
 MATCH, MISMATCH, MISSING_SUMMARY, MISSING_DETAIL = "match", "mismatch", "missing_summary", "missing_detail"
 
 
-def _detail_months(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("year", "month").agg(F.sum("played_ms").alias("detail_ms"))
+def month_totals(fact: DataFrame, time_counts: DataFrame) -> DataFrame:
+    """Per-month played milliseconds of the fact rows and of a stored hourly summary."""
+    detail = fact.groupBy("year", "month").agg(F.sum("played_ms").alias("detail_ms"), F.lit(True).alias("_d"))
+    summary = time_counts.groupBy(F.col("end_year").alias("s_year"), F.col("end_month").alias("s_month")).agg(
+        F.sum("total_time_played_ms").alias("snapshot_ms"), F.lit(True).alias("_s")
+    )
+    joined = detail.join(
+        summary,
+        detail["year"].eqNullSafe(summary["s_year"]) & detail["month"].eqNullSafe(summary["s_month"]),
+        "full",
+    )
+    return joined.select(
+        F.when(F.col("_d"), F.col("year")).otherwise(F.col("s_year")).alias("year"),
+        F.when(F.col("_d"), F.col("month")).otherwise(F.col("s_month")).alias("month"),
+        "detail_ms",
+        "snapshot_ms",
+    )
 
 
-def _summary_months(time_counts: DataFrame) -> DataFrame:
-    return time_counts.groupBy(
-        F.col("end_year").alias("s_year"), F.col("end_month").alias("s_month")
-    ).agg(F.sum("total_time_played_ms").alias("snapshot_ms"))
+def month_totals_in_one_pass(fact: DataFrame) -> DataFrame:
+    """Per-month totals of the fact rows and of the hourly summary built from them, in one scan.
 
+    Grouping sets aggregate the fact rows by month and by the hourly summary's
+    keys in the same pass; the hour groups are then rolled up next to the month
+    totals, so both sides come from one scan and one chain of exchanges.
+    """
+    hour_keys = ["year", "month", "day_text", "end_day", "end_hour_utc", "end_hour_pst"]
+    rows = fact.select(
+        "year", "month", day_text("end_time").alias("day_text"), "end_day", "end_hour_utc", "end_hour_pst",
+        "played_ms",
+    )
+    sets = rows.groupingSets([["year", "month"], hour_keys], *hour_keys).agg(
+        F.grouping_id().alias("gid"), F.sum("played_ms").alias("ms")
+    )
+    # grouping_id(): the bits of the four hour keys are set for the month-only grouping.
+    month_rows, hour_rows = F.col("gid") == F.lit(0b1111), F.col("gid") == F.lit(0)
+    return sets.groupBy("year", "month").agg(
+        F.sum(F.when(month_rows, F.col("ms"))).alias("detail_ms"),
+        F.sum(F.when(hour_rows, F.col("ms"))).alias("snapshot_ms"),
+    )
 
-def reconcile_minutes(fact: DataFrame, time_counts: DataFrame) -> DataFrame:
-    """Played minutes per month on both sides, two decimals, matched months only.
 
-    The audit view: an inner match on year and month, so months missing on one
-    side and months without a number do not appear. Ordered by year and month.
-    """
-    detail = _detail_months(fact)
-    summary = _summary_months(time_counts)
-    joined = detail.join(
-        summary, (detail["year"] == summary["s_year"]) & (detail["month"] == summary["s_month"]), "inner"
+def minutes_from_totals(totals: DataFrame) -> DataFrame:
+    """The audit view: months with a number present on both sides, minutes at two decimals."""
+    matched = totals.where(
+        F.col("year").isNotNull() & F.col("month").isNotNull()
+        & F.col("detail_ms").isNotNull() & F.col("snapshot_ms").isNotNull()
     )
-    return joined.select(
+    return matched.select(
         "year",
         "month",
         round_ratio("detail_ms", F.lit(MS_PER_MINUTE)).alias("detail_calculated_minutes"),
@@ -45,28 +77,17 @@ def reconcile_minutes(fact: DataFrame, time_counts: DataFrame) -> DataFrame:
     ).orderBy("year", "month")
 
 
-def reconciliation_status(fact: DataFrame, time_counts: DataFrame) -> DataFrame:
-    """Per-month verdict on exact milliseconds: match, mismatch or a missing side.
-
-    A full outer join with NULL-safe keys, so a month without a number is
-    compared with its own kind on the other side.
-    """
-    detail = _detail_months(fact).withColumn("_d", F.lit(True))
-    summary = _summary_months(time_counts).withColumn("_s", F.lit(True))
-    joined = detail.join(
-        summary,
-        detail["year"].eqNullSafe(summary["s_year"]) & detail["month"].eqNullSafe(summary["s_month"]),
-        "full",
-    )
+def status_from_totals(totals: DataFrame) -> DataFrame:
+    """Per-month verdict on exact milliseconds: match, mismatch or a missing side."""
     status = (
-        F.when(F.col("_s").isNull(), F.lit(MISSING_SUMMARY))
-        .when(F.col("_d").isNull(), F.lit(MISSING_DETAIL))
-        .when(F.col("detail_ms").eqNullSafe(F.col("snapshot_ms")), F.lit(MATCH))
+        F.when(F.col("snapshot_ms").isNull(), F.lit(MISSING_SUMMARY))
+        .when(F.col("detail_ms").isNull(), F.lit(MISSING_DETAIL))
+        .when(F.col("detail_ms") == F.col("snapshot_ms"), F.lit(MATCH))
         .otherwise(F.lit(MISMATCH))
     )
-    return joined.select(
-        F.when(F.col("_d"), F.col("year")).otherwise(F.col("s_year")).alias("year"),
-        F.when(F.col("_d"), F.col("month")).otherwise(F.col("s_month")).alias("month"),
+    return totals.select(
+        "year",
+        "month",
         "detail_ms",
         "snapshot_ms",
         (F.col("detail_ms") - F.col("snapshot_ms")).alias("diff_ms"),
@@ -74,6 +95,24 @@ def reconciliation_status(fact: DataFrame, time_counts: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_minutes(fact: DataFrame, time_counts: DataFrame) -> DataFrame:
+    """Played minutes per month on both sides, two decimals, matched months only.
+
+    The audit view: an inner match on year and month, so months missing on one
+    side and months without a number do not appear. Ordered by year and month.
+    """
+    return minutes_from_totals(month_totals(fact, time_counts))
+
+
+def reconciliation_status(fact: DataFrame, time_counts: DataFrame) -> DataFrame:
+    """Per-month verdict on exact milliseconds: match, mismatch or a missing side.
+
+    Months are matched NULL-safely, so a month without a number is compared
+    with its own kind on the other side.
+    """
+    return status_from_totals(month_totals(fact, time_counts))
+
+
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_verification, total_records`` per named table; an empty table gives 0."""
     counts = [

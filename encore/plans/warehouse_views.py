@@ -39,13 +39,11 @@ def monthly_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = fact_rows(spark, data_dir)
-    return reconcile.reconcile_minutes(fact, summaries.time_counts(fact))
+    return reconcile.minutes_from_totals(reconcile.month_totals_in_one_pass(fact_rows(spark, data_dir)))
 
 
 def reconciliation_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = fact_rows(spark, data_dir)
-    return reconcile.reconciliation_status(fact, summaries.time_counts(fact))
+    return reconcile.status_from_totals(reconcile.month_totals_in_one_pass(fact_rows(spark, data_dir)))
 
 
 # Plain-SQL statements of the results (see encore.plans.sql_text).

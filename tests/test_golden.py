@@ -158,3 +158,9 @@ def test_month_without_number_reaches_fact_but_not_the_audit(spark, plays):
     ]
     statuses = {(r.year, r.month): r.status for r in reconcile.reconciliation_status(fact, tc).collect()}
     assert statuses[(2025, None)] == "match" and set(statuses.values()) == {"match"}
+
+
+def test_one_pass_totals_equal_the_two_table_totals(fact):
+    one_pass = rows_of(reconcile.month_totals_in_one_pass(fact))
+    two_tables = rows_of(reconcile.month_totals(fact, summaries.time_counts(fact)))
+    assert one_pass == two_tables
