@@ -40,13 +40,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_area(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/encore/{job}/{uuid.uuid4().hex}"
-
-
-def recommended_settings() -> dict[str, str]:
-    """Settings the jobs are designed around (adaptive execution, dynamic overwrite off by default)."""
-    return {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.session.timeZone": "UTC",
-    }

@@ -102,3 +102,14 @@ def test_end_time_parts_reject_unreal_times(spark):
     parts = X.end_time_parts("t")
     got = df.select(parts["valid"], parts["weekday"]).collect()
     assert [tuple(r) for r in got] == [(False, None), (False, None), (True, "Monday"), (False, None)]
+
+
+def test_unit_conversions_and_zone_order(spark):
+    row = _one(
+        spark,
+        X.ms_to_minutes(F.lit(90000)).alias("m"),
+        X.ms_to_hours(F.lit(5400000)).alias("h"),
+        X.zone_ordinal(F.lit("30s-2m (Dropout)")).alias("z"),
+        X.zone_ordinal(F.lit("other")).alias("u"),
+    )
+    assert (row.m, row.h, row.z, row.u) == (1.5, 1.5, 3, 0)
