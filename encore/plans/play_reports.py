@@ -16,14 +16,15 @@ from encore.sources.tables import read_plays
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned, dated fact rows of the play log in ``data_dir``."""
     return fact_from_plays(read_plays(spark, data_dir))
 
 
 def album_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-track album summary of the play log in ``data_dir``."""
     return summaries.album_track_metrics(fact_rows(spark, data_dir))
 
 
-
 def release_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.release_mix(fact_rows(spark, data_dir))
 
