@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from encore.operators.cleaning import clean_plays, fact_from_plays
-from encore.plans.sql_text import FACT_COLUMNS, FACT_CTE
+from encore.plans.sql_text import BPM, FACT_COLUMNS, FACT_CTE, KEPT, LINE_FIELDS_CTE
 from encore.schemas import CLEANED_FIELDS, CLEANED_SCHEMA, FACT_FIELDS
 from encore.session import checkpoint_root, work_area
 from encore.sources import ledger as ledger_io
@@ -109,3 +109,7 @@ SELECT {FACT_COLUMNS}, bpm, year, month FROM warehouse_plays w
 WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.year = w.year AND n.month IS NOT DISTINCT FROM w.month)
 UNION ALL
 SELECT * FROM new"""
+
+RESUME_AFTER_STOP_SQL = LINE_FIELDS_CTE + f"""SELECT file_name, line_no, end_time, end_year, end_month, end_date, end_day, end_hour_utc, end_hour_pst, artist_name, track_name, album_name, release_year, release_country, album_type, played_ms, played_min, played_h, {BPM} AS bpm
+FROM parsed
+WHERE {KEPT} AND file_name NOT IN (SELECT file_name FROM loaded_files WHERE status = 'committed')"""

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from encore.functions.expressions import pseudo_bpm
 from encore.operators import quality, reconcile, reports, summaries
 from encore.operators.cleaning import build_fact, clean_plays
-from encore.plans.sql_text import BPM, FACT_CTE, KEPT, ratio
+from encore.plans.sql_text import BPM, FACT_CTE, KEPT, LINE_FIELDS_CTE, SPLIT_FIELDS, UNQUOTE, ratio
 from encore.schemas import CLEANED_FIELDS, CLEANED_SCHEMA, PLAY_FIELDS
 from encore.session import work_area
 from encore.sources import warehouse
@@ -227,11 +227,11 @@ def audit_and_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_and_reports(spark, layout)
 
 
-def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def end_to_end_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_pipeline(spark, read_play_lines(spark, data_dir), _job_layout(spark, "end_to_end_run"))
 
 
-def quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_lines(spark, read_play_lines(spark, data_dir), _job_layout(spark, "quarantine_bad_lines"))
 
 
@@ -253,3 +253,32 @@ AUDIT_AND_REPORTS_SQL = FACT_CTE + f"""SELECT year, month,
     {ratio('sum(played_ms)', '60000')} AS detail_calculated_minutes,
     {ratio('sum(played_ms)', '60000')} AS snapshot_recorded_minutes
 FROM fact WHERE month IS NOT NULL GROUP BY year, month ORDER BY year, month"""
+
+CLEAN_PLAY_LOG_SQL = LINE_FIELDS_CTE + f"""SELECT end_time, end_year, end_month, end_date, end_day, end_hour_utc, end_hour_pst, artist_name, track_name, album_name, release_year, release_country, album_type, played_ms, played_min, played_h, {BPM} AS bpm
+FROM parsed WHERE {KEPT}"""
+
+END_TO_END_RUN_SQL = LINE_FIELDS_CTE + f"""SELECT end_year AS year, end_month AS month,
+    sum(played_ms)::BIGINT AS detail_ms, sum(played_ms)::BIGINT AS snapshot_ms, 0::BIGINT AS diff_ms,
+    'match' AS status
+FROM parsed WHERE {KEPT} AND end_year IS NOT NULL GROUP BY end_year, end_month"""
+
+QUARANTINE_BAD_LINES_SQL = """WITH l AS (
+    SELECT file_name, line_no, line,
+        regexp_replace(regexp_replace(line, '\\r$', ''), '^' || chr(65279), '') AS body
+    FROM play_lines
+), f AS (
+    SELECT *, """ + "list_transform(" + SPLIT_FIELDS.format(body="body") + ", " + UNQUOTE + ") AS fs" + """
+    FROM l
+), r AS (
+    SELECT file_name, line_no, line, CASE
+        WHEN length(body) = 0 THEN 'empty'
+        WHEN fs[1] = 'end_time' THEN 'header'
+        WHEN len(fs) <> 16 THEN 'field_count'
+        WHEN list_bool_or([coalesce(fs[i], '') <> '' AND NOT regexp_full_match(fs[i], '-?[0-9]+')
+            for i in [2, 3, 4, 6, 7, 11, 14]]) THEN 'bad_number'
+        WHEN coalesce(fs[1], '') = '' OR coalesce(fs[14], '') = '' THEN 'missing_field'
+        WHEN TRY_CAST(fs[14] AS BIGINT) <= 30000 THEN 'short_play'
+    END AS reason
+    FROM f
+)
+SELECT file_name, line_no, reason, line FROM r WHERE reason IS NOT NULL"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import quality, reports
 from encore.operators.cleaning import clean_plays, raw_rows
-from encore.plans.sql_text import FACT_CTE, KEPT, ZONE, ratio
+from encore.plans.sql_text import FACT_CTE, KEPT, LINE_FIELDS_CTE, ZONE, ratio
 from encore.schemas import PLAY_COLUMNS, PLAY_FIELDS
 from encore.sources.delimited import parse_play_lines
 from encore.sources.tables import read_play_lines, read_plays
@@ -154,3 +154,6 @@ LATE_SHARE_BY_PLAY_MONTH_SQL = """WITH l AS (
 )
 SELECT play_year, play_month, data_lines, late_lines, """ + ratio("late_lines", "data_lines", times=100) + """ AS late_pct
 FROM c ORDER BY play_year, play_month"""
+
+SCAN_PLAY_LOG_SQL = LINE_FIELDS_CTE + """SELECT file_name, line_no, end_time, end_year, end_month, end_date, end_day, end_hour_utc, end_hour_pst, artist_name, track_name, album_name, release_year, release_country, album_type, played_ms, played_min, played_h
+FROM parsed"""

@@ -109,7 +109,7 @@ def test_end_to_end_status_matches_line_totals(spark, request, folder):
         values = plain_split(line)
         if _kept(values) and values[1] is not None:
             totals[(values[1], values[2])] += values[13]
-    got = {(r.year, r.month): r for r in pipeline.end_to_end_job(spark, data_dir).collect()}
+    got = {(r.year, r.month): r for r in pipeline.end_to_end_run_job(spark, data_dir).collect()}
     assert set(got) == set(totals)
     for key, ms in totals.items():
         row = got[key]
