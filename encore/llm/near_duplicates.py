@@ -7,7 +7,7 @@ leaves out everything that cannot reach the threshold:
 2. Each row keeps its rarest shingles only: as many as two sets that are similar enough cannot all
    differ in. How rare a shingle is comes from a table of counts with a fixed number of cells, over
    all documents. It decides the order, and so the cost, but never the result.
-3. Rows that meet in a column are compared by size and by a 512-bit parity sketch. The sketches of
+3. Rows that meet in a column are compared by size and by a 256-bit parity sketch. The sketches of
    two sets differ in no more bits than the sets differ in shingles, so a pair that fails here is
    surely dissimilar.
 4. For the pairs left, the overlap of the full sets is counted.
@@ -36,7 +36,9 @@ from encore.llm.words import mix, split_words, text_blocks, window_hashes, withi
 
 # Cells of the table of shingle counts, and rows it is cut into for summing.
 CELL_BITS, CELL_CHUNKS = 18, 16
-PARITY_BITS = 512
+# Bits of the bitmap of documents whose full sets are needed.
+ID_BITS = 24
+PARITY_BITS = 256
 _PARITY = [f"p{i}" for i in range(PARITY_BITS // 64)]
 
 
@@ -122,15 +124,28 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return stored(docs.select("doc_id", "text").mapInArrow(profile, layout), "near_duplicates")
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
+def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """Full shingle sets of the documents in `wanted` (node).
+
+    A bitmap of a fixed size tells the tasks that read the texts which documents to leave out, so texts
+    aren't shuffled. The join then removes those that only share a bit with a wanted one.
+    """
+    cells = wanted.select(F.pmod("node", F.lit(1 << ID_BITS)).alias("cell")).distinct().toArrow().column(0).to_numpy()
+    bits = np.zeros(1 << ID_BITS, bool)
+    bits[cells] = True
+    bitmap = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.unpackbits(bitmap.value).astype(bool)
         for batch, texts in text_blocks(batches):
-            owner, shingle = shingle_sets(texts, width)
-            ends = np.cumsum(np.bincount(owner, minlength=len(texts)))
+            chosen = np.flatnonzero(known[batch.column(0).to_numpy(zero_copy_only=False) % (1 << ID_BITS)])
+            owner, shingle = shingle_sets([texts[i] for i in chosen], width)
+            ends = np.cumsum(np.bincount(owner, minlength=len(chosen)))
             shingles = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), shingle.view(np.int64))
-            yield pa.RecordBatch.from_pydict({"node": batch.column(0), "shingles": shingles})
+            yield pa.RecordBatch.from_pydict({"node": batch.column(0).take(pa.array(chosen)), "shingles": shingles})
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "node long, shingles array<long>")
+    found = docs.select("doc_id", "text").mapInArrow(sets, "node long, shingles array<long>")
+    return found.join(wanted, "node", "left_semi")
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:
@@ -154,17 +169,17 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     # Columns that hold more than one row of the matrix; a hash of the signature tells rows apart.
     cells = filled.select(F.explode("rare").alias("column"), F.xxhash64("signature").alias("s"))
     shared = cells.groupBy("column").agg(F.min("s").alias("low"), F.max("s").alias("high")).where("low < high")
-    rows = filled.join(classes, F.col("doc_id") == F.col("node"), "left_semi").dropDuplicates(["doc_id"])
-    facts = rows.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), *_PARITY)
-    places = rows.select(F.explode("rare").alias("column"), F.col("doc_id").alias("node"))
+    rows = filled.join(classes, F.col("doc_id") == F.col("node"), "left_semi")
+    facts = rows.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), *_PARITY).dropDuplicates(["node"])
+    places = filled.select(F.explode("rare").alias("column"), F.col("doc_id").alias("node"))
     matrix = stored(places.join(shared.select("column"), "column").join(facts, "node"), "near_duplicates")
 
-    # Full sets of the rows that may link with any other.
+    # From here on, only rows that may link with any other.
     x, y = matrix.alias("x"), matrix.alias("y")
     meet = F.col("x.column") == F.col("y.column")
     able = x.join(y, meet & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent), "left_semi")
-    able = able.select("node").distinct()
-    sets = stored(_sets(docs.join(able, F.col("doc_id") == F.col("node"), "left_semi"), width), "near_duplicates")
+    matrix = stored(able, "near_duplicates")
+    sets = stored(_sets(docs, matrix.select("node").distinct(), width), "near_duplicates")
 
     def links(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) whose full sets overlap enough."""
@@ -175,6 +190,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         return both.where(overlap * 100 >= union * percent).select("a", "b")
 
     # First pass: each column compares its rows with one of them, a different one in every column.
+    x, y = matrix.alias("x"), matrix.alias("y")
     row = F.struct(F.xxhash64("column", "node").alias("draw"), "node", "n", *_PARITY)
     chosen = stored(matrix.groupBy("column").agg(F.min(row).alias("row")).select("column", "row.*"), "near_duplicates")
     to_chosen = x.join(chosen.alias("y"), meet & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
