@@ -27,6 +27,9 @@ from encore.llm.words import BLOCK_BYTES, split_words, text_blocks, window_hashe
 
 # Bytes of text that are settled together before the shuffle.
 _MERGED_BYTES = 4 * BLOCK_BYTES
+# Tasks that compare windows, at least; with more shuffle partitions there are as many. Each holds its
+# share of all windows, so few tasks would need much memory.
+FEWEST_PARTS = 64
 
 
 def _windows(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +70,7 @@ def _packed(part: np.ndarray, hashes: np.ndarray, ids: np.ndarray, repeat: bool)
 
 def later_windows(docs: DataFrame, width: int) -> DataFrame:
     """Windows that start in an earlier document too: doc_id and their hashes, as bytes, in several rows."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(FEWEST_PARTS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
