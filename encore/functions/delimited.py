@@ -37,9 +37,9 @@ CSV_OPTIONS = {
 _TEXT_LAYOUT = ", ".join(f"{name} string" for name in PLAY_FIELDS)
 _TYPE_NAMES = {"IntegerType()": "int", "LongType()": "bigint"}
 
-# A quoted field, with doubled quotes inside; possessive so long titles cannot
+# A quoted field, with doubled quotes inside, up to the line's end if it is never closed; possessive so long titles cannot
 # exhaust the regex engine's stack.
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+(?:"|\z)'
 
 
 def without_trailing_cr(line: str | Column) -> Column:
@@ -92,25 +92,6 @@ def play_values(fields: str | Column, bom: str | Column | None = None) -> list[C
     return out
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread freshly read lines over all cores before the CPU-heavy split.
-
-    Meant for a plain scan of a line source: unsplittable inputs (one row group,
-    compressed text) arrive as one task per file, and parsing them there would
-    leave most cores idle. Counting a scan's splits runs no job. Inputs with at
-    least as many splits as the default parallelism, and streams, are left as
-    they are, so large inputs never pay for the extra exchange.
-    """
-    if lines.isStreaming:
-        return lines
-    parallelism = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= parallelism:
-        return lines
-    # Hash on the line's own columns: deterministic under task retries, with no
-    # sort step, and even since a file name and line number identify one line.
-    return lines.repartition(parallelism, *lines.columns)
-
-
 def with_play_values(
     lines: DataFrame,
     keep: Sequence[str] = (),

@@ -31,8 +31,8 @@ SONG_LENGTH_LABEL = "3:30"
 MS_PER_MINUTE = 60000
 MS_PER_HOUR = 3600000
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_END_TIME_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+_END_TIME_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 
 
 def col(c: str | Column) -> Column:

@@ -1,8 +1,6 @@
-"""How plays of an album fade after its first month in the log.
+"""How plays of an album fade over time.
 
-The curve is aggregated to one row per album and month before any window, and
-the fit uses closed-form least squares from five sums per album, so the work
-is a pair of aggregations with no per-album Python.
+Plays are first added up to one row per album and month, so everything after that is small.
 """
 
 from __future__ import annotations
@@ -34,51 +32,37 @@ def album_decay_curve(fact: DataFrame) -> DataFrame:
     )
 
 
-def post_release_decay_model(fact: DataFrame, min_months: int = 3) -> DataFrame:
-    """Exponential decay fit of monthly plays after each album's peak month.
+def post_release_decay_model(fact: DataFrame, min_months: int = 3, max_age_months: int = 60) -> DataFrame:
+    """Exponential decay of an album's monthly plays with the months since its release.
 
-    For months ``t`` from the peak onwards, fits ``ln(plays) = a + b * t`` by
-    least squares. ``monthly_retention`` is ``exp(b)`` (the share of a month's
-    plays the next month keeps), ``half_life_months`` is ``ln 2 / -b`` when
-    plays fall, and ``peak_plays_fitted`` is ``exp(a)``. Albums with fewer than
-    ``min_months`` months from the peak get NULL fit values.
+    Exports know the release year only, so age counts from January of that year; this shifts all ages of
+    an album alike and leaves its rate as it is. Plays dated before the release year are left out. For age
+    ``t`` in months, ``ln(plays) = a + b * t`` is fitted by least squares. ``monthly_retention`` is
+    ``exp(b)``, the share of a month's plays that the next month keeps, and ``half_life_months`` is
+    ``ln 2 / -b`` while plays fall. ``fit`` tells why there are no values: ``too few months``, or
+    ``too old`` when the log starts over ``max_age_months`` after the release.
     """
-    curve = album_decay_curve(fact)
-    by_album = Window.partitionBy("album_name")
-    peak_order = Window.partitionBy("album_name").orderBy(F.col("plays").desc(), "months_since_first")
-    with_peak = curve.withColumn("_peak_t", F.first("months_since_first").over(peak_order)).withColumn(
-        "_total", F.sum("plays").over(by_album)
+    dated = fact.where("album_name IS NOT NULL AND month IS NOT NULL AND release_year IS NOT NULL")
+    age = _month_index() - F.col("release_year") * 12 - 1
+    monthly = dated.groupBy("album_name", "release_year", age.alias("age")).agg(F.count("*").alias("plays"))
+    t, y = F.col("age").cast("double"), F.log(F.col("plays").cast("double"))
+    sums = monthly.where("age >= 0").groupBy("album_name", "release_year").agg(
+        F.sum("plays").alias("total_plays"),
+        F.min("age").cast("int").alias("first_age_months"),
+        F.count("*").cast("int").alias("months_fitted"),
+        F.regr_slope(y, t).alias("b"),
     )
-    tail = with_peak.where(F.col("months_since_first") >= F.col("_peak_t")).select(
-        "album_name",
-        "_total",
-        "_peak_t",
-        (F.col("months_since_first") - F.col("_peak_t")).cast("double").alias("t"),
-        F.log(F.col("plays").cast("double")).alias("y"),
-        "plays",
-    )
-    sums = tail.groupBy("album_name").agg(
-        F.first("_total").alias("total_plays"),
-        F.first("_peak_t").cast("int").alias("peak_month_offset"),
-        F.max("plays").alias("peak_plays"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum("t").alias("st"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"),
+    fit = F.when(F.col("first_age_months") > max_age_months, "too old").when(
+        F.col("months_fitted") < min_months, "too few months"
     )
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    fitted = F.col("n") >= min_months
-    slope = F.when(fitted & (denom != 0), (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom)
-    intercept = (F.col("sy") - slope * F.col("st")) / F.col("n")
+    slope = F.when(fit.isNull(), F.col("b"))
     return sums.select(
         "album_name",
+        "release_year",
         "total_plays",
-        "peak_month_offset",
-        "peak_plays",
-        F.col("n").cast("int").alias("months_fitted"),
-        slope.alias("log_slope"),
+        "first_age_months",
+        "months_fitted",
+        F.coalesce(fit, F.lit("fitted")).alias("fit"),
         F.exp(slope).alias("monthly_retention"),
         F.when(slope < 0, F.log(F.lit(2.0)) / -slope).alias("half_life_months"),
-        F.exp(intercept).alias("peak_plays_fitted"),
     )

@@ -4,9 +4,7 @@ Both results are read off one frame of per-month totals (``year, month,
 detail_ms, snapshot_ms``, a side's total NULL where that side has no rows).
 For a stored fact table and summary the frame comes from a NULL-safe full
 join of the two month-level aggregates, so the join moves one row per month
-and side whatever the size of the fact. When the summary would be built from
-the same fact rows, :func:`month_totals_in_one_pass` gives the frame from a
-single scan.
+and side whatever the size of the fact.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.expressions import MS_PER_MINUTE, day_text, round_ratio
+from encore.functions.expressions import MS_PER_MINUTE, round_ratio
 
 MATCH, MISMATCH, MISSING_SUMMARY, MISSING_DETAIL = "match", "mismatch", "missing_summary", "missing_detail"
 
@@ -40,29 +38,6 @@ def month_totals(fact: DataFrame, time_counts: DataFrame) -> DataFrame:
     )
 
 
-def month_totals_in_one_pass(fact: DataFrame) -> DataFrame:
-    """Per-month totals of the fact rows and of the hourly summary built from them, in one scan.
-
-    Grouping sets aggregate the fact rows by month and by the hourly summary's
-    keys in the same pass; the hour groups are then rolled up next to the month
-    totals, so both sides come from one scan and one chain of exchanges.
-    """
-    hour_keys = ["year", "month", "day_text", "end_day", "end_hour_utc", "end_hour_pst"]
-    rows = fact.select(
-        "year", "month", day_text("end_time").alias("day_text"), "end_day", "end_hour_utc", "end_hour_pst",
-        "played_ms",
-    )
-    sets = rows.groupingSets([["year", "month"], hour_keys], *hour_keys).agg(
-        F.grouping_id().alias("gid"), F.sum("played_ms").alias("ms")
-    )
-    # grouping_id(): the bits of the four hour keys are set for the month-only grouping.
-    month_rows, hour_rows = F.col("gid") == F.lit(0b1111), F.col("gid") == F.lit(0)
-    return sets.groupBy("year", "month").agg(
-        F.sum(F.when(month_rows, F.col("ms"))).alias("detail_ms"),
-        F.sum(F.when(hour_rows, F.col("ms"))).alias("snapshot_ms"),
-    )
-
-
 def minutes_from_totals(totals: DataFrame) -> DataFrame:
     """The audit view: months with a number present on both sides, minutes at two decimals."""
     matched = totals.where(

@@ -100,11 +100,12 @@ def top_hits(albums: DataFrame, k: int = 8) -> DataFrame:
     return ranked.select("track_name", "number_of_streams", "avg_percent_song_played")
 
 
-def album_type_volume(albums: DataFrame) -> DataFrame:
-    """Total plays per album format from the per-track summary, largest first."""
+def album_type_volume(rows: DataFrame) -> DataFrame:
+    """Total plays per album format, largest first, from fact rows or the per-track summary."""
+    plays = F.sum("number_of_streams") if "number_of_streams" in rows.columns else F.count(F.lit(1))
     return (
-        albums.groupBy("album_type")
-        .agg(F.sum("number_of_streams").alias("total_streams"))
+        rows.groupBy("album_type")
+        .agg(plays.alias("total_streams"))
         .orderBy(F.col("total_streams").desc(), F.col("album_type").asc_nulls_last())
     )
 

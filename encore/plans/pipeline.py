@@ -139,8 +139,10 @@ def audit_and_reports(spark: SparkSession, layout: Layout) -> DataFrame:
     fact = spark.table(layout.table(FACT_TABLE))
     time_counts = spark.table(layout.table(TIME_COUNTS_TABLE))
     albums = spark.table(layout.table(ALBUMS_TABLE))
+    audit = layout.table_path("minutes_audit")
+    reconcile.reconcile_minutes(fact, time_counts).coalesce(1).write.mode("overwrite").parquet(audit)
     warehouse.write_reports(report_set(fact, albums), layout.reports)
-    return reconcile.reconcile_minutes(fact, time_counts)
+    return spark.read.parquet(audit)
 
 
 def run_pipeline(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataFrame:

@@ -50,7 +50,7 @@ def top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def album_type_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.album_type_volume(album_summary(spark, data_dir))
+    return reports.album_type_volume(fact_rows(spark, data_dir))
 
 
 def retention_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ written once when the cleaned log must be handed over as files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import delimited
@@ -51,30 +51,48 @@ def read_play_log(spark: SparkSession, path: str, sep: str = ",", quote: str = '
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the delivered files under ``path`` (recursively): ``file_name, line``.
-
-    Spread over all cores when the files give fewer splits than that, as
-    compressed exports cannot be split.
-    """
+    """Lines of the delivered files under ``path`` (recursively): ``file_name, line``."""
     text = spark.read.option("recursiveFileLookup", "true").text(path)
-    lines = text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
-    return delimited.spread_for_parsing(lines)
+    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+
+
+def without_line_breaks(text: Column) -> Column:
+    """The text on one line: escapes for backslashes and line breaks."""
+    for char, escape in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(char), F.lit(escape))
+    return text
+
+
+def with_line_breaks(text: Column) -> Column:
+    """Undo :func:`without_line_breaks`, pair by pair from the left."""
+    pieces = F.split(text, r"\\\\", -1)
+    breaks = F.transform(
+        pieces, lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    )
+    return F.when(text.contains("\\"), F.array_join(breaks, "\\")).otherwise(text)
+
+
+def _texts(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``rows`` with every text column changed."""
+    return rows.select([change(F.col(n)).alias(n) if t == "string" else F.col(n) for n, t in rows.dtypes])
 
 
 def write_cleaned(cleaned: DataFrame, path: str, sep: str = ",") -> None:
     """Write the seventeen cleaned columns as headerless comma-separated files.
 
     Replaces earlier output at ``path``. Values keep leading and trailing
-    blanks; fields with commas or quotes are quoted with doubled quotes.
+    blanks; fields with commas or quotes are quoted with doubled quotes. Line
+    breaks and backslashes in values are written as ``\\n``, ``\\r`` and ``\\\\``, so
+    every row is one line and files can be split.
     """
     options = ROUNDTRIP_OPTIONS | {"sep": sep}
-    cleaned.select(*CLEANED_SCHEMA.fieldNames()).write.mode("overwrite").options(**options).csv(path)
+    _texts(cleaned.select(*CLEANED_SCHEMA.fieldNames()), without_line_breaks).write.mode("overwrite").options(**options).csv(path)
 
 
 def read_staging(spark: SparkSession, path: str, skip_header: bool = False, sep: str = ",") -> DataFrame:
     """The cleaned files under ``path``, subfolders included, as the typed staging table.
 
-    Read by position with the declared seventeen-column layout; empty text
+    Undoes the escapes of :func:`write_cleaned`. Read by position with the declared seventeen-column layout; empty text
     comes back NULL. ``skip_header`` drops the first line of every file, for
     exports that carry one.
     """
@@ -86,5 +104,5 @@ def read_staging(spark: SparkSession, path: str, skip_header: bool = False, sep:
         .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")
     )
-    return reader.csv(path)
+    return _texts(reader.csv(path), with_line_breaks)
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from encore.operators.cleaning import build_fact, clean_plays
 from encore.schemas import FACT_PARTITIONS
 from encore.sources.delimited import parse_play_lines
+from encore.sources.warehouse import append_partitioned
 
 LINE_SCHEMA = T.StructType(
     [
@@ -30,8 +31,12 @@ HOUR_KEYS = ["end_year", "end_month", "end_date", "end_hour_utc"]
 
 
 def read_line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of delivered lines from Parquet files in ``landing_dir``."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("latestFirst", "false")
+    """Streaming DataFrame of delivered lines from Parquet files in ``landing_dir``.
+
+    Files count however old they are: by default the source would leave out those dated more than a
+    week before the newest.
+    """
+    reader = spark.readStream.schema(LINE_SCHEMA).option("latestFirst", "false").option("maxFileAge", "36500d")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     return reader.parquet(landing_dir)
@@ -47,22 +52,25 @@ def start_lines_to_fact(
 ) -> StreamingQuery:
     """Append the cleaned fact rows of each batch to the fact table at ``fact_path``.
 
-    The Parquet sink is partitioned by year and month, so late plays land in
-    their own earlier partitions; rows are grouped by month before writing, so a
-    batch adds one file per month it touches. The sink's commit log makes each
-    batch appear once.
+    Rows are added as ordinary partition files, so those of batch loads stay visible and single months
+    can still be replaced. They also carry ``file_name, line_no``. After a stop, the first batch may be one
+    whose rows were stored just before; it leaves out lines that the table already holds.
     With ``until_caught_up`` the query processes what has landed and stops.
     """
-    writer = (
-        fact_rows_from_lines(lines)
-        .repartition(*FACT_PARTITIONS)
-        .writeStream.format("parquet")
-        .partitionBy(*FACT_PARTITIONS)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
+    started = []
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not started:
+            spark.createDataFrame([], batch.schema).write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(fact_path)
+            stored = spark.read.schema(batch.schema).parquet(fact_path).where("file_name IS NOT NULL")
+            batch = batch.join(stored.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+        append_partitioned(batch, fact_path)
+        started.append(batch_id)
+
+    writer = fact_rows_from_lines(lines).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
-    return writer.start(fact_path)
+    return writer.start()
 
 
 def hourly_counts(lines: DataFrame) -> DataFrame:

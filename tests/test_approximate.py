@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from encore.operators import decay
 from encore.plans import play_reports
 
 
@@ -60,20 +61,19 @@ def test_quantile_ranks_within_one_percent(spark, fact):
             assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1
 
 
-def test_decay_fit_matches_numpy(spark, fact):
-    df, data_dir = fact
-    curve = defaultdict(dict)
-    for r in play_reports.album_decay_curve(spark, data_dir).collect():
-        curve[r.album_name][r.months_since_first] = r.plays
-    for r in play_reports.post_release_decay_model(spark, data_dir).collect():
-        months = curve[r.album_name]
-        assert r.total_plays == sum(months.values())
-        peak_t = min(t for t, p in months.items() if p == max(months.values()))
-        assert r.peak_month_offset == peak_t
-        tail = sorted((t - peak_t, p) for t, p in months.items() if t >= peak_t)
-        assert r.months_fitted == len(tail)
-        if len(tail) >= 3 and len({t for t, _ in tail}) > 1:
-            slope, _ = np.polyfit([t for t, _ in tail], [math.log(p) for _, p in tail], 1)
-            assert r.log_slope == pytest.approx(slope, rel=1e-6, abs=1e-9)
-        else:
-            assert r.log_slope is None
+def test_decay_is_measured_from_the_release(spark):
+    """Made-up plays that lose a tenth a month, of albums released in different years."""
+    rows = []
+    for album, year, start in (("new", 2025, 0), ("older", 2022, 36), ("ancient", 2010, 180), ("early", 2026, -6)):
+        for age in range(start, start + 8):
+            months = year * 12 + age
+            rows += [(album, year, months // 12, months % 12 + 1)] * round(5000 * 0.9 ** (age - start))
+    rows += [("thin", 2025, 2025, 5)] * 3
+    fact = spark.createDataFrame(rows, "album_name string, release_year int, year int, month int")
+    got = {r.album_name: r for r in decay.post_release_decay_model(fact).collect()}
+    assert got["new"].monthly_retention == pytest.approx(0.9, abs=0.001)
+    assert got["older"].monthly_retention == pytest.approx(0.9, abs=0.001)
+    assert got["older"].first_age_months == 36
+    assert (got["ancient"].fit, got["thin"].fit) == ("too old", "too few months")
+    assert got["ancient"].monthly_retention is None
+    assert got["early"].months_fitted == 2

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from encore.functions import expressions as X
+from encore.functions.delimited import field_count
 
 
 def _one(spark, *cols):
@@ -113,3 +114,12 @@ def test_unit_conversions_and_zone_order(spark):
         X.zone_ordinal(F.lit("other")).alias("u"),
     )
     assert (row.m, row.h, row.z, row.u) == (1.5, 1.5, 3, 0)
+
+
+def test_patterns_match_whole_values_only(spark):
+    """Made-up values that end in a line break, and a line whose quote is never closed."""
+    row = spark.range(1).select(
+        X.parse_integer(F.lit("12\r"), "int").alias("number"),
+        field_count(F.lit('a,"b,c,d')).alias("fields"),
+    ).first()
+    assert (row.number, row.fields) == (None, 2)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import cleaning, quality, reconcile, reports, summaries
+from encore.plans import warehouse_views
 from tests.helpers import golden_plays, rows_of
 
 
@@ -160,7 +161,9 @@ def test_month_without_number_reaches_fact_but_not_the_audit(spark, plays):
     assert statuses[(2025, None)] == "match" and set(statuses.values()) == {"match"}
 
 
-def test_one_pass_totals_equal_the_two_table_totals(fact):
-    one_pass = rows_of(reconcile.month_totals_in_one_pass(fact))
-    two_tables = rows_of(reconcile.month_totals(fact, summaries.time_counts(fact)))
-    assert one_pass == two_tables
+@pytest.mark.parametrize("job", ["reconcile_minutes", "reconciliation_status"])
+def test_registered_reconciliation_sees_a_damaged_summary(spark, small_dir, monkeypatch, job):
+    whole = summaries.time_counts
+    monkeypatch.setattr(summaries, "time_counts", lambda fact: whole(fact).where("end_month <> 6"))
+    months = getattr(warehouse_views, job)(spark, small_dir).where("month = 6").collect()
+    assert months == [] if job == "reconcile_minutes" else {row.status for row in months} == {"missing_summary"}

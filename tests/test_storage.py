@@ -196,3 +196,11 @@ def test_pipeline_from_delivered_files(spark, scratch_dir):
         (2025, 4, "match"), (2025, 6, "match"), (2026, 4, "match")
     }
     assert spark.table("from_files_check.fact_streams_detail").count() == 9
+
+
+def test_line_breaks_survive_the_cleaned_files(spark, scratch_dir):
+    """Made-up titles with every mix of line breaks and backslashes."""
+    titles = ["a\nb", "a\rb", "a\\nb", "\\\n\\", "\\\\r", 'q"\n,"', "plain"]
+    rows = [{"end_time": "04/01/2025 10:00", "track_name": title, "played_ms": 40000} for title in titles]
+    delimited.write_cleaned(spark.createDataFrame(rows, CLEANED_SCHEMA), scratch_dir)
+    assert sorted(r.track_name for r in delimited.read_staging(spark, scratch_dir).collect()) == sorted(titles)

@@ -3,11 +3,15 @@
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from encore.plans import streams, warehouse_views
+from encore.schemas import FACT_FIELDS
+from encore.sources import warehouse
 from encore.sources.tables import read_play_lines
 from encore.streaming import lines as line_jobs
-from tests.helpers import plain_bpm, plain_split, rows_of
+from tests.helpers import duckdb_rows, plain_bpm, plain_split, rows_of
 
 
 def _land(spark, small_dir, landing, files):
@@ -63,3 +67,41 @@ def test_hourly_counts_resume_without_double_counting(spark, small_dir, scratch_
     expected = Counter((*k, n, s) for k, (n, s) in totals.items())
     got = line_jobs.read_hourly_counts(spark, out)
     assert rows_of(got) == expected
+
+
+def test_old_files_still_arrive(spark, small_dir, scratch_dir):
+    files = _arrival_order(spark, small_dir)
+    landing, fact, ck = (os.path.join(scratch_dir, p) for p in ("landing", "fact", "ck"))
+    _land(spark, small_dir, landing, files[1:])
+    line_jobs.start_lines_to_fact(line_jobs.read_line_stream(spark, landing), fact, ck).awaitTermination()
+    known = set(os.listdir(landing))
+    _land(spark, small_dir, landing, files[:1])
+    for name in set(os.listdir(landing)) - known:
+        os.utime(os.path.join(landing, name), (1_600_000_000, 1_600_000_000))
+    line_jobs.start_lines_to_fact(line_jobs.read_line_stream(spark, landing), fact, ck).awaitTermination()
+    assert spark.read.parquet(fact).count() == sum(_expected_fact(spark, small_dir).values())
+
+
+def test_stream_adds_to_a_batch_built_fact_table(spark, small_dir, scratch_dir):
+    landing, fact = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "fact")
+    built = warehouse_views.build_fact(spark, small_dir)
+    warehouse.write_fact(built, fact)
+    before = built.count()
+    _land(spark, small_dir, landing, _arrival_order(spark, small_dir))
+    streamed = sum(_expected_fact(spark, small_dir).values())
+    # A second query without the first one's checkpoint replays every batch: nothing is stored twice.
+    for name in ("ck", "replay"):
+        stream = line_jobs.read_line_stream(spark, landing)
+        line_jobs.start_lines_to_fact(stream, fact, os.path.join(scratch_dir, name)).awaitTermination()
+        assert warehouse.read_fact(spark, fact).count() == before + streamed
+    april = built.where("year = 2025 AND month = 4").select(*FACT_FIELDS)
+    warehouse.overwrite_partitions(april, fact)
+    assert warehouse.read_fact(spark, fact).where("year = 2025 AND month = 4").count() == april.count()
+
+
+@pytest.mark.parametrize("job", ["stream_lines_to_fact", "stream_hourly_counts"])
+def test_jobs_match_their_sql(spark, odd_dir, job):
+    got = getattr(streams, job)(spark, odd_dir)
+    columns, expected = duckdb_rows(odd_dir, getattr(streams, f"{job.upper()}_SQL"))
+    assert got.columns == columns
+    assert rows_of(got) == expected
