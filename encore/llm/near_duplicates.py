@@ -12,8 +12,8 @@ leaves out everything that cannot reach the threshold:
    surely dissimilar.
 4. For the pairs left, the overlap of the full sets is counted.
 
-Large groups of near copies would still give a pair for any two members. So each column first
-compares its rows with one of them only. Components of those links are found, and the second pass
+Large groups of near copies would still give a pair for any two members. So each row is first
+compared with one other only. Components of those links are found, and the second pass
 compares rows of different components alone. No link between components is lost.
 
 Defined results: a null or empty text has no shingles and no links. A text of fewer words than a
@@ -27,16 +27,17 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
 from encore.llm.storage import read_table, stored
-from encore.llm.words import mix, split_words, text_blocks, window_hashes, within_texts
+from encore.llm.words import BLOCK_BYTES, mix, split_words, text_blocks, window_hashes, within_texts
 
 # Cells of the table of shingle counts, and rows it is cut into for summing.
 CELL_BITS, CELL_CHUNKS = 18, 16
-# Bits of the bitmap of documents whose full sets are needed.
+# Bits of the bitmap of documents whose texts are needed.
 ID_BITS = 24
 PARITY_BITS = 256
 _PARITY = [f"p{i}" for i in range(PARITY_BITS // 64)]
@@ -124,28 +125,55 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return stored(docs.select("doc_id", "text").mapInArrow(profile, layout), "near_duplicates")
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """Full shingle sets of the documents in `wanted` (node).
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Compressed texts of the documents in `wanted` (node), and of a few more.
 
-    A bitmap of a fixed size tells the tasks that read the texts which documents to leave out, so texts
-    aren't shuffled. The join then removes those that only share a bit with a wanted one.
+    A bitmap of a fixed size tells the tasks that read the texts which documents to leave out, so the
+    other texts aren't moved.
     """
     cells = wanted.select(F.pmod("node", F.lit(1 << ID_BITS)).alias("cell")).distinct().toArrow().column(0).to_numpy()
     bits = np.zeros(1 << ID_BITS, bool)
     bits[cells] = True
     bitmap = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(bitmap.value).astype(bool)
+        compressor = zstandard.ZstdCompressor()
         for batch, texts in text_blocks(batches):
             chosen = np.flatnonzero(known[batch.column(0).to_numpy(zero_copy_only=False) % (1 << ID_BITS)])
-            owner, shingle = shingle_sets([texts[i] for i in chosen], width)
-            ends = np.cumsum(np.bincount(owner, minlength=len(chosen)))
-            shingles = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), shingle.view(np.int64))
-            yield pa.RecordBatch.from_pydict({"node": batch.column(0).take(pa.array(chosen)), "shingles": shingles})
+            packed = pa.array([compressor.compress(texts[i]) for i in chosen], pa.binary())
+            yield pa.RecordBatch.from_pydict({"node": batch.column(0).take(pa.array(chosen)), "packed": packed})
 
-    found = docs.select("doc_id", "text").mapInArrow(sets, "node long, shingles array<long>")
-    return found.join(wanted, "node", "left_semi")
+    return docs.select("doc_id", "text").mapInArrow(pack, "node long, packed binary")
+
+
+def _similar(width: int, percent: int) -> Callable[[str, str], Column]:
+    """Whether the full shingle sets of two compressed texts overlap enough."""
+
+    @F.arrow_udf("boolean")
+    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        open_ = zstandard.ZstdDecompressor().decompress
+        out, texts, size = [], [], 0
+
+        def judge() -> None:
+            owner, shingle = shingle_sets(texts, width)
+            pair = owner // 2
+            _, first, count = np.unique(shingle ^ mix(pair.astype(np.uint64)), return_index=True, return_counts=True)
+            union = np.bincount(pair[first], minlength=len(texts) // 2)
+            overlap = np.bincount(pair[first[count == 2]], minlength=len(texts) // 2)
+            out.extend((overlap * 100 >= union * percent).tolist())
+            texts.clear()
+
+        for a, b in zip(left, right, strict=True):
+            texts += [open_(a.as_py()), open_(b.as_py())]
+            size += len(texts[-1]) + len(texts[-2])
+            if size > BLOCK_BYTES:
+                judge()
+                size = 0
+        judge()
+        return pa.array(out, pa.bool_())
+
+    return similar
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:
@@ -179,32 +207,33 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     meet = F.col("x.column") == F.col("y.column")
     able = x.join(y, meet & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent), "left_semi")
     matrix = stored(able, "near_duplicates")
-    sets = stored(_sets(docs, matrix.select("node").distinct(), width), "near_duplicates")
+    texts = stored(_texts_of(docs, matrix.select("node").distinct()).dropDuplicates(["node"]), "near_duplicates")
+    similar = _similar(width, percent)
 
     def links(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) whose full sets overlap enough."""
-        a, b = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-        both = pairs.distinct().join(a, "a").join(b, "b")
-        overlap = F.size(F.array_intersect("set_a", "set_b"))
-        union = F.size("set_a") + F.size("set_b") - overlap
-        return both.where(overlap * 100 >= union * percent).select("a", "b")
+        a, b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
+        return pairs.join(a, "a").join(b, "b").where(similar("text_a", "text_b")).select("a", "b")
 
-    # First pass: each column compares its rows with one of them, a different one in every column.
+    # First pass: each column offers one of its rows, and every row is compared with one such offer.
     x, y = matrix.alias("x"), matrix.alias("y")
     row = F.struct(F.xxhash64("column", "node").alias("draw"), "node", "n", *_PARITY)
     chosen = stored(matrix.groupBy("column").agg(F.min(row).alias("row")).select("column", "row.*"), "near_duplicates")
     to_chosen = x.join(chosen.alias("y"), meet & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
-    first = stored(links(to_chosen.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))), "near_duplicates")
+    offers = to_chosen.groupBy(F.col("x.node").alias("a")).agg(F.min_by("y.node", F.xxhash64("x.node", "y.node")).alias("b"))
+    first = stored(links(offers), "near_duplicates")
     joined = connected_components(first)
 
-    # Second pass: rows of different components.
-    grouped = matrix.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Second pass: rows of different components, each pair in the first column that both are in.
+    columns = matrix.groupBy("node").agg(F.collect_set("column").alias("columns"))
+    grouped = matrix.join(columns, "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     grouped = stored(grouped, "near_duplicates")
     mixed = grouped.groupBy("column").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     grouped = stored(grouped.join(mixed.select("column"), "column"), "near_duplicates")
     x, y = grouped.alias("x"), grouped.alias("y")
     apart = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
-    across = x.join(y, meet & apart & _may_link("x", "y", percent))
+    once = F.array_min(F.array_intersect("x.columns", "y.columns")) == F.col("x.column")
+    across = x.join(y, meet & apart & _may_link("x", "y", percent) & once)
     second = links(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
     components = connected_components(first.union(second))
 
