@@ -40,6 +40,7 @@ CELL_BITS, CELL_CHUNKS = 18, 16
 # Bits of the bitmap of documents whose texts are needed.
 ID_BITS = 24
 PARITY_BITS = 256
+KNOWN_COLUMNS = 16
 _PARITY = [f"p{i}" for i in range(PARITY_BITS // 64)]
 
 
@@ -224,15 +225,16 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     first = stored(links(offers), "near_duplicates")
     joined = connected_components(first)
 
-    # Second pass: rows of different components, each pair in the first column that both are in.
-    columns = matrix.groupBy("node").agg(F.collect_set("column").alias("columns"))
+    # Second pass: rows of different components. Each row knows its first columns; a pair that has one of
+    # them in common counts there only, instead of in every column where it meets.
+    columns = matrix.groupBy("node").agg(F.slice(F.array_sort(F.collect_set("column")), 1, KNOWN_COLUMNS).alias("columns"))
     grouped = matrix.join(columns, "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     grouped = stored(grouped, "near_duplicates")
     mixed = grouped.groupBy("column").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     grouped = stored(grouped.join(mixed.select("column"), "column"), "near_duplicates")
     x, y = grouped.alias("x"), grouped.alias("y")
     apart = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
-    once = F.array_min(F.array_intersect("x.columns", "y.columns")) == F.col("x.column")
+    once = F.coalesce(F.array_min(F.array_intersect("x.columns", "y.columns")), "x.column") == F.col("x.column")
     across = x.join(y, meet & apart & _may_link("x", "y", percent) & once)
     second = links(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
     components = connected_components(first.union(second))
