@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.storage import read_table
+from encore.llm.storage import read_table, stored
 from encore.llm.words import LETTERS, mix, split_words, text_blocks
 
 WINDOW, AGREE = 13, 11
@@ -92,7 +92,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     and agreeing_words (most in one window).
     """
     spark = docs.sparkSession
-    items = masked_hashes(benchmark.select(F.col("item_id").alias("id"), "text"))
+    items = stored(masked_hashes(benchmark.select(F.col("item_id").alias("id"), "text")), "decontamination")
     # At most one row for each cell, however many items there are.
     shift = 64 - CELL_BITS
     cells = items.select(
@@ -107,12 +107,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Agreeing words of each of the windows around a hit.
     windows = F.transform(F.sequence(F.lit(1), F.lit(WINDOW)), lambda i: F.struct(
         F.aggregate(F.slice("same", i, WINDOW), F.lit(0), lambda total, x: total + x).alias("agree"), (-i).alias("back")))
-    judged = hits.select(F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), F.col("d.position"), same.alias("same"))
-    best = judged.select("doc_id", "item_id", "position", F.array_max(windows).alias("best")).where(F.col("best.agree") >= AGREE)
-    first = F.col("position") - F.col("best.back") - WINDOW
-    return best.groupBy("doc_id", "item_id").agg(
+    judged = hits.select(
+        F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), F.col("d.position"), same.alias("same")
+    ).select("doc_id", "item_id", "position", F.array_max(windows).alias("best"))
+    first = F.when(F.col("best.agree") >= AGREE, F.col("position") - F.col("best.back") - WINDOW)
+    found = judged.groupBy("doc_id", "item_id").agg(
         F.min(first).alias("first_word"), F.max(first + WINDOW - 1).alias("last_word"), F.max("best.agree").alias("agreeing_words")
     )
+    return found.where(F.col("agreeing_words") >= AGREE)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
