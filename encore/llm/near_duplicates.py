@@ -12,8 +12,8 @@ leaves out everything that cannot reach the threshold:
    surely dissimilar.
 4. For the pairs left, the overlap of the full sets is counted.
 
-Large groups of near copies would still give a pair for any two members. So each row is first
-compared with one other only. Components of those links are found, and the second pass
+Large groups of near copies would still give a pair for any two members. So each column first
+compares its rows with one of them only. Components of those links are found, and the second pass
 compares rows of different components alone. No link between components is lost.
 
 Defined results: a null or empty text has no shingles and no links. A text of fewer words than a
@@ -216,12 +216,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         a, b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
         return pairs.join(a, "a").join(b, "b").where(similar("text_a", "text_b")).select("a", "b")
 
-    # First pass: each column offers one of its rows, and every row is compared with one such offer.
+    # First pass: each column compares its rows with one of them, a different one in every column.
     x, y = matrix.alias("x"), matrix.alias("y")
     row = F.struct(F.xxhash64("column", "node").alias("draw"), "node", "n", *_PARITY)
     chosen = stored(matrix.groupBy("column").agg(F.min(row).alias("row")).select("column", "row.*"), "near_duplicates")
     to_chosen = x.join(chosen.alias("y"), meet & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
-    offers = to_chosen.groupBy(F.col("x.node").alias("a")).agg(F.min_by("y.node", F.xxhash64("x.node", "y.node")).alias("b"))
+    offers = to_chosen.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     first = stored(links(offers), "near_duplicates")
     joined = connected_components(first)
 
@@ -236,7 +236,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     apart = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
     once = F.coalesce(F.array_min(F.array_intersect("x.columns", "y.columns")), "x.column") == F.col("x.column")
     across = x.join(y, meet & apart & _may_link("x", "y", percent) & once)
-    second = links(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    second = links(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     components = connected_components(first.union(second))
 
     named = classes.join(components, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
