@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.expressions import weekday_sort_key
+from encore.session import checkpoint_root
 
 
 def top_k(df: DataFrame, by: str, k: int, ties: Sequence[str] = ()) -> DataFrame:
@@ -41,30 +42,21 @@ def order_by_weekday(df: DataFrame, day: str = "end_day") -> DataFrame:
     return df.orderBy(weekday_sort_key(day), F.col(day).asc_nulls_last())
 
 
-def positions_over_bounded_key(
-    df: DataFrame,
-    lead: str,
-    lead_descending: bool,
-    ties: Sequence[Column],
-    position_col: str = "position",
-) -> DataFrame:
-    """Dense 1..n positions in the order (``lead``, then ``ties``), without a global window.
+def with_positions(df: DataFrame, order: Sequence[Column], position_col: str = "position") -> DataFrame:
+    """Positions 1..n in ``order`` without a window over all rows.
 
-    ``lead`` must take few distinct values (a rounded percentage, for example).
-    Rows are counted per ``lead`` value; a running sum over those counts gives
-    each value's offset, and rows are numbered within their value. The offset
-    table has one row per distinct ``lead`` value, which bounds its size, so it
-    is broadcast back; no step gathers all rows into one task.
+    Rows are cut into ranges of the order, numbered within their range and offset by the rows of the ranges
+    ahead, so ties in the leading column spread over tasks too. The ranges are checkpointed, as their
+    bounds are sampled and could differ if they were drawn again.
     """
-    lead_order = F.col(lead).desc_nulls_last() if lead_descending else F.col(lead).asc_nulls_last()
-    counts = df.groupBy(lead).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(lead_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(lead, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(lead).orderBy(*ties)
-    numbered = df.withColumn("_within", F.row_number().over(within))
-    joined = numbered.join(F.broadcast(offsets), numbered[lead].eqNullSafe(offsets[lead]), "inner").drop(
-        offsets[lead]
-    )
-    return joined.withColumn(position_col, (F.col("_offset") + F.col("_within")).cast("int")).drop(
-        "_offset", "_within"
+    checkpoint_root(df.sparkSession)
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    # One row per shuffle partition.
+    ahead = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranges.withColumn("_within", within).join(offsets, "_range")
+    return numbered.withColumn(position_col, (F.col("_offset") + F.col("_within")).cast("int")).drop(
+        "_range", "_offset", "_within"
     )

@@ -23,9 +23,9 @@ from encore.functions.expressions import (
 )
 from encore.operators.ranking import (
     order_by_weekday,
-    positions_over_bounded_key,
     top_k,
     top_k_per_group,
+    with_positions,
 )
 
 
@@ -234,12 +234,7 @@ def daily_play_totals(cleaned: DataFrame) -> DataFrame:
 
 
 def album_completion_ranking(fact: DataFrame, full_ms: int = FULL_PLAY_MS) -> DataFrame:
-    """Albums by mean capped completion, then plays, then name; positions 1..n.
-
-    Completion is a percentage at two decimals, so it takes at most 10,001
-    values; positions are numbered per value and offset by the counts of the
-    values ahead, which keeps the ranking distributed.
-    """
+    """Albums by mean capped completion, then plays, then name; positions 1..n."""
     agg = fact.groupBy("album_name").agg(
         _plays().alias("plays"), F.sum(capped_ms("played_ms", full_ms)).alias("capped")
     )
@@ -248,12 +243,8 @@ def album_completion_ranking(fact: DataFrame, full_ms: int = FULL_PLAY_MS) -> Da
         "plays",
         round_ratio("capped", F.col("plays") * full_ms, times=100).alias("completion_pct"),
     )
-    ranked = positions_over_bounded_key(
-        scored,
-        "completion_pct",
-        lead_descending=True,
-        ties=[F.col("plays").desc(), F.col("album_name").asc_nulls_last()],
-    )
+    order = [F.col("completion_pct").desc_nulls_last(), F.col("plays").desc(), F.col("album_name").asc_nulls_last()]
+    ranked = with_positions(scored, order)
     return ranked.select("album_name", "plays", "completion_pct", "position")
 
 
