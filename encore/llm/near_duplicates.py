@@ -195,12 +195,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     filled = profiles.where("n_shingles > 0")
     classes = stored(filled.groupBy("signature").agg(F.min("doc_id").alias("node")), "near_duplicates")
 
-    # Columns that hold more than one row of the matrix; a hash of the signature tells rows apart.
-    cells = filled.select(F.explode("rare").alias("column"), F.xxhash64("signature").alias("s"))
-    shared = cells.groupBy("column").agg(F.min("s").alias("low"), F.max("s").alias("high")).where("low < high")
-    rows = filled.join(classes, F.col("doc_id") == F.col("node"), "left_semi")
+    # Rows of the matrix, and the columns that hold more than one. Both sides of the join read one shuffle.
+    rows = filled.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
     facts = rows.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), *_PARITY).dropDuplicates(["node"])
-    places = filled.select(F.explode("rare").alias("column"), F.col("doc_id").alias("node"))
+    places = rows.select(F.explode("rare").alias("column"), F.col("doc_id").alias("node")).repartition("column")
+    shared = places.groupBy("column").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     matrix = stored(places.join(shared.select("column"), "column").join(facts, "node"), "near_duplicates")
 
     # From here on, only rows that may link with any other.
