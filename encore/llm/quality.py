@@ -40,7 +40,7 @@ _SYMBOLS = np.array([33 <= i < 127 and not chr(i).isalnum() and chr(i) not in ".
 
 
 def measures(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What the checks look at, by text; and of each distinct word its text's index and cell."""
+    """What the checks look at, by text; and the distinct cells of its words, with the text's index."""
     words = split_words(texts, lower=True, separators=LETTERS)
     owner, lengths = words.text_of_word(), words.ends - words.starts
     n_words = np.diff(words.bounds)
@@ -63,7 +63,8 @@ def measures(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ],
         axis=1,
     )
-    return found, owner[first], (hashes[first] % np.uint64(CELLS)).astype(np.int64)
+    cells = np.unique(owner[first] * CELLS + (hashes[first] % np.uint64(CELLS)).astype(np.int64))
+    return found, cells // CELLS, cells % CELLS
 
 
 def votes(found: np.ndarray) -> np.ndarray:
@@ -107,15 +108,16 @@ def _scores(weights: np.ndarray, found: np.ndarray, owner: np.ndarray, cells: np
     return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def fit_scorer(texts: list[bytes], targets: np.ndarray, rounds: int = 300, rate: float = 0.5) -> np.ndarray:
+def fit_scorer(
+    found: np.ndarray, owner: np.ndarray, cells: np.ndarray, targets: np.ndarray, rounds: int = 300, rate: float = 0.5
+) -> np.ndarray:
     """Logistic regression on probabilities, by gradient steps scaled to each weight's history."""
-    found, owner, cells = measures(texts)
     weights = np.zeros(CELLS + 11 * len(CHECKS) + 1)
     history = np.full(len(weights), 1e-6)
-    n = np.sqrt(np.maximum(np.bincount(owner, minlength=len(texts)), 1))
+    n = np.sqrt(np.maximum(np.bincount(owner, minlength=len(found)), 1))
     shape = _shape(found)
     for _ in range(rounds):
-        error = (_scores(weights, found, owner, cells) - targets) / max(1, len(texts))
+        error = (_scores(weights, found, owner, cells) - targets) / max(1, len(found))
         step = np.bincount(cells, (error / n)[owner], minlength=len(weights))
         step += np.bincount(shape.ravel(), np.repeat(error, shape.shape[1]), minlength=len(weights))
         step[-1] += error.sum()
@@ -140,16 +142,32 @@ def vote_patterns(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_quality(docs: DataFrame) -> np.ndarray:
-    """Weights of the linear scorer; at most SAMPLE_ROWS texts reach the driver."""
+    """Weights of the linear scorer.
+
+    Texts are measured where they lie. The driver gets the measures of at most SAMPLE_ROWS texts, and at
+    most CELLS small numbers for each, however long a text is.
+    """
     patterns, counts = vote_patterns(docs)
     good, _ = estimate_accuracies(patterns, counts)
     known = {tuple(pattern): value for pattern, value in zip(patterns, good, strict=True)}
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_blocks(batches):
+            found, owner, cells = measures(texts)
+            by_text = np.split(cells.astype(np.uint16), np.searchsorted(owner, np.arange(1, len(texts))))
+            yield pa.RecordBatch.from_pydict(
+                {"doc_id": batch.column(0), "found": [row.tobytes() for row in found], "cells": [some.tobytes() for some in by_text]}
+            )
+
     drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).distinct()
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").collect()
-    texts = [(row.text or "").encode() for row in sorted(rows, key=lambda row: (row.doc_id, row.text or ""))]
-    if not texts:
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    rows = sample.mapInArrow(measure, "doc_id long, found binary, cells binary").toArrow().sort_by([("doc_id", "ascending"), ("cells", "ascending")])
+    if not len(rows):
         return np.zeros(CELLS + 11 * len(CHECKS) + 1)
-    return fit_scorer(texts, np.array([known[tuple(row)] for row in votes(measures(texts)[0])]))
+    found = np.frombuffer(b"".join(rows["found"].to_pylist())).reshape(len(rows), len(CHECKS))
+    cells = [np.frombuffer(some, np.uint16) for some in rows["cells"].to_pylist()]
+    owner = np.repeat(np.arange(len(cells)), [len(some) for some in cells])
+    return fit_scorer(found, owner, np.concatenate(cells).astype(np.int64), np.array([known[tuple(row)] for row in votes(found)]))
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
