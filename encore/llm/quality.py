@@ -2,12 +2,12 @@
 
 Several simple checks each vote on a document: good, bad or no opinion. They overlap and err in
 different ways. Expectation-maximisation over all documents estimates how each check votes on good
-and on bad text, from where they agree, and turns every combination of votes into a probability of good text. A linear
-model over hashed words and the shape of the text then learns these probabilities, so it also
-judges what the checks cannot tell.
+text and on each kind of bad text, from where they agree, and turns every combination of votes into a
+probability of good text. A linear model over hashed words and the shape of the text then learns these
+probabilities, so it also judges what the checks cannot tell.
 
-Defined results: a null text is empty and bad by all checks that have an opinion. Texts with the same
-words in the same shape score the same. Without documents there is nothing to score.
+Defined results: a null text is empty, and a text of under three words is bad by its length. Texts
+with the same words in the same shape score the same. Without documents there is nothing to score.
 """
 
 from __future__ import annotations
@@ -24,19 +24,23 @@ from encore.llm.words import LETTERS, mix, split_words, text_blocks
 
 # Documents that the linear model learns from, and its cells for words.
 SAMPLE_ROWS, CELLS = 8000, 1 << 14
-CHECKS = ("symbols", "length", "word_length", "short_words", "repeated_words", "repeated_lines")
+CHECKS = ("symbols", "length", "word_length", "short_words", "repeated_words", "repeated_lines", "upper_case", "stutter")
 # Each check's measure votes bad outside the outer limits and good within the inner ones.
 LIMITS = np.array(
     [  # bad below, good from, good up to, bad above
-        (-1, 0, 0.05, 0.10),  # share of symbols among all characters
+        (-1, 0, 0.10, 0.30),  # symbols for each word
         (3, 20, 1e9, 1e9),  # words
         (2.5, 3.5, 8.0, 10.0),  # mean letters of a word
         (0.10, 0.20, 0.65, 0.80),  # share of words of up to three letters
         (0.20, 0.40, 1e9, 1e9),  # share of distinct words, times the root of each 100 words, as longer texts repeat more
         (-1, 0, 0.10, 0.30),  # share of lines that repeat an earlier one
+        (-1, 0, 0.20, 0.50),  # share of capitals among the letters A to Z
+        (-1, 0, 0.03, 0.10),  # share of words that repeat the word before
     ]
 )
-_SYMBOLS = np.array([33 <= i < 127 and not chr(i).isalnum() and chr(i) not in ".,;:!?'\"()-" for i in range(256)])
+_SYMBOLS = np.array([33 <= i < 127 and not chr(i).isalnum() and chr(i) not in ".,;:'\"()-" for i in range(256)])
+_CAPITALS = np.array([65 <= i < 91 for i in range(256)])
+_LATIN = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
 
 
 def measures(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,20 +50,25 @@ def measures(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n_words = np.diff(words.bounds)
     size = np.array([len(text) for text in texts])
     starts = np.cumsum(size + 1) - size - 1
-    symbols = np.concatenate([[0], np.cumsum(_SYMBOLS[np.frombuffer(words.joined, np.uint8)])])
+    characters = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+    number = lambda kind: np.add.reduceat(kind[characters], starts, dtype=np.int64) if texts else np.zeros(0, np.int64)
     mean = lambda values: np.bincount(owner, values, minlength=len(texts)) / np.maximum(n_words, 1)
     hashes = words.hashes()
     _, first = np.unique(hashes ^ mix(owner.astype(np.uint64)), return_index=True)
     distinct = np.bincount(owner[first], minlength=len(texts))
+    stutter = np.zeros(len(hashes))
+    stutter[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
     lines = [text.split(b"\n") for text in texts]
     found = np.stack(
         [
-            (symbols[starts + size] - symbols[starts]) / np.maximum(size, 1),
+            number(_SYMBOLS) / np.maximum(n_words, 1),
             n_words,
             mean(lengths),
             mean(lengths <= 3),
             np.where(n_words, distinct / np.maximum(n_words, 1) * np.sqrt(np.maximum(n_words, 100) / 100), 0),
             np.array([1 - len(set(some)) / len(some) for some in lines]),
+            number(_CAPITALS) / np.maximum(number(_LATIN), 1),
+            mean(stutter),
         ],
         axis=1,
     )
@@ -76,22 +85,26 @@ def votes(found: np.ndarray) -> np.ndarray:
 def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation over vote patterns and how many documents have each.
 
+    Bad text comes in kinds that pass most checks, so besides good text there is one kind of bad text for
+    each check, which always votes against it. At the start a text is taken as bad if any check says so.
     Returns each pattern's probability of good text, and how often each check votes bad, nothing and
-    good on bad and on good text (class by check by vote). At the start a text is taken as bad if any
-    check says so; this settles which of the two classes is the good one.
+    good on good text and on each kind of bad text (kind by check by vote).
     """
-    good = np.where((patterns < 0).any(axis=1), 0.1, 0.9)
+    possible = np.column_stack([np.ones(len(patterns)), patterns < 0])
+    kinds = possible * np.array([0.1] + [1.0] * patterns.shape[1])
+    kinds /= kinds.sum(axis=1, keepdims=True)
     cast = np.stack([patterns == vote for vote in (-1, 0, 1)], axis=2).astype(float)
-    rates = np.full((2, patterns.shape[1], 3), 1 / 3)
+    rates = np.full((kinds.shape[1], patterns.shape[1], 3), 1 / 3)
     for _ in range(rounds):
-        weight = np.stack([counts * (1 - good), counts * good])
-        # One imagined document of each class and vote keeps rates off 0.
+        weight = kinds.T * counts
+        # One imagined document of each kind and vote keeps rates off 0.
         seen = np.einsum("cp,pkv->ckv", weight, cast) + 1
         rates = seen / seen.sum(axis=2, keepdims=True)
-        share = (weight.sum(axis=1) + 1) / (weight.sum() + 2)
-        likely = np.log(share) + np.einsum("pkv,ckv->pc", cast, np.log(rates))
-        good = 1 / (1 + np.exp(np.clip(likely[:, 0] - likely[:, 1], -50, 50)))
-    return good, rates
+        sizes = (weight.sum(axis=1) + 1) / (weight.sum() + len(weight))
+        likely = np.log(sizes) + np.einsum("pkv,ckv->pc", cast, np.log(rates))
+        kinds = possible * np.exp(likely - np.where(possible, likely, -np.inf).max(axis=1, keepdims=True))
+        kinds /= kinds.sum(axis=1, keepdims=True)
+    return kinds[:, 0], rates
 
 
 def _shape(found: np.ndarray) -> np.ndarray:
@@ -123,12 +136,12 @@ def fit_scorer(
         step[-1] += error.sum()
         step += 1e-5 * weights
         history += step**2
-        weights -= rate * 0.1 * step / np.sqrt(history)
+        weights -= rate * step / np.sqrt(history)
     return weights
 
 
 def vote_patterns(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The combinations of votes that occur, with their numbers of documents: at most 3 ** 6."""
+    """The combinations of votes that occur, with their numbers of documents: at most 3 to the number of checks."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_blocks(batches):

@@ -187,10 +187,15 @@ def test_nearest_examples_are_exact():
 
 
 def test_quality_tells_prose_from_junk_without_labels(spark, none):
-    """Made-up prose, and junk of symbols and repeated lines."""
+    """Made-up prose, and made-up junk: symbols and repeated lines, capitals, and words said over and over."""
     rng = random.Random(5)
     prose = lambda: " ".join(rng.choice(["the", "of", "and", "river", "window", "morning", "is", "letter"]) + rng.choice(["", "s"]) for _ in range(60))
-    junk = lambda: "\n".join(["$$ ## %%%% buy@@@@ ||||"] * rng.randrange(5, 30))
+    kinds = [
+        lambda: "\n".join(["$$ ## %%%% buy@@@@ ||||"] * rng.randrange(5, 30)),
+        lambda: prose().upper(),
+        lambda: " ".join(f"{word} {word} {word}" for word in prose().split()),
+    ]
+    junk = lambda: rng.choice(kinds)()
     rows = [(i, prose() if i % 5 else junk()) for i in range(300)] + [(300, None), (301, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = quality.score_quality(docs, quality.learn_quality(docs)).collect()
