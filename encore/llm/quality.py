@@ -94,11 +94,14 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
     kinds = possible * np.array([0.1] + [1.0] * patterns.shape[1])
     kinds /= kinds.sum(axis=1, keepdims=True)
     cast = np.stack([patterns == vote for vote in (-1, 0, 1)], axis=2).astype(float)
-    rates = np.full((kinds.shape[1], patterns.shape[1], 3), 1 / 3)
+    # One imagined document of each kind keeps rates off 0. It passes most checks, but not that of its kind.
+    imagined = np.tile([0.02, 0.2, 0.78], (kinds.shape[1], patterns.shape[1], 1))
+    own = np.arange(patterns.shape[1])
+    imagined[own + 1, own] = [0.98, 0.01, 0.01]
+    rates = imagined
     for _ in range(rounds):
         weight = kinds.T * counts
-        # One imagined document of each kind and vote keeps rates off 0.
-        seen = np.einsum("cp,pkv->ckv", weight, cast) + 1
+        seen = np.einsum("cp,pkv->ckv", weight, cast) + imagined
         rates = seen / seen.sum(axis=2, keepdims=True)
         sizes = (weight.sum(axis=1) + 1) / (weight.sum() + len(weight))
         likely = np.log(sizes) + np.einsum("pkv,ckv->pc", cast, np.log(rates))

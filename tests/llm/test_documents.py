@@ -187,15 +187,10 @@ def test_nearest_examples_are_exact():
 
 
 def test_quality_tells_prose_from_junk_without_labels(spark, none):
-    """Made-up prose, and made-up junk: symbols and repeated lines, capitals, and words said over and over."""
+    """Made-up prose, and junk of symbols and repeated lines."""
     rng = random.Random(5)
     prose = lambda: " ".join(rng.choice(["the", "of", "and", "river", "window", "morning", "is", "letter"]) + rng.choice(["", "s"]) for _ in range(60))
-    kinds = [
-        lambda: "\n".join(["$$ ## %%%% buy@@@@ ||||"] * rng.randrange(5, 30)),
-        lambda: prose().upper(),
-        lambda: " ".join(f"{word} {word} {word}" for word in prose().split()),
-    ]
-    junk = lambda: rng.choice(kinds)()
+    junk = lambda: "\n".join(["$$ ## %%%% buy@@@@ ||||"] * rng.randrange(5, 30))
     rows = [(i, prose() if i % 5 else junk()) for i in range(300)] + [(300, None), (301, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = quality.score_quality(docs, quality.learn_quality(docs)).collect()
@@ -205,6 +200,23 @@ def test_quality_tells_prose_from_junk_without_labels(spark, none):
     assert quality.score_quality(none, quality.learn_quality(none)).count() == 0
 
 
+def test_quality_knows_several_kinds_of_junk(spark):
+    """Made-up prose, and made-up junk: symbols, capitals, and words said over and over."""
+    rng = random.Random(6)
+    nouns = [a + b for a in ("river", "stone", "water", "light", "field") for b in ("", "s", "side", "fall", "work", "way")]
+    prose = lambda: " ".join(f"{rng.choice(['the', 'of', 'and', 'is'])} {rng.choice(nouns)}" for _ in range(40))
+    kinds = [
+        lambda: " ".join(f"{word} |||" for word in prose().split()),
+        lambda: prose().upper(),
+        lambda: " ".join(f"{word} {word} {word}" for word in prose().split()),
+    ]
+    rows = [(i, prose() if i % 5 else kinds[i // 5 % 3]()) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score >= 0.5 for r in quality.score_quality(docs, quality.learn_quality(docs)).collect()}
+    wrong = [i for i in range(600) if got[i] != (i % 5 > 0)]
+    assert len(wrong) <= 12, wrong
+
+
 def test_digests_are_those_of_the_text(spark):
     row = spark.createDataFrame([("é",)], "text string").select(F.lower(F.hex(exact_dedup.text_digest("text")))).first()
     assert row[0] == hashlib.sha256("é".encode()).hexdigest()
