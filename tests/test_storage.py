@@ -204,3 +204,18 @@ def test_line_breaks_survive_the_cleaned_files(spark, scratch_dir):
     rows = [{"end_time": "04/01/2025 10:00", "track_name": title, "played_ms": 40000} for title in titles]
     delimited.write_cleaned(spark.createDataFrame(rows, CLEANED_SCHEMA), scratch_dir)
     assert sorted(r.track_name for r in delimited.read_staging(spark, scratch_dir).collect()) == sorted(titles)
+
+
+def test_tempo_repair_rewrites_only_stale_months(spark, scratch_dir):
+    path = f"{scratch_dir}/fact"
+    fact = cleaning.fact_from_plays(golden_plays(spark)).withColumn("year", F.lit(2025)).withColumn("month", F.lit(5))
+    stale = fact.withColumn("month", F.lit(None).cast("int")).withColumn("bpm", F.lit(1))
+    warehouse.write_fact(fact.union(stale), path)
+    files = lambda: set(spark.read.parquet(path).inputFiles())
+    before = files()
+    assert loads.repair_stored_tempo(spark, path).agg(F.sum("repaired_streams")).first()[0] == stale.count()
+    after = files()
+    assert {f for f in before if "month=5" in f} == {f for f in after if "month=5" in f}
+    assert loads.repair_stored_tempo(spark, path).agg(F.sum("repaired_streams")).first()[0] == 0
+    assert files() == after
+    assert rows_of(warehouse.read_fact(spark, path).drop("month")) == rows_of(fact.union(fact).drop("month"))
