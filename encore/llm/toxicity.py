@@ -2,12 +2,14 @@
 
 A bounded number of labelled texts of each class is kept as examples. Terms are words and their first
 four and five letters; those that occur unevenly between the classes weigh as TF-IDF, the rest not
-at all. A document's score is the vote of its nearest examples by cosine, each weighted by its
-similarity, with both classes brought back to their shares among all labels.
+at all. The nearest examples by cosine vote, each weighted by its similarity.
 
-The examples are cut into blocks, each with the largest weight that a term has in it. This gives a
-bound for the similarity to any example of a block, so blocks that cannot hold a nearer example are
-passed over, and the result stays exact.
+The vote becomes a probability by a logistic curve. It is fitted on the votes that each example gets
+from the examples outside its own part of them, with both classes weighted by their shares among all
+labels, so a score of 0.5 means the same whatever the share of toxic texts is.
+
+Similarities are exact: common terms are compared as a matrix, the others by lists of the examples
+that hold them.
 
 Defined results: a null text is empty. A text without any weighing term is near no example and
 gets the share of toxic texts among such examples. Of examples equally near, any may count. Without
@@ -24,29 +26,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.storage import read_table
-from encore.llm.words import LETTERS, hash_spans, mix, split_words, text_blocks
+from encore.llm.words import LETTERS, hash_spans, split_words, text_blocks
 
 # Labelled texts kept of each class, terms kept, and the chi-square from which a term counts.
 EXAMPLES, TERMS, UNEVEN = 2000, 4096, 15.0
 NEAREST = 25
 STEMS = (4, 5)
-BLOCK = 128
 # Texts scored at a time.
 _ROWS = 1000
-# Votes for the outcome without evidence, in units of one example of similarity 1.
+# Votes for each class without evidence, in units of one example of similarity 1.
 DOUBT = 0.5
+# Parts of the examples, each judged by the others to fit the curve.
+FOLDS = 4
+# A term in more than this share of the examples is common.
+COMMON = 0.04
+
+
+class Counts(NamedTuple):
+    """How often each text holds each known term."""
+
+    owner: np.ndarray  # index of the text
+    place: np.ndarray  # index of the term
+    times: np.ndarray
 
 
 class Examples(NamedTuple):
-    """Labelled texts as an inverted index in blocks."""
+    """Labelled texts as an inverted index."""
 
     terms: np.ndarray  # sorted hashes
-    rarity: np.ndarray  # inverse document frequency of each term
-    block_max: np.ndarray  # terms by blocks: the largest weight
-    blocks: list[tuple[np.ndarray, np.ndarray]]  # terms of a block, and their weights by example
+    weights: np.ndarray  # of each term
+    row: np.ndarray  # of each common term in `common`, else -1
+    common: np.ndarray  # common terms by examples
+    bounds: np.ndarray  # the other term i is in examples holders[bounds[i]:bounds[i + 1]]
+    holders: np.ndarray
+    held: np.ndarray  # its weight in each of these
     ids: np.ndarray
-    votes: np.ndarray  # weight of each example's vote
     toxic: np.ndarray
+    slope: float
+    shift: float
     without_evidence: float
 
 
@@ -62,60 +79,133 @@ def terms_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(terms)
 
 
-def _vectors(texts: list[bytes], terms: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """TF-IDF vectors of length 1 over `terms`, or 0 where none occurs."""
-    owner, term = terms_of(texts)
-    place = np.minimum(np.searchsorted(terms, term), max(0, len(terms) - 1))
-    known = terms[place] == term if len(terms) else np.zeros(len(term), bool)
-    cells = np.bincount(owner[known] * len(terms) + place[known], minlength=len(texts) * len(terms))
-    counts = cells.reshape(len(texts), len(terms)).astype(np.float32)
-    weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * rarity.astype(np.float32)
-    return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
-
-
-def index_examples(ids: np.ndarray, texts: list[bytes], toxic: np.ndarray, share: float) -> Examples:
-    """Index labelled texts; `share` is the share of toxic texts among all labels."""
+def count_terms(texts: list[bytes], terms: np.ndarray) -> Counts:
+    """Occurrences of the sorted `terms` in each text."""
     owner, term = terms_of(texts)
-    _, first = np.unique(term ^ mix(owner.astype(np.uint64)), return_index=True)
-    terms, place = np.unique(term[first], return_inverse=True)
-    in_toxic = np.bincount(place[toxic[owner[first]]], minlength=len(terms)).astype(float)
+    if not len(terms):
+        return Counts(*(np.zeros(0, np.int64) for _ in range(3)))
+    place = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
+    known = terms[place] == term
+    cells, times = np.unique(owner[known] * len(terms) + place[known], return_counts=True)
+    return Counts(cells // len(terms), cells % len(terms), times)
+
+
+def unit_vectors(counts: Counts, weights: np.ndarray, n: int) -> np.ndarray:
+    """Weight of each count in its text's vector of length 1; 0 throughout where no term weighs."""
+    weight = (1 + np.log(counts.times)) * weights[counts.place]
+    length = np.sqrt(np.bincount(counts.owner, weight**2, minlength=n))
+    return (weight / np.maximum(length, 1e-9)[counts.owner]).astype(np.float32)
+
+
+def choose_terms(texts: list[bytes], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms that occur unevenly between the classes, and the inverse document frequency of each."""
+    terms = np.unique(terms_of(texts)[1])
+    place = (counts := count_terms(texts, terms)).place
+    in_toxic = np.bincount(place[toxic[counts.owner]], minlength=len(terms)).astype(float)
     found = np.bincount(place, minlength=len(terms)).astype(float)
     n, n_toxic = float(len(texts)), float(toxic.sum())
     spread = found * (n - found) * n_toxic * (n - n_toxic)
     uneven = n * (in_toxic * n - found * n_toxic) ** 2 / np.maximum(spread, 1)
     chosen = np.sort(np.argsort(-uneven, kind="stable")[:TERMS])
     chosen = chosen[uneven[chosen] >= UNEVEN]
-    terms, rarity = terms[chosen], np.log(1 + n / (1 + found[chosen]))
-
-    vectors = _vectors(texts, terms, rarity) if len(texts) else np.zeros((0, len(terms)), np.float32)
-    # Examples with the same leading term stand together, so that few blocks hold a term.
-    order = np.lexsort((vectors.argmax(axis=1) if len(terms) else toxic, toxic))
-    vectors, toxic, ids = vectors[order], toxic[order], ids[order]
-    cut = [vectors[i : i + BLOCK] for i in range(0, len(vectors), BLOCK)]
-    blocks = [(held := np.flatnonzero(part.any(axis=0)), np.ascontiguousarray(part[:, held].T)) for part in cut]
-    block_max = np.stack([part.max(axis=0) for part in cut], axis=1) if cut else np.zeros((len(terms), 0), np.float32)
-    votes = np.where(toxic, share / max(n_toxic / max(n, 1), 1e-9), (1 - share) / max(1 - n_toxic / max(n, 1), 1e-9))
-    blank = ~vectors.any(axis=1)
-    without = float(votes[blank & toxic].sum() / max(votes[blank].sum(), 1e-9))
-    return Examples(terms, rarity, block_max, blocks, ids, votes, toxic, without)
-
-
-def nearest_examples(vectors: np.ndarray, index: Examples, n: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
-    """Similarity and place of the `n` examples nearest to each vector; similarity 0 where there are fewer."""
-    near = np.zeros((len(vectors), n), np.float32)
-    place = np.zeros((len(vectors), n), np.int64)
-    bounds = vectors @ index.block_max
-    for i in np.argsort(-bounds.sum(axis=0)):
-        open_ = np.flatnonzero(bounds[:, i] > near.min(axis=1))
-        if not len(open_):
-            continue
-        held, weights = index.blocks[i]
-        found = vectors[np.ix_(open_, held)] @ weights
-        both = np.concatenate([near[open_], found], axis=1)
-        places = np.concatenate([place[open_], np.broadcast_to(np.arange(found.shape[1]) + i * BLOCK, found.shape)], axis=1)
-        best = np.argpartition(-both, n - 1, axis=1)[:, :n]
-        near[open_], place[open_] = np.take_along_axis(both, best, 1), np.take_along_axis(places, best, 1)
-    return near, place
+    return terms[chosen], np.log(1 + n / (1 + found[chosen]))
+
+
+def _index(counts: Counts, ids: np.ndarray, toxic: np.ndarray, terms: np.ndarray, rarity: np.ndarray) -> Examples:
+    """Inverted index of examples, whose curve is still to be fitted."""
+    vectors = unit_vectors(counts, rarity, len(ids))
+    found = np.bincount(counts.place, minlength=len(terms))
+    often = found > COMMON * len(ids)
+    row = np.where(often, np.cumsum(often) - 1, -1)
+    inside = often[counts.place]
+    common = np.zeros((int(often.sum()), len(ids)), np.float32)
+    common[row[counts.place[inside]], counts.owner[inside]] = vectors[inside]
+    rare = np.flatnonzero(~inside)
+    rare = rare[np.argsort(counts.place[rare], kind="stable")]
+    bounds = np.concatenate([[0], np.cumsum(np.where(often, 0, found))])
+    return Examples(terms, rarity, row, common, bounds, counts.owner[rare], vectors[rare], ids, toxic, 1.0, 0.0, 0.0)
+
+
+def nearest_examples(counts: Counts, n_texts: int, index: Examples, n: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
+    """Similarity and place of the `n` examples nearest to each text; fewer if there are fewer examples."""
+    vectors = unit_vectors(counts, index.weights, n_texts)
+    row = index.row[counts.place]
+    inside = row >= 0
+    asked = np.zeros((n_texts, len(index.common)), np.float32)
+    asked[counts.owner[inside], row[inside]] = vectors[inside]
+    near = asked @ index.common
+    owner, place, weight = counts.owner[~inside], counts.place[~inside], vectors[~inside]
+    first, many = index.bounds[place], index.bounds[place + 1] - index.bounds[place]
+    at = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+    cells = np.repeat(owner, many) * len(index.ids) + index.holders[at]
+    near += np.bincount(cells, np.repeat(weight, many) * index.held[at], minlength=near.size).reshape(near.shape)
+    best = np.argpartition(-near, min(n, near.shape[1]) - 1, axis=1)[:, :n]
+    return np.take_along_axis(near, best, 1), best
+
+
+def _votes(near: np.ndarray, place: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Log odds of the votes for toxic."""
+    against = (near * toxic[place]).sum(axis=1)
+    return np.log((against + DOUBT) / (near.sum(axis=1) - against + DOUBT))
+
+
+def _chance(votes: np.ndarray, slope: float, shift: float) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(slope * votes + shift, -30, 30)))
+
+
+def fit_curve(votes: np.ndarray, toxic: np.ndarray, share: float) -> tuple[float, float]:
+    """Slope and shift of the logistic curve from votes to the chance of toxic, where `share` of all texts are."""
+    n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
+    weight = np.where(toxic, share / max(n_toxic, 1), (1 - share) / max(n_clean, 1))
+    # Goals just inside 0 and 1 keep the curve finite where votes tell the classes apart without fail.
+    goal = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
+    x = np.stack([votes, np.ones(len(votes))])
+
+    def loss(curve: np.ndarray) -> float:
+        z = curve @ x
+        return float((weight * (np.logaddexp(0, z) - goal * z)).sum())
+
+    curve = np.array([0.0, np.log((share + 1e-6) / (1 - share + 1e-6))])
+    for _ in range(100):
+        chance = _chance(votes, *curve)
+        bend = (x * weight * chance * (1 - chance)) @ x.T + 1e-9 * np.eye(2)
+        step = np.linalg.solve(bend, x @ (weight * (chance - goal)))
+        while loss(curve - step) > loss(curve) and np.abs(step).max() > 1e-6:
+            step /= 2
+        curve = curve - step
+        if np.abs(step).max() <= 1e-6:
+            break
+    return float(curve[0]), float(curve[1])
+
+
+def index_examples(
+    ids: np.ndarray, texts: list[bytes], toxic: np.ndarray, share: float, terms: np.ndarray, rarity: np.ndarray
+) -> Examples:
+    """Index labelled texts by `terms`; `share` is the share of toxic texts among all labels."""
+    counts = count_terms(texts, terms)
+    index = _index(counts, ids, toxic, terms, rarity)
+    if not len(ids):
+        return index
+    # Each class is dealt to the parts in turn.
+    fold = np.zeros(len(ids), int)
+    for some in (np.flatnonzero(toxic), np.flatnonzero(~toxic)):
+        fold[some] = np.arange(len(some)) % FOLDS
+
+    def part(chosen: np.ndarray) -> Counts:
+        inside = chosen[counts.owner]
+        return Counts((np.cumsum(chosen) - 1)[counts.owner[inside]], counts.place[inside], counts.times[inside])
+
+    votes, seen = np.zeros(len(ids)), np.zeros(len(ids), bool)
+    for i in range(FOLDS):
+        asked, others = fold == i, fold != i
+        if asked.any() and others.any():
+            rest = _index(part(others), ids[others], toxic[others], terms, rarity)
+            near, place = nearest_examples(part(asked), int(asked.sum()), rest)
+            votes[asked], seen[asked] = _votes(near, place, rest.toxic), near.max(axis=1) > 0
+    slope, shift = fit_curve(votes[seen], toxic[seen], share)
+    weight = np.where(toxic, share / max(toxic.sum(), 1), (1 - share) / max((~toxic).sum(), 1)) * len(ids)
+    without = (weight[~seen & toxic].sum() + share) / (weight[~seen].sum() + 1)
+    return index._replace(slope=slope, shift=shift, without_evidence=float(without))
 
 
 def learn_examples(docs: DataFrame, labels: DataFrame) -> Examples:
@@ -128,7 +218,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame) -> Examples:
     texts = [(row.text or "").encode() for row in rows]
     ids = np.array([row.doc_id for row in rows], np.int64)
     toxic = np.array([row.toxic == 1 for row in rows], bool)
-    return index_examples(ids, texts, toxic, shares.get(1, 0) / max(1, sum(shares.values())))
+    return index_examples(ids, texts, toxic, shares.get(1, 0) / max(1, sum(shares.values())), *choose_terms(texts, toxic))
 
 
 def toxicity_of(text: str | Column, examples: Examples, spark: SparkSession) -> Column:
@@ -136,15 +226,14 @@ def toxicity_of(text: str | Column, examples: Examples, spark: SparkSession) ->
     shared = spark.sparkContext.broadcast(tuple(examples))
 
     def score(texts: list[bytes], index: Examples) -> pa.StructArray:
-        near, place = nearest_examples(_vectors(texts, index.terms, index.rarity), index)
-        weight = near * index.votes[place]
-        against = (weight * index.toxic[place]).sum(axis=1) + DOUBT * index.without_evidence
+        near, place = nearest_examples(count_terms(texts, index.terms), len(texts), index)
         best = near.argmax(axis=1)[:, None]
         similarity = np.take_along_axis(near, best, 1)[:, 0].astype(float)
         nearest = index.ids[np.take_along_axis(place, best, 1)[:, 0]]
+        chance = _chance(_votes(near, place, index.toxic), index.slope, index.shift)
         return pa.StructArray.from_arrays(
             [
-                pa.array(np.clip(against / (weight.sum(axis=1) + DOUBT), 0, 1).astype(float)),
+                pa.array(np.where(similarity > 0, chance, index.without_evidence)),
                 pa.array(nearest, pa.int64(), mask=similarity <= 0),
                 pa.array(similarity),
             ],

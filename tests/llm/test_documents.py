@@ -172,18 +172,42 @@ def test_toxicity_on_held_out_texts(spark, none):
     assert docs.select(toxicity.toxicity_of("text", empty, spark)["score"].alias("s")).agg(F.max("s")).first()[0] == 0
 
 
+def test_few_toxic_texts_among_many_labels(spark, monkeypatch):
+    """Made-up texts, of which one in a hundred is toxic and holds a marked word; neither class is kept whole."""
+    monkeypatch.setattr(toxicity, "EXAMPLES", 60)
+    rng = random.Random(2)
+    some = lambda toxic: " ".join([*(f"w{rng.randrange(300)}" for _ in range(30)), *(["Grumblish" + rng.choice("abc")] if toxic else [])])
+    rows = [(i, some(i % 100 == 0), int(i % 100 == 0)) for i in range(10_000)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows if i < 8000], "doc_id long, toxic int")
+    kept = {r.doc_id for r in toxicity.without_toxic(docs, labels).where("doc_id >= 8000").collect()}
+    assert kept == {i for i in range(8000, 10_000) if i % 100}
+
+
 def test_nearest_examples_are_exact():
+    """Against cosines of every pair, worked out term by term."""
     import numpy as np
 
     rng = np.random.default_rng(3)
-    texts = [" ".join(rng.choice([f"w{i}" for i in range(60)], 8)).encode() for _ in range(700)]
+    texts = [" ".join(rng.choice([f"w{i % 20}" for i in range(300)] + [f"r{i}" for i in range(300)], 8)).encode() for _ in range(700)]
     toxic = np.array([b"w1 " in t or b"w2 " in t for t in texts])
-    index = toxicity.index_examples(np.arange(700), texts, toxic, toxic.mean())
-    asked = toxicity._vectors(texts[:50], index.terms, index.rarity)
-    near, _ = toxicity.nearest_examples(asked, index)
-    stored = toxicity._vectors([texts[i] for i in index.ids], index.terms, index.rarity)
-    brute = -np.sort(-(asked @ stored.T), axis=1)[:, : near.shape[1]]
-    assert np.allclose(-np.sort(-near, axis=1), brute, atol=1e-5)
+    terms = np.unique(toxicity.terms_of(texts)[1])
+    index = toxicity.index_examples(np.arange(700), texts, toxic, toxic.mean(), terms, rng.uniform(1, 5, len(terms)))
+    assert 0 < len(index.common) < len(terms)
+    weight_of = dict(zip(index.terms.tolist(), index.weights.tolist(), strict=True))
+
+    def vector(text):
+        held = toxicity.terms_of([text])[1].tolist()
+        weights = {t: (1 + np.log(held.count(t))) * weight_of[t] for t in held}
+        length = sum(w * w for w in weights.values()) ** 0.5
+        return {t: w / length for t, w in weights.items()}
+
+    vectors = [vector(text) for text in texts]
+    near, place = toxicity.nearest_examples(toxicity.count_terms(texts[:50], terms), 50, index)
+    for asked, found, at in zip(vectors, near, place, strict=False):
+        cosines = np.array([sum(w * other.get(t, 0) for t, w in asked.items()) for other in vectors])
+        assert np.allclose(-np.sort(-found), -np.sort(-cosines)[: toxicity.NEAREST], atol=1e-5)
+        assert np.allclose(found, cosines[at], atol=1e-5)
 
 
 def test_quality_tells_prose_from_junk_without_labels(spark, none):
