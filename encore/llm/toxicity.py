@@ -1,8 +1,9 @@
 """Toxicity scores from the labelled texts most like a document.
 
 A bounded number of labelled texts of each class is kept as examples. Terms are words and their first
-four and five letters; those that occur unevenly between the classes weigh as TF-IDF, the rest not
-at all. The nearest examples by cosine vote, each weighted by its similarity.
+four and five letters. Each term of the examples weighs as TF-IDF, with frequencies counted over all
+documents, times how much it tells about the class, so a rare word counts as well as a common one. The
+nearest examples by cosine vote, each weighted by its similarity.
 
 The vote becomes a probability by a logistic curve. It is fitted on the votes that each example gets
 from the examples outside its own part of them, with both classes weighted by their shares among all
@@ -18,6 +19,7 @@ labels every score is 0.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,14 +30,16 @@ from pyspark.sql import functions as F
 from encore.llm.storage import read_table
 from encore.llm.words import LETTERS, hash_spans, split_words, text_blocks
 
-# Labelled texts kept of each class, terms kept, and the chi-square from which a term counts.
-EXAMPLES, TERMS, UNEVEN = 2000, 4096, 15.0
+# Labelled texts kept of each class.
+EXAMPLES = 2000
 NEAREST = 25
 STEMS = (4, 5)
-# Texts scored at a time.
-_ROWS = 1000
+# Texts compared at a time, which bounds the memory for their terms' lists.
+_ROWS = 200
 # Votes for each class without evidence, in units of one example of similarity 1.
 DOUBT = 0.5
+# Texts of average classes that a term's class shares are smoothed with.
+PRIOR = 5.0
 # Parts of the examples, each judged by the others to fit the curve.
 FOLDS = 4
 # A term in more than this share of the examples is common.
@@ -45,7 +49,7 @@ COMMON = 0.04
 class Counts(NamedTuple):
     """How often each text holds each known term."""
 
-    owner: np.ndarray  # index of the text
+    owner: np.ndarray  # index of the text, ascending
     place: np.ndarray  # index of the term
     times: np.ndarray
 
@@ -97,23 +101,19 @@ def unit_vectors(counts: Counts, weights: np.ndarray, n: int) -> np.ndarray:
     return (weight / np.maximum(length, 1e-9)[counts.owner]).astype(np.float32)
 
 
-def choose_terms(texts: list[bytes], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Terms that occur unevenly between the classes, and the inverse document frequency of each."""
-    terms = np.unique(terms_of(texts)[1])
-    place = (counts := count_terms(texts, terms)).place
-    in_toxic = np.bincount(place[toxic[counts.owner]], minlength=len(terms)).astype(float)
-    found = np.bincount(place, minlength=len(terms)).astype(float)
-    n, n_toxic = float(len(texts)), float(toxic.sum())
-    spread = found * (n - found) * n_toxic * (n - n_toxic)
-    uneven = n * (in_toxic * n - found * n_toxic) ** 2 / np.maximum(spread, 1)
-    chosen = np.sort(np.argsort(-uneven, kind="stable")[:TERMS])
-    chosen = chosen[uneven[chosen] >= UNEVEN]
-    return terms[chosen], np.log(1 + n / (1 + found[chosen]))
+def class_evidence(counts: Counts, toxic: np.ndarray, n_terms: int) -> np.ndarray:
+    """How far the log odds of a toxic text move with each term, either way."""
+    found = np.bincount(counts.place, minlength=n_terms)
+    in_toxic = np.bincount(counts.place[toxic[counts.owner]], minlength=n_terms)
+    share = (toxic.sum() + 1) / (len(toxic) + 2)
+    odds = (in_toxic + PRIOR * share) / (found - in_toxic + PRIOR * (1 - share))
+    return np.abs(np.log(odds * (1 - share) / share))
 
 
 def _index(counts: Counts, ids: np.ndarray, toxic: np.ndarray, terms: np.ndarray, rarity: np.ndarray) -> Examples:
     """Inverted index of examples, whose curve is still to be fitted."""
-    vectors = unit_vectors(counts, rarity, len(ids))
+    weights = rarity * class_evidence(counts, toxic, len(terms))
+    vectors = unit_vectors(counts, weights, len(ids))
     found = np.bincount(counts.place, minlength=len(terms))
     often = found > COMMON * len(ids)
     row = np.where(often, np.cumsum(often) - 1, -1)
@@ -123,11 +123,11 @@ def _index(counts: Counts, ids: np.ndarray, toxic: np.ndarray, terms: np.ndarray
     rare = np.flatnonzero(~inside)
     rare = rare[np.argsort(counts.place[rare], kind="stable")]
     bounds = np.concatenate([[0], np.cumsum(np.where(often, 0, found))])
-    return Examples(terms, rarity, row, common, bounds, counts.owner[rare], vectors[rare], ids, toxic, 1.0, 0.0, 0.0)
+    return Examples(terms, weights, row, common, bounds, counts.owner[rare], vectors[rare], ids, toxic, 1.0, 0.0, 0.0)
 
 
-def nearest_examples(counts: Counts, n_texts: int, index: Examples, n: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
-    """Similarity and place of the `n` examples nearest to each text; fewer if there are fewer examples."""
+def _cosines(counts: Counts, n_texts: int, index: Examples) -> np.ndarray:
+    """Similarity of each text to each example."""
     vectors = unit_vectors(counts, index.weights, n_texts)
     row = index.row[counts.place]
     inside = row >= 0
@@ -139,8 +139,20 @@ def nearest_examples(counts: Counts, n_texts: int, index: Examples, n: int = NEA
     at = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
     cells = np.repeat(owner, many) * len(index.ids) + index.holders[at]
     near += np.bincount(cells, np.repeat(weight, many) * index.held[at], minlength=near.size).reshape(near.shape)
-    best = np.argpartition(-near, min(n, near.shape[1]) - 1, axis=1)[:, :n]
-    return np.take_along_axis(near, best, 1), best
+    return near
+
+
+def nearest_examples(counts: Counts, n_texts: int, index: Examples, n: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
+    """Similarity and place of the `n` examples nearest to each text; fewer if there are fewer examples."""
+    n = min(n, len(index.ids))
+    found, places = np.zeros((n_texts, n), np.float32), np.zeros((n_texts, n), np.int64)
+    for start in range(0, n_texts, _ROWS):
+        stop = min(start + _ROWS, n_texts)
+        some = slice(*np.searchsorted(counts.owner, [start, stop]))
+        near = _cosines(Counts(counts.owner[some] - start, counts.place[some], counts.times[some]), stop - start, index)
+        places[start:stop] = np.argpartition(-near, n - 1, axis=1)[:, :n]
+        found[start:stop] = np.take_along_axis(near, places[start:stop], 1)
+    return found, places
 
 
 def _votes(near: np.ndarray, place: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -186,10 +198,10 @@ def index_examples(
     index = _index(counts, ids, toxic, terms, rarity)
     if not len(ids):
         return index
-    # Each class is dealt to the parts in turn.
-    fold = np.zeros(len(ids), int)
+    # Each class is shuffled and dealt to the parts in turn; ids may follow a pattern.
+    fold, shuffle = np.zeros(len(ids), int), np.random.default_rng(0).permutation
     for some in (np.flatnonzero(toxic), np.flatnonzero(~toxic)):
-        fold[some] = np.arange(len(some)) % FOLDS
+        fold[shuffle(some)] = np.arange(len(some)) % FOLDS
 
     def part(chosen: np.ndarray) -> Counts:
         inside = chosen[counts.owner]
@@ -208,6 +220,25 @@ def index_examples(
     return index._replace(slope=slope, shift=shift, without_evidence=float(without))
 
 
+def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many of `docs` each of the sorted `terms` occurs, and the number of documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n = np.zeros(len(shared.value), np.int64), 0
+        for _, texts in text_blocks(batches):
+            found += np.bincount(count_terms(texts, shared.value).place, minlength=len(found))
+            n += len(texts)
+        place = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array([-1, *place], pa.int64()), pa.array([n, *found[place]], pa.int64())], ["place", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    place, n = counted["place"].to_numpy(), counted["n"].to_numpy()
+    found = np.zeros(len(terms), np.int64)
+    found[place[place >= 0]] = n[place >= 0]
+    return found, int(n[place < 0].sum())
+
+
 def learn_examples(docs: DataFrame, labels: DataFrame) -> Examples:
     """Examples from `labels` (doc_id, toxic); at most EXAMPLES texts of each class reach the driver."""
     marked = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
@@ -218,7 +249,9 @@ def learn_examples(docs: DataFrame, labels: DataFrame) -> Examples:
     texts = [(row.text or "").encode() for row in rows]
     ids = np.array([row.doc_id for row in rows], np.int64)
     toxic = np.array([row.toxic == 1 for row in rows], bool)
-    return index_examples(ids, texts, toxic, shares.get(1, 0) / max(1, sum(shares.values())), *choose_terms(texts, toxic))
+    terms = np.unique(terms_of(texts)[1])
+    found, n = document_frequencies(docs, terms) if len(ids) else (np.zeros(0), 0)
+    return index_examples(ids, texts, toxic, shares.get(1, 0) / max(1, sum(shares.values())), terms, np.log(1 + n / (1 + found)))
 
 
 def toxicity_of(text: str | Column, examples: Examples, spark: SparkSession) -> Column:
@@ -244,12 +277,7 @@ def toxicity_of(text: str | Column, examples: Examples, spark: SparkSession) ->
     def scores(texts: pa.Array) -> pa.Array:
         index = Examples(*shared.value)
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        parts = [
-            score(some[start : start + _ROWS], index)
-            for _, some in text_blocks(iter([batch]))
-            for start in range(0, len(some), _ROWS)
-        ]
-        return pa.concat_arrays(parts)
+        return pa.concat_arrays([score(some, index) for _, some in text_blocks(iter([batch]))])
 
     text = F.col(text) if isinstance(text, str) else text
     if not len(examples.ids):

@@ -184,6 +184,19 @@ def test_few_toxic_texts_among_many_labels(spark, monkeypatch):
     assert kept == {i for i in range(8000, 10_000) if i % 100}
 
 
+def test_rare_words_mark_toxic_texts(spark):
+    """Made-up texts, where each toxic one holds one of sixty words that few others hold."""
+    rng = random.Random(4)
+    marks = ["".join(rng.choice("bcdfghjklmnpqrstvwxyz") for _ in range(8)) for _ in range(60)]
+    some = lambda i: " ".join([*(f"w{rng.randrange(300)}" for _ in range(30)), *([marks[i // 2 % 60]] if i % 2 else [])])
+    docs = spark.createDataFrame([(i, some(i)) for i in range(1440)], "doc_id long, text string")
+    labels = docs.where("doc_id < 1200").selectExpr("doc_id", "cast(doc_id % 2 as int) AS toxic")
+    asked = docs.where("doc_id >= 1200")
+    examples = toxicity.learn_examples(docs, labels)
+    got = asked.select("doc_id", toxicity.toxicity_of("text", examples, spark)["score"].alias("score")).collect()
+    assert [r.doc_id for r in got if (r.score >= 0.5) != (r.doc_id % 2 == 1)] == []
+
+
 def test_nearest_examples_are_exact():
     """Against cosines of every pair, worked out term by term."""
     import numpy as np
