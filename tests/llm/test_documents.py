@@ -156,6 +156,22 @@ def test_mix_keeps_every_document_and_its_targets(docs, none):
         mixing.mix_sources(docs, {"s0": 1.0})
 
 
+def test_long_mix_keeps_to_weights_that_fit_no_round_number(spark):
+    """A third, a ten-thousandth and uneven rests, over thousands of blocks."""
+    weights = {"third": 1 / 3, "rare": 0.0001} | {f"s{i}": (2 / 3 - 0.0001) / 19 for i in range(19)}
+    names = [name for name, weight in weights.items() for _ in range(int(weight * 24_000) + 2)]
+    docs = spark.createDataFrame([(i, "", name) for i, name in enumerate(names)], "doc_id long, text string, source string")
+    rows = mixing.in_mix_order(mixing.mix_sources(docs, weights, block_rows=1)).select("source", "all_sources_left").collect()
+    assert len(rows) == len(names)
+    full = [r.source for r in rows if r.all_sources_left]
+    assert len(full) > 20_000
+    given = dict.fromkeys(weights, 0)
+    for n, source in enumerate(full, 1):
+        given[source] += 1
+        if n % 97 == 0:
+            assert all(abs(given[name] - weight * n) < 1 + 1e-9 for name, weight in weights.items())
+
+
 def test_toxicity_on_held_out_texts(spark, none):
     """Made-up texts, of which the toxic ones hold one of a few marked words."""
     rng = random.Random(1)
