@@ -34,9 +34,13 @@ def whole_vectors(embeddings: DataFrame, dimensions: int, scale: int = SCALE) ->
     return embeddings.where((F.size("embedding") == dimensions) & finite).select("vec_id", scaled.alias("vector"))
 
 
+def _literal(numbers: list[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{x}L' for x in numbers)})")
+
+
 def _distance(centroid: list[int]) -> Column:
     """Squared distance of `vector` from a centroid."""
-    squares = F.zip_with("vector", F.lit(centroid).cast("array<long>"), lambda x, y: (x - y) * (x - y))
+    squares = F.zip_with("vector", _literal(centroid), lambda x, y: (x - y) * (x - y))
     return F.aggregate(squares, F.lit(0).cast("long"), lambda total, x: total + x)
 
 
@@ -78,7 +82,7 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
     return found.select(
         "*",
-        F.lit([min(x, _MAX_LONG) for x in inertia]).cast("array<long>")[F.col("cluster")].alias("cluster_inertia"),
+        _literal([min(x, _MAX_LONG) for x in inertia])[F.col("cluster")].alias("cluster_inertia"),
         F.lit(min(sum(inertia), _MAX_LONG)).cast("long").alias("inertia"),
         F.lit(digests)[F.col("cluster")].alias("centroid_sha256"),
     )

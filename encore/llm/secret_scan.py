@@ -15,14 +15,13 @@ Rows are judged one by one, so repeated rows give repeated results. Work and mem
 
 from __future__ import annotations
 
-import hashlib
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.storage import read_table
@@ -199,10 +198,21 @@ def scan(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, "doc_id long, secrets array<struct<start:long,end:long,kind:string>>")
 
 
+def span_report(found: DataFrame) -> DataFrame:
+    """Counts by kind and all spans as kind:start:end, from the secrets of :func:`scan`."""
+
+    def joined(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = joined(F.filter("secrets", lambda s: s["kind"] != LITERAL))
+    return found.select(
+        "doc_id", count(ASSIGN), count(ACCESS), count(HEX), F.sha2(base, 256).alias("base_sha256"), joined("secrets").alias("spans"), count(LITERAL)
+    )
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document: counts of each pattern and all spans as kind:start:end."""
-    found = scan(read_table(spark, data_dir, "documents"))
-    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    base = F.filter("secrets", lambda s: s["kind"] != LITERAL)
-    return found.select("doc_id", *counts[:3], F.sha2(joined(base), 256).alias("base_sha256"), joined("secrets").alias("spans"), counts[3])
+    """Secrets of every document: how many each pattern finds, and all spans."""
+    return span_report(scan(read_table(spark, data_dir, "documents")))

@@ -75,15 +75,19 @@ def test_patterns_match_their_wording(spark, small_dir):
         assert base == plain_patterns(texts[row.doc_id] or "")
 
 
-def test_report_joins_the_spans(spark, small_dir):
-    docs = {row.doc_id: row.text for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
-    rows = secret_scan.document_secrets(spark, small_dir).collect()
-    assert len(rows) == len(docs)
+def test_report_joins_the_spans(spark):
+    texts = [text + '\nroot_pwd = "kite-42-lamp"' if text else text for text in ODD_TEXTS]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = secret_scan.span_report(secret_scan.scan(docs)).collect()
+    assert len(rows) == len(texts)
     for row in rows:
-        base = plain_patterns(docs[row.doc_id] or "")
+        base = plain_patterns(texts[row.doc_id] or "")
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert [row.n_assign, row.n_access, row.n_hex] == [sum(s.startswith(kind) for s in base) for kind in ("assign", "access", "hex")]
-        assert set(base) <= set(row.spans.split(",")) | {""}
+        spans = row.spans.split(",") if row.spans else []
+        assert [span for span in spans if not span.startswith("literal")] == base
+        assert len(spans) == len(base) + row.n_literal
+    assert sum(row.n_literal for row in rows) >= 10
 
 
 def test_no_documents_give_no_rows(spark):
