@@ -51,8 +51,11 @@ def read_play_log(spark: SparkSession, path: str, sep: str = ",", quote: str = '
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the delivered files under ``path`` (recursively): ``file_name, line``."""
-    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    """Lines of the delivered files under ``path`` (recursively): ``file_name, line``.
+
+    Only a line feed ends a line.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
     return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
