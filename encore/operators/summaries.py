@@ -26,24 +26,17 @@ TIME_COUNT_KEYS = ["end_year", "end_month", "end_date", "end_day", "end_hour_utc
 ALBUM_KEYS = ["release_year", "album_type", "album_name", "track_name", "bpm"]
 
 
-def time_counts(fact: DataFrame) -> DataFrame:
-    """``dim_time_counts``: plays and played time per day and hour of play.
+def hour_totals(fact: DataFrame) -> DataFrame:
+    """Plays and their milliseconds per day and hour of play, before the day text becomes a number."""
+    keys = ["year", "month", day_text("end_time").alias("day_text"), "end_day", "end_hour_utc", "end_hour_pst"]
+    return fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("played_ms").alias("s"))
 
-    Groups by year, month, the day text cut from ``end_time`` (positions 4-5),
-    weekday and both hours; the day text becomes an integer only after grouping,
-    so two texts that are not digits may show equal keys.
-    """
-    grouped = fact.groupBy(
+
+def time_counts_from_totals(totals: DataFrame) -> DataFrame:
+    """``dim_time_counts`` from the rows of :func:`hour_totals`, of which each hour has one."""
+    return totals.select(
         F.col("year").alias("end_year"),
         F.col("month").alias("end_month"),
-        day_text("end_time").alias("day_text"),
-        "end_day",
-        "end_hour_utc",
-        "end_hour_pst",
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum("played_ms").alias("s"))
-    return grouped.select(
-        "end_year",
-        "end_month",
         day_number("day_text").alias("end_date"),
         "end_day",
         "end_hour_utc",
@@ -56,20 +49,28 @@ def time_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-def album_track_metrics(
-    fact: DataFrame, full_ms: int = FULL_PLAY_MS, length_label: str = SONG_LENGTH_LABEL
-) -> DataFrame:
-    """``dim_albums``: plays, played time and mean capped completion per track on an album.
+def time_counts(fact: DataFrame) -> DataFrame:
+    """``dim_time_counts``: plays and played time per day and hour of play.
 
-    One row per (release_year, album_type, album_name, track_name, bpm); country
-    and artist are not keys. Completion caps each play at ``full_ms``.
+    Groups by year, month, the day text cut from ``end_time`` (positions 4-5),
+    weekday and both hours; the day text becomes an integer only after grouping,
+    so two texts that are not digits may show equal keys.
     """
-    grouped = fact.groupBy(*ALBUM_KEYS).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("played_ms").alias("s"),
-        F.sum(capped_ms("played_ms", full_ms)).alias("c"),
+    return time_counts_from_totals(hour_totals(fact))
+
+
+def track_totals(fact: DataFrame, *more_keys: str, full_ms: int = FULL_PLAY_MS) -> DataFrame:
+    """Plays, their milliseconds and the milliseconds capped at ``full_ms`` per track on an album."""
+    return fact.groupBy(*ALBUM_KEYS, *more_keys).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("played_ms").alias("s"), F.sum(capped_ms("played_ms", full_ms)).alias("c")
     )
-    return grouped.select(
+
+
+def album_metrics_from_totals(
+    totals: DataFrame, full_ms: int = FULL_PLAY_MS, length_label: str = SONG_LENGTH_LABEL
+) -> DataFrame:
+    """``dim_albums`` from the rows of :func:`track_totals`, of which each track on an album has one."""
+    return totals.select(
         *ALBUM_KEYS,
         F.col("n").alias("number_of_streams"),
         round_ratio("s", F.lit(MS_PER_MINUTE)).alias("total_time_played"),
@@ -81,6 +82,17 @@ def album_track_metrics(
     )
 
 
+def album_track_metrics(
+    fact: DataFrame, full_ms: int = FULL_PLAY_MS, length_label: str = SONG_LENGTH_LABEL
+) -> DataFrame:
+    """``dim_albums``: plays, played time and mean capped completion per track on an album.
+
+    One row per (release_year, album_type, album_name, track_name, bpm); country
+    and artist are not keys. Completion caps each play at ``full_ms``.
+    """
+    return album_metrics_from_totals(track_totals(fact, full_ms=full_ms), full_ms, length_label)
+
+
 def monthly_snapshot(time_counts_df: DataFrame) -> DataFrame:
     """Hourly summary rolled up to ``end_year, end_month, snapshot_minutes`` (unrounded)."""
     return time_counts_df.groupBy("end_year", "end_month").agg(

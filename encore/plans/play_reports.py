@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import approximate, decay, reports, summaries
+from encore.operators import approximate, decay, reports, summaries, variance
 from encore.operators.cleaning import clean_plays, fact_from_plays
 from encore.plans.sql_text import FACT_CTE, WEEKDAY_ORDER, ZONE, ratio
 from encore.sources.tables import read_plays
@@ -33,6 +33,11 @@ def weekday_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekday_tempo(fact_rows(spark, data_dir))
 
 
+def weekday_tempo_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the mean tempo really differs between weekdays."""
+    return variance.weekday_tempo_test(clean_plays(read_plays(spark, data_dir)))
+
+
 def country_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_footprint(fact_rows(spark, data_dir))
 
