@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.expressions import SHORT_PLAY_MS
-from encore.operators import listeners
+from encore.operators import listeners, recommendations
 from encore.schemas import FACT_PARTITIONS
 from encore.session import checkpoint_root, work_area
 from encore.sources.tables import read_table
@@ -75,6 +75,12 @@ def listener_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return listeners.cohort_retention(read_table(spark, data_dir, "listener_plays"))
 
 
+def track_recommendations(spark: SparkSession, data_dir: str, until: str = "2026-03-01") -> DataFrame:
+    """Ten titles for every listener that they have not played before `until` and are likely to play next."""
+    exports = read_table(spark, data_dir, "listener_plays")
+    return recommendations.recommend_titles(recommendations.plays_before(exports, until))
+
+
 # Plain-SQL statements of the jobs' results (see encore.plans.sql_text).
 
 _CURRENT_CTE = """WITH current AS (
