@@ -77,10 +77,6 @@ def parse_integer(text: str | Column, type_name: str = "int") -> Column:
     return F.when(c.rlike(_INTEGER_TEXT), c.try_cast(type_name))
 
 
-def is_integer_text(text: str | Column) -> Column:
-    return col(text).rlike(_INTEGER_TEXT)
-
-
 def round_ratio(num: str | Column, den: str | Column, scale: int = 2, times: int = 1) -> Column:
     """``times * num / den`` rounded half away from zero to ``scale`` decimals.
 

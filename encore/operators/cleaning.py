@@ -32,10 +32,6 @@ def raw_rows(plays: DataFrame) -> DataFrame:
     return plays.where(~is_header_row("end_time"))
 
 
-def with_bpm(df: DataFrame) -> DataFrame:
-    return df.withColumn("bpm", pseudo_bpm("track_name"))
-
-
 def clean_plays(plays: DataFrame, min_ms: int = SHORT_PLAY_MS) -> DataFrame:
     """Header rows and short plays removed, then the pseudo tempo ``bpm`` appended.
 

@@ -7,7 +7,9 @@ one aggregated row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import delimited
@@ -15,11 +17,10 @@ from encore.functions.expressions import (
     SHORT_PLAY_MS,
     day_text,
     end_time_parts,
-    is_integer_text,
     round_ratio,
 )
 from encore.operators.cleaning import raw_rows
-from encore.schemas import HEADER_TEXT, PLAY_FIELDS
+from encore.schemas import HEADER_TEXT, NUMBER_FIELDS, PLAY_FIELDS
 
 LATE_AFTER_DAYS = 7
 
@@ -206,52 +207,45 @@ def late_arrival_report(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS
     )
 
 
-# Checked number fields of a delivered line, in validation order.
-VALIDATED_NUMBERS = [
-    "end_year", "end_month", "end_date", "end_hour_utc", "end_hour_pst", "release_year", "played_ms",
-]
-
-
 def tag_lines(lines: DataFrame, min_ms: int = SHORT_PLAY_MS) -> DataFrame:
-    """Delivered lines with the first reason each does not become a cleaned play.
-
-    Returns ``file_name, line_no, line, reason`` and the sixteen typed play
-    values. The reason is NULL for a good line, else the first of: 'empty',
-    'header', 'field_count' (not exactly 16 fields), 'bad_number', 'missing_field'
-    (no end time or duration), 'short_play'. A trailing carriage return and a
-    leading byte-order mark are ignored.
+    """Delivered lines with what is wrong with them.
+
+    Returns ``file_name, line_no, line, kept, reason`` and the sixteen typed play
+    values. A line is kept if it becomes a cleaned play. The reason is the first of: 'empty', 'header',
+    'field_count' (not exactly 16 fields), 'bad_number' (a number field with text that gives no number),
+    'missing_field' (no end time or duration), 'short_play'. A trailing carriage return and a
+    leading byte-order mark are ignored for it. A kept line has one of the two reasons about its fields, as
+    a warning, or none.
     """
     keys = ["file_name", "line_no", "line"]
-    staged = lines.select(*keys, delimited.line_body("line").alias("_body"))
+    staged = lines.select(*keys, delimited.line_body("line").alias("_body"), delimited.has_bom("line").alias("_bom"))
     parsed = staged.select(
         *keys,
         "_body",
+        "_bom",
         delimited.csv_fields("_body").alias("_fields"),
         delimited.field_count("_body").alias("_n"),
     )
+    # One-row generators keep the tokenizer and the typed values from being computed again for every column that
+    # reads them (see delimited.with_play_values).
+    typed = parsed.select("_body", "_fields", "_n", F.inline(F.array(F.struct(*keys, *delimited.play_values("_fields", "_bom")))))
     fields = F.col("_fields")
-    bad_number = F.lit(False)
-    for name in VALIDATED_NUMBERS:
-        bad_number = bad_number | (fields[name].isNotNull() & ~is_integer_text(fields[name]))
-    played = delimited.play_values("_fields")[PLAY_FIELDS.index("played_ms")]
+    bad_number = reduce(Column.__or__, [fields[name].isNotNull() & F.col(name).isNull() for name in NUMBER_FIELDS])
+    kept = _kept(min_ms)
     reason = (
         F.when(F.length("_body") == 0, F.lit("empty"))
-        .when(fields["end_time"].eqNullSafe(F.lit(HEADER_TEXT)), F.lit("header"))
+        .when(~kept & fields["end_time"].eqNullSafe(F.lit(HEADER_TEXT)), F.lit("header"))
         .when(F.col("_n") != len(PLAY_FIELDS), F.lit("field_count"))
         .when(bad_number, F.lit("bad_number"))
-        .when(fields["end_time"].isNull() | fields["played_ms"].isNull(), F.lit("missing_field"))
-        .when(played <= min_ms, F.lit("short_play"))
+        .when(~kept & (fields["end_time"].isNull() | fields["played_ms"].isNull()), F.lit("missing_field"))
+        .when(~kept, F.lit("short_play"))
     )
-    row = F.struct(*[F.col(k) for k in keys], reason.alias("reason"), *delimited.play_values("_fields"))
-    # A one-row generator keeps later filters on the reason from copying the
-    # tokenizer into the scan (see delimited.with_play_values).
-    return parsed.select(F.inline(F.array(row)))
+    return typed.select(F.inline(F.array(F.struct(*keys, kept.alias("kept"), reason.alias("reason"), *PLAY_FIELDS))))
 
 
 def quarantined_lines(lines: DataFrame, min_ms: int = SHORT_PLAY_MS) -> DataFrame:
-    """Lines with a reject reason: ``file_name, line_no, reason, line`` as stored."""
-    tagged = tag_lines(lines, min_ms)
-    return tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+    """Lines that do not become a cleaned play: ``file_name, line_no, reason, line`` as stored."""
+    return tag_lines(lines, min_ms).where(~F.col("kept")).select("file_name", "line_no", "reason", "line")
 
 
 def late_share_by_play_month(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:

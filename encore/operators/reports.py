@@ -86,9 +86,14 @@ def country_share(fact: DataFrame) -> DataFrame:
     return with_share(country_footprint(fact), "cnt")
 
 
-def top_tracks(fact: DataFrame, k: int = 15) -> DataFrame:
-    """The ``k`` most played titles, merged across albums; ties by title."""
-    counts = fact.groupBy("track_name").agg(_plays().alias("freq"))
+def _plays_in(rows: DataFrame) -> F.Column:
+    """Number of plays behind fact rows or behind the rows of a stored summary."""
+    return F.sum("number_of_streams") if "number_of_streams" in rows.columns else _plays()
+
+
+def top_tracks(rows: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` most played titles, merged across albums, from fact rows or the per-track summary; ties by title."""
+    counts = rows.groupBy("track_name").agg(_plays_in(rows).alias("freq"))
     return top_k(counts, "freq", k, ties=["track_name"])
 
 
@@ -102,10 +107,9 @@ def top_hits(albums: DataFrame, k: int = 8) -> DataFrame:
 
 def album_type_volume(rows: DataFrame) -> DataFrame:
     """Total plays per album format, largest first, from fact rows or the per-track summary."""
-    plays = F.sum("number_of_streams") if "number_of_streams" in rows.columns else F.count(F.lit(1))
     return (
         rows.groupBy("album_type")
-        .agg(plays.alias("total_streams"))
+        .agg(_plays_in(rows).alias("total_streams"))
         .orderBy(F.col("total_streams").desc(), F.col("album_type").asc_nulls_last())
     )
 
@@ -130,12 +134,12 @@ def retention_share(plays: DataFrame) -> DataFrame:
     return with_share(retention_zones(plays), "log_cnt")
 
 
-def monthly_volume(fact: DataFrame, by_year: bool = False) -> DataFrame:
-    """Plays per calendar month; years are merged unless ``by_year``."""
+def monthly_volume(rows: DataFrame, by_year: bool = False) -> DataFrame:
+    """Plays per calendar month, from rows or a summary with year and month; years are merged unless ``by_year``."""
     keys = ["year", "month"] if by_year else ["month"]
     return (
-        fact.groupBy(*keys)
-        .agg(_plays().alias("stream_velocity"))
+        rows.groupBy(*keys)
+        .agg(_plays_in(rows).alias("stream_velocity"))
         .orderBy(*[F.col(k).asc_nulls_last() for k in keys])
     )
 

@@ -7,18 +7,13 @@ exact fractions, so it doesn't lose digits however many rows there are and howev
 from __future__ import annotations
 
 import math
-import sys
 from fractions import Fraction
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.expressions import WEEKDAYS, pseudo_bpm
 
-# The function for the one row of sums is sent to its task whole, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # From here on, the logarithm of a ratio of gamma functions comes from its series, which is then more exact.
 _LARGE = 1e5
 
@@ -63,13 +58,12 @@ def _beta_fraction(x: float, a: float, b: float) -> float:
     return value
 
 
-def _test(groups: list | None) -> tuple[float | None, float | None, float | None]:
+def _test(groups: list[tuple[int, int, int]]) -> tuple[float | None, float | None, float | None]:
     """F statistic, its tail probability and the explained share, from (count, sum, sum of squares) per group."""
-    groups = groups or []
-    k, n = len(groups), sum(group["n"] for group in groups)
-    explained = sum((Fraction(group["s"] ** 2, group["n"]) for group in groups), Fraction(0))
-    between = explained - Fraction(sum(group["s"] for group in groups) ** 2, n or 1)
-    within = sum(group["q"] for group in groups) - explained
+    k, n = len(groups), sum(count for count, _, _ in groups)
+    explained = sum((Fraction(total**2, count) for count, total, _ in groups), Fraction(0))
+    between = explained - Fraction(sum(total for _, total, _ in groups) ** 2, n or 1)
+    within = sum(squares for _, _, squares in groups) - explained
     share = float(between / (between + within)) if between + within else None
     if k == 1 or n == k or not within:
         return None, None, share
@@ -81,13 +75,14 @@ def variance_test(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Analysis of variance of the whole number `value` between groups, as one row.
 
     Columns: groups, n, f_statistic, p_value, eta_squared (the share of the variance that the groups explain). A
-    value whose divisor is 0 is NULL.
+    value whose divisor is 0 is NULL. Three numbers for each group come to the driver, so groups must be few, like
+    weekdays.
     """
     number = F.col(value).cast("long")
     sums = rows.groupBy(group).agg(F.count("*").alias("n"), F.sum(number).alias("s"), F.sum(number * number).alias("q"))
-    test = F.udf(lambda sums: _test(sums), "f_statistic double, p_value double, eta_squared double")
-    found = sums.agg(F.count("*").alias("groups"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.collect_list(F.struct("n", "s", "q")).alias("sums"))
-    return found.select(F.col("groups").cast("int"), "n", test("sums").alias("t")).select("groups", "n", "t.*")
+    groups = [tuple(row) for row in sums.select("n", "s", "q").collect()]
+    found = (len(groups), sum(n for n, _, _ in groups), *_test(groups))
+    return rows.sparkSession.createDataFrame([found], "groups int, n long, f_statistic double, p_value double, eta_squared double")
 
 
 def weekday_tempo_test(cleaned: DataFrame) -> DataFrame:

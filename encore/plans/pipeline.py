@@ -72,6 +72,9 @@ class Layout:
     def table(self, name: str) -> str:
         return f"{self.db}.{name}"
 
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return warehouse.read_warehouse_table(spark, self.db, name)
+
     @property
     def reports(self) -> str:
         return self.path("reports")
@@ -102,7 +105,7 @@ def build_warehouse(spark: SparkSession, cleaned: DataFrame, layout: Layout) ->
     """
     warehouse.reset_warehouse(spark, layout.db, layout.catalog)
     warehouse.write_fact(build_fact(cleaned), layout.table_path(FACT_TABLE), layout.table(FACT_TABLE))
-    fact = spark.table(layout.table(FACT_TABLE))
+    fact = layout.read(spark, FACT_TABLE)
     warehouse.save_summary(
         summaries.time_counts(fact), layout.table(TIME_COUNTS_TABLE), layout.table_path(TIME_COUNTS_TABLE)
     )
@@ -111,23 +114,24 @@ def build_warehouse(spark: SparkSession, cleaned: DataFrame, layout: Layout) ->
     )
     return reconcile.table_row_counts(
         {
-            ALBUMS_TABLE: spark.table(layout.table(ALBUMS_TABLE)),
-            TIME_COUNTS_TABLE: spark.table(layout.table(TIME_COUNTS_TABLE)),
+            ALBUMS_TABLE: layout.read(spark, ALBUMS_TABLE),
+            TIME_COUNTS_TABLE: layout.read(spark, TIME_COUNTS_TABLE),
         }
     )
 
 
-def report_set(fact: DataFrame, albums: DataFrame) -> dict[str, DataFrame]:
-    """The eight standard reports, read from the fact table and the per-track summary."""
+def report_set(fact: DataFrame, albums: DataFrame, time_counts: DataFrame) -> dict[str, DataFrame]:
+    """The eight standard reports, from the fact table only where neither summary has what they need."""
+    months = time_counts.withColumnsRenamed({"end_year": "year", "end_month": "month"})
     return {
         "release_mix": reports.release_mix(albums),
         "weekday_tempo": reports.weekday_tempo(fact),
         "country_footprint": reports.country_footprint(fact),
-        "top_tracks": reports.top_tracks(fact),
+        "top_tracks": reports.top_tracks(albums),
         "top_hits": reports.top_hits(albums),
         "album_type_volume": reports.album_type_volume(albums),
         "retention_zones": reports.retention_zones(fact),
-        "monthly_volume": reports.monthly_volume(fact),
+        "monthly_volume": reports.monthly_volume(months),
     }
 
 
@@ -136,12 +140,12 @@ def audit_and_reports(spark: SparkSession, layout: Layout) -> DataFrame:
 
     Returns the audit: played minutes per year and month on both sides.
     """
-    fact = spark.table(layout.table(FACT_TABLE))
-    time_counts = spark.table(layout.table(TIME_COUNTS_TABLE))
-    albums = spark.table(layout.table(ALBUMS_TABLE))
+    fact = layout.read(spark, FACT_TABLE)
+    time_counts = layout.read(spark, TIME_COUNTS_TABLE)
+    albums = layout.read(spark, ALBUMS_TABLE)
     audit = layout.table_path("minutes_audit")
     reconcile.reconcile_minutes(fact, time_counts).coalesce(1).write.mode("overwrite").parquet(audit)
-    warehouse.write_reports(report_set(fact, albums), layout.reports)
+    warehouse.write_reports(report_set(fact, albums, time_counts), layout.reports)
     return spark.read.parquet(audit)
 
 
@@ -153,8 +157,8 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataF
     """
     staging = clean_play_log(spark, lines, layout)
     build_warehouse(spark, staging, layout)
-    fact = spark.table(layout.table(FACT_TABLE))
-    time_counts = spark.table(layout.table(TIME_COUNTS_TABLE))
+    fact = layout.read(spark, FACT_TABLE)
+    time_counts = layout.read(spark, TIME_COUNTS_TABLE)
     status = reconcile.reconciliation_status(fact, time_counts)
     failed = status.where(F.col("status") != F.lit(reconcile.MATCH))
     # Any failing month stops the run; the first twenty name it in the error.
@@ -163,7 +167,7 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataF
         raise ReconciliationError(
             f"detail and summary disagree in {failed.count()} month(s): {[row.asDict() for row in examples]}"
         )
-    warehouse.write_reports(report_set(fact, spark.table(layout.table(ALBUMS_TABLE))), layout.reports)
+    warehouse.write_reports(report_set(fact, layout.read(spark, ALBUMS_TABLE), time_counts), layout.reports)
     return status
 
 
@@ -173,14 +177,13 @@ def run_pipeline_from_files(spark: SparkSession, src: str, layout: Layout) -> Da
 
 
 def quarantine_lines(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataFrame:
-    """Split delivered lines into quarantined lines with reasons and cleaned rows.
+    """Split delivered lines into cleaned rows and quarantined lines with reasons.
 
     One pass: every line is tagged, then written once, partitioned by outcome,
     under ``layout.quarantine``. Returns the quarantined lines read back.
     """
-    tagged = quality.tag_lines(lines)
-    out = tagged.select(
-        F.when(F.col("reason").isNull(), F.lit("cleaned")).otherwise(F.lit("quarantined")).alias("outcome"),
+    out = quality.tag_lines(lines).select(
+        F.when(F.col("kept"), F.lit("cleaned")).otherwise(F.lit("quarantined")).alias("outcome"),
         "file_name",
         "line_no",
         "reason",
@@ -189,14 +192,22 @@ def quarantine_lines(spark: SparkSession, lines: DataFrame, layout: Layout) -> D
         pseudo_bpm("track_name").alias("bpm"),
     )
     out.write.mode("overwrite").partitionBy("outcome").parquet(layout.quarantine)
-    stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(layout.quarantine)
-    return stored.where(F.col("outcome") == "quarantined").select("file_name", "line_no", "reason", "line")
+    return _sorted_out(spark, layout, "quarantined").select("file_name", "line_no", "reason", "line")
+
+
+def _sorted_out(spark: SparkSession, layout: Layout, outcome: str) -> DataFrame:
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(layout.quarantine).where(F.col("outcome") == outcome)
 
 
 def accepted_lines(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Cleaned rows written by :func:`quarantine_lines`: exactly the lines without a reason."""
-    stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(layout.quarantine)
-    return stored.where(F.col("outcome") == "cleaned").select("file_name", "line_no", *CLEANED_FIELDS)
+    """Cleaned rows written by :func:`quarantine_lines`: exactly the lines that are not quarantined."""
+    return _sorted_out(spark, layout, "cleaned").select("file_name", "line_no", *CLEANED_FIELDS)
+
+
+def line_warnings(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Cleaned rows from lines with a wrong number of fields or a bad number, which a reader may want to look at."""
+    found = _sorted_out(spark, layout, "cleaned").where(F.col("reason").isNotNull())
+    return found.select("file_name", "line_no", F.col("reason").alias("warning"), "line")
 
 
 # Jobs over a data folder, writing under a fresh folder of the session's work area
@@ -265,22 +276,26 @@ END_TO_END_RUN_SQL = LINE_FIELDS_CTE + f"""SELECT end_year AS year, end_month AS
 FROM parsed WHERE {KEPT} AND end_year IS NOT NULL GROUP BY end_year, end_month"""
 
 QUARANTINE_BAD_LINES_SQL = """WITH l AS (
-    SELECT file_name, line_no, line,
+    SELECT file_name, line_no, line, starts_with(line, chr(65279)) AS bom,
         regexp_replace(regexp_replace(line, '\\r$', ''), '^' || chr(65279), '') AS body
     FROM play_lines
 ), f AS (
     SELECT *, """ + "list_transform(" + SPLIT_FIELDS.format(body="body") + ", " + UNQUOTE + ") AS fs" + """
     FROM l
 ), r AS (
-    SELECT file_name, line_no, line, CASE
-        WHEN length(body) = 0 THEN 'empty'
-        WHEN fs[1] = 'end_time' THEN 'header'
-        WHEN len(fs) <> 16 THEN 'field_count'
-        WHEN list_bool_or([coalesce(fs[i], '') <> '' AND NOT regexp_full_match(fs[i], '-?[0-9]+')
-            for i in [2, 3, 4, 6, 7, 11, 14]]) THEN 'bad_number'
-        WHEN coalesce(fs[1], '') = '' OR coalesce(fs[14], '') = '' THEN 'missing_field'
-        WHEN TRY_CAST(fs[14] AS BIGINT) <= 30000 THEN 'short_play'
-    END AS reason
+    SELECT file_name, line_no, line,
+        (bom OR coalesce(fs[1], '') NOT IN ('', 'end_time')) AND regexp_full_match(coalesce(fs[14], ''), '-?[0-9]+')
+            AND coalesce(TRY_CAST(fs[14] AS BIGINT) > 30000, false) AS kept,
+        CASE
+            WHEN length(body) = 0 THEN 'empty'
+            WHEN fs[1] = 'end_time' THEN 'header'
+            WHEN len(fs) <> 16 THEN 'field_count'
+            WHEN list_bool_or([coalesce(fs[i], '') <> '' AND (NOT regexp_full_match(fs[i], '-?[0-9]+')
+                OR TRY_CAST(fs[i] AS BIGINT) IS NULL OR (i <> 14 AND TRY_CAST(fs[i] AS INTEGER) IS NULL))
+                for i in [2, 3, 4, 6, 7, 11, 14]]) THEN 'bad_number'
+            WHEN coalesce(fs[1], '') = '' OR coalesce(fs[14], '') = '' THEN 'missing_field'
+            ELSE 'short_play'
+        END AS reason
     FROM f
 )
-SELECT file_name, line_no, reason, line FROM r WHERE reason IS NOT NULL"""
+SELECT file_name, line_no, reason, line FROM r WHERE NOT kept"""

@@ -2,7 +2,6 @@
 
 import csv
 import io
-import re
 from collections import Counter
 
 import pytest
@@ -12,8 +11,7 @@ from encore.plans import loads, pipeline, quality_reports
 from encore.sources.tables import read_play_lines, read_table
 from tests.helpers import plain_bpm, plain_split, rows_of
 
-_INTEGER = re.compile(r"-?[0-9]+")
-_CHECKED = [1, 2, 3, 5, 6, 10, 13]
+_NUMBERS = [1, 2, 3, 5, 6, 10, 13]
 
 
 def _lines(spark, data_dir):
@@ -25,6 +23,8 @@ def _kept(values):
 
 
 def plain_reason(line: str):
+    """What is wrong with a line: the first fault of its text, or that the play is too short."""
+    values = plain_split(line, keep_bom=False)
     if line.endswith("\r"):
         line = line[:-1]
     if line.startswith("﻿"):
@@ -36,13 +36,11 @@ def plain_reason(line: str):
         return "header"
     if len(fields) != 16:
         return "field_count"
-    if any(fields[i] != "" and not _INTEGER.fullmatch(fields[i]) for i in _CHECKED):
+    if any(fields[i] != "" and values[i] is None for i in _NUMBERS):
         return "bad_number"
     if fields[0] == "" or fields[13] == "":
         return "missing_field"
-    if int(fields[13]) <= 30000:
-        return "short_play"
-    return None
+    return "short_play"
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -72,20 +70,43 @@ def test_quarantine_reasons(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     expected = Counter()
     for file_name, line_no, line in _lines(spark, data_dir):
-        reason = plain_reason(line)
-        if reason:
-            expected[(file_name, line_no, reason, line)] += 1
+        if not _kept(plain_split(line)):
+            expected[(file_name, line_no, plain_reason(line), line)] += 1
     assert rows_of(quality.quarantined_lines(read_play_lines(spark, data_dir))) == expected
 
 
-def test_quarantine_job_splits_lines(spark, small_dir, scratch_dir):
+# Made-up lines around the rules: what each is set aside for, or the warning that its play carries.
+PLAY = "04/07/2025 10:05,2025,4,7,Monday,10,2,A,T,First,2020,KR,Single,{},,"
+SORTED_LINES = [
+    (PLAY.format(40000), "cleaned", None),
+    (PLAY.format(40000) + ",extra", "cleaned", "field_count"),
+    (PLAY.format(40000).rstrip(","), "cleaned", "field_count"),
+    (PLAY.format(40000).replace("2020", "unknown"), "cleaned", "bad_number"),
+    (PLAY.format(40000).replace("2020", "99999999999"), "cleaned", "bad_number"),
+    ("﻿" + PLAY.format(40000)[16:], "cleaned", None),
+    (PLAY.format(40000)[16:], "quarantined", "missing_field"),
+    (PLAY.format("9" * 25), "quarantined", "bad_number"),
+    (PLAY.format("1.5"), "quarantined", "bad_number"),
+    (PLAY.format(""), "quarantined", "missing_field"),
+    (PLAY.format(30000) + "\r", "quarantined", "short_play"),
+    (PLAY.format(-40000), "quarantined", "short_play"),
+    (PLAY.format(30000) + ",extra", "quarantined", "field_count"),
+    ("﻿end_time,end_year", "quarantined", "header"),
+    ("﻿", "quarantined", "empty"),
+    ("\r", "quarantined", "empty"),
+    ("", "quarantined", "empty"),
+]
+
+
+def test_quarantine_sorts_lines_and_lists_warnings(spark, scratch_dir):
     layout = pipeline.Layout(scratch_dir)
-    lines = read_play_lines(spark, small_dir)
-    quarantined = pipeline.quarantine_lines(spark, lines, layout)
-    accepted = pipeline.accepted_lines(spark, layout)
-    assert quarantined.count() + accepted.count() == lines.count()
-    good = {(f, n) for f, n, line in _lines(spark, small_dir) if plain_reason(line) is None}
-    assert {(r.file_name, r.line_no) for r in accepted.collect()} == good
+    rows = [("f", i, line) for i, (line, _, _) in enumerate(SORTED_LINES)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    quarantined = {row.line_no: row.reason for row in pipeline.quarantine_lines(spark, lines, layout).collect()}
+    assert quarantined == {i: reason for i, (_, outcome, reason) in enumerate(SORTED_LINES) if outcome == "quarantined"}
+    assert {row.line_no for row in pipeline.accepted_lines(spark, layout).collect()} == set(range(len(rows))) - set(quarantined)
+    warnings = {row.line_no: row.warning for row in pipeline.line_warnings(spark, layout).collect()}
+    assert warnings == {i: reason for i, (_, outcome, reason) in enumerate(SORTED_LINES) if outcome == "cleaned" and reason}
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])

@@ -66,3 +66,16 @@ def test_tokenizer_runs_once_per_line(spark, small_dir):
     lines = read_play_lines(spark, small_dir)
     assert _plan(pipeline.clean_lines(lines)).count("from_csv(") == 1
     assert _plan(quality.quarantined_lines(lines)).count("from_csv(") == 1
+
+
+def test_reports_read_summaries_where_they_can(spark, small_dir, scratch_dir):
+    from encore.operators import reports
+    from encore.plans import pipeline
+
+    layout = pipeline.Layout(scratch_dir, db="report_plans")
+    pipeline.build_warehouse(spark, warehouse_views.clean_plays(spark, small_dir), layout)
+    fact, albums, hours = (layout.read(spark, name) for name in (pipeline.FACT_TABLE, pipeline.ALBUMS_TABLE, pipeline.TIME_COUNTS_TABLE))
+    found = pipeline.report_set(fact, albums, hours)
+    assert sum(pipeline.FACT_TABLE in _plan(report) for report in found.values()) == 3
+    assert found["top_tracks"].collect() == reports.top_tracks(fact).collect()
+    assert found["monthly_volume"].collect() == reports.monthly_volume(fact).collect()
