@@ -1,6 +1,6 @@
 """Approximate reports: distinct titles, quantiles and heavy hitters.
 
-These use mergeable summaries (HyperLogLog++ registers, quantile sketches) that
+These use mergeable summaries (HyperLogLog++ registers, quantile and frequency sketches) that
 Spark builds per task and merges after the shuffle, so cost does not depend on
 how many rows one month or format holds.
 """
@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.ranking import top_k
-
 # Relative standard deviation of the distinct-count sketch (1%).
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10000
+# Titles that the heavy-hitter sketch follows.
+FOLLOWED_TITLES = 20_000
 
 
 def approx_distinct_tracks_per_month(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -26,15 +26,14 @@ def approx_distinct_tracks_per_month(fact: DataFrame, rsd: float = DISTINCT_RSD)
     )
 
 
-def approx_top_tracks(fact: DataFrame, k: int = 15) -> DataFrame:
+def approx_top_tracks(fact: DataFrame, k: int = 15, followed: int = FOLLOWED_TITLES) -> DataFrame:
     """Most played titles with their play estimates, in one pass over the rows.
 
-    Counts are combined per task before the shuffle, so only one row per title
-    and task crosses the network and hot titles cost nothing extra. The counts
-    are exact, which is within any error bound.
+    Each task follows a fixed number of frequent titles, whose counts are then merged. However many titles there
+    are, no count is more than 3.5 / ``followed`` of all plays too high, and none is too low.
     """
-    counts = fact.groupBy("track_name").agg(F.count(F.lit(1)).cast("double").alias("est_plays"))
-    return top_k(counts, "est_plays", k, ties=["track_name"])
+    top = fact.agg(F.expr(f"approx_top_k(track_name, {int(k)}, {int(followed)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("track_name"), F.col("count").cast("double").alias("est_plays"))
 
 
 def play_duration_quantiles(

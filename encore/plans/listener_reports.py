@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.expressions import SHORT_PLAY_MS
-from encore.operators import listeners, recommendations
+from encore.operators import listeners, periods, recommendations
 from encore.schemas import FACT_PARTITIONS
 from encore.session import checkpoint_root, work_area
 from encore.sources.tables import read_table
@@ -81,6 +81,26 @@ def track_recommendations(spark: SparkSession, data_dir: str, until: str = "2026
     return recommendations.recommend_titles(recommendations.plays_before(exports, until))
 
 
+def store_months(months: DataFrame, path: str) -> DataFrame:
+    """Store the summaries of `months`, replacing those of the same months, and return all that are stored."""
+    overwrite_partitions(months, path, ["month"])
+    return months.sparkSession.read.schema(months.schema).parquet(path)
+
+
+def period_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listeners, titles and albums each span of months reached, and how many listeners stayed."""
+    plays = periods.plays_by_month(read_table(spark, data_dir, "listener_plays"))
+    months = store_months(periods.reach_of_months(plays), f"{work_area(spark, 'period_reach')}/months")
+    return periods.reach_of_spans(months)
+
+
+def period_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most played titles of each span of months."""
+    plays = periods.plays_by_month(read_table(spark, data_dir, "listener_plays"))
+    months = store_months(periods.titles_of_months(plays), f"{work_area(spark, 'period_charts')}/months")
+    return periods.charts_of_spans(months)
+
+
 # Plain-SQL statements of the jobs' results (see encore.plans.sql_text).
 
 _CURRENT_CTE = """WITH current AS (
@@ -122,3 +142,13 @@ SELECT year(cohort)::INTEGER AS cohort_year, month(cohort)::INTEGER AS cohort_mo
     date_diff('month', cohort, month)::INTEGER AS months_since_first, any_value(cohort_listeners) AS cohort_listeners,
     count(*) AS active_listeners, 100.0::DOUBLE * count(*) / any_value(cohort_listeners) AS retention_pct
 FROM active JOIN firsts USING (listener_id) JOIN sizes USING (cohort) GROUP BY cohort, month"""
+
+# Exact numbers; the job's estimates equal them while a sketch has room for all values.
+PERIOD_REACH_SQL = _CURRENT_CTE + """, dated AS (SELECT *, date_trunc('month', ended)::DATE AS month FROM counted
+), months AS (SELECT DISTINCT month FROM dated
+), ends AS (SELECT DISTINCT month, listener_id FROM dated)
+SELECT a.month AS first_month, b.month AS last_month, count(DISTINCT listener_id)::DOUBLE AS listeners,
+    count(DISTINCT track_name)::DOUBLE AS tracks, count(DISTINCT album_name)::DOUBLE AS albums,
+    (SELECT count(*) FROM ends x JOIN ends y USING (listener_id) WHERE x.month = a.month AND y.month = b.month)::DOUBLE AS kept_listeners
+FROM months a JOIN months b ON a.month <= b.month JOIN dated d ON d.month BETWEEN a.month AND b.month
+GROUP BY a.month, b.month"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import approximate, decay, reports, summaries, variance
-from encore.operators.cleaning import clean_plays, fact_from_plays
+from encore.operators.cleaning import build_fact, clean_plays, fact_from_plays
 from encore.plans.sql_text import FACT_CTE, WEEKDAY_ORDER, ZONE, ratio
 from encore.sources.tables import read_plays
 
@@ -134,6 +134,14 @@ def album_decay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return decay.album_decay_curve(fact_rows(spark, data_dir))
 
 
+def album_fade_rates(
+    spark: SparkSession, data_dir: str, first: tuple[int, int] = (2025, 4), last: tuple[int, int] = (2026, 4)
+) -> DataFrame:
+    """How fast each album's monthly plays fade within the log's period."""
+    plays = clean_plays(read_plays(spark, data_dir))
+    return decay.album_fade_rates(build_fact(plays), first, last)
+
+
 def post_release_decay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return decay.post_release_decay_model(fact_rows(spark, data_dir))
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from encore.operators import decay
+from encore.operators import approximate, decay
 from encore.plans import play_reports
 
 
@@ -77,3 +77,48 @@ def test_decay_is_measured_from_the_release(spark):
     assert (got["ancient"].fit, got["thin"].fit) == ("too old", "too few months")
     assert got["ancient"].monthly_retention is None
     assert got["early"].months_fitted == 2
+
+
+def test_many_titles_fit_a_small_sketch(spark):
+    """One title in fifty plays among 40,000 others, with room for 256."""
+    rows = spark.range(200_000).selectExpr("if(id % 50 = 0, 'hit', concat('t', id % 40000)) AS track_name").repartition(7)
+    (top,) = approximate.approx_top_tracks(rows, k=1, followed=256).collect()
+    assert top.track_name == "hit" and 4000 <= top.est_plays <= 4000 + 200_000 * 3.5 / 256
+
+
+def _likelihood(series, level, factor):
+    """Poisson log-likelihood of a series, without the part that does not depend on the fit."""
+    return sum(y * (math.log(level) + t * math.log(factor)) - level * factor**t for t, y in enumerate(series))
+
+
+FADING = {
+    "exact": [1024, 512, 256, 128, 64, 32],
+    "silent": [900, 0, 30, 0, 0, 1],
+    "rising": [1, 0, 4, 0, 0, 900],
+    "two": [3, 0, 0, 0, 0, 3],
+    "late": [7, 2, 0],
+    "once": [5, 0, 0, 0, 0, 0],
+    "last": [5],
+    "outside": [],
+}
+
+
+def test_fade_rates_are_the_most_likely(spark):
+    rows = [("outside", 2025, 12), ("outside", 2026, 7), ("outside", 2026, None), (None, 2026, 3), ("late", 2025, 12)]
+    for album, series in FADING.items():
+        for t, plays in enumerate(series):
+            rows += [(album, 2026, 7 - len(series) + t)] * plays
+    fact = spark.createDataFrame(rows, "album_name string, year int, month int").repartition(3)
+    found = {row.album_name: row for row in decay.album_fade_rates(fact, (2026, 1), (2026, 6)).collect()}
+    assert set(found) == set(FADING) - {"outside"}
+    for album, row in found.items():
+        series = FADING[album]
+        assert (row.months, row.plays) == (len(series), sum(series))
+        if sum(plays > 0 for plays in series) == 1:
+            assert (row.start_level, row.monthly_factor) == (None, None)
+            continue
+        best = _likelihood(series, row.start_level, row.monthly_factor)
+        for level, factor in ((1.001, 1), (0.999, 1), (1, 1.001), (1, 0.999), (1.001, 0.999), (0.999, 1.001)):
+            assert _likelihood(series, row.start_level * level, row.monthly_factor * factor) < best
+    assert found["exact"].start_level == pytest.approx(1024, rel=1e-12)
+    assert found["exact"].monthly_factor == pytest.approx(0.5, rel=1e-12)
