@@ -10,7 +10,9 @@ leaves out everything that cannot reach the threshold:
 3. Rows that meet in a column are compared by size and by a 256-bit parity sketch. The sketches of
    two sets differ in no more bits than the sets differ in shingles, so a pair that fails here is
    surely dissimilar.
-4. For the pairs left, the overlap of the full sets is counted.
+4. The pairs left are compared once more in the same way, by sketches as long as their sets ask for. These
+   leave few pairs that are not similar.
+5. For the pairs left, the overlap of the full sets is counted.
 
 Large groups of near copies would still give a pair for any two members. So each column first
 compares its rows with one of them only. Components of those links are found, and the second pass
@@ -93,8 +95,40 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(row.cells, np.int64) for row in parts.orderBy("chunk").collect()])
 
 
+def parity_sketches(owner: np.ndarray, shingle: np.ndarray, size: np.ndarray) -> pa.Array:
+    """For each set, which of its cells hold an odd number of shingles; it has two to four cells for each shingle."""
+    cells = np.maximum(8, 1 << np.ceil(np.log2(np.maximum(2 * size, 1))).astype(np.int64))
+    ends = np.cumsum(cells)
+    cell = (ends - cells)[owner] + (mix(shingle) & (cells[owner] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits(np.bincount(cell, minlength=ends[-1] if len(ends) else 0).astype(np.uint8) & 1, bitorder="little")
+    offsets = np.concatenate([[0], ends // 8]).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(odd)])
+
+
+def differing_cells(a: bytes, b: bytes) -> int:
+    """In how many cells two parity sketches differ, after folding the longer one; no more than the sets differ in shingles."""
+    x, y = int.from_bytes(a, "little"), int.from_bytes(b, "little")
+    long, short = 8 * max(len(a), len(b)), 8 * min(len(a), len(b))
+    while long > short:
+        long //= 2
+        half = (1 << long) - 1
+        x, y = (x & half) ^ (x >> long), (y & half) ^ (y >> long)
+    return (x ^ y).bit_count()
+
+
+def _close(percent: int) -> Callable[[str, str, str, str], Column]:
+    """Whether sketches and sizes of two sets leave room for a link."""
+
+    @F.arrow_udf("boolean")
+    def close(a: pa.Array, b: pa.Array, na: pa.Array, nb: pa.Array) -> pa.Array:
+        differ = np.array([differing_cells(x, y) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], np.int64)
+        return pa.array(differ * (100 + percent) <= (na.to_numpy() + nb.to_numpy()) * (100 - percent))
+
+    return close
+
+
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: set size, a 128-bit signature of the set, its parity sketch and its rarest shingles."""
+    """Per document: set size, a 128-bit signature of the set, its parity sketches and its rarest shingles."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, width))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,12 +151,13 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     "n_shingles": pa.array(size),
                     "signature": [row.tobytes() if n else None for row, n in zip(sums, size, strict=True)],
                     **{name: parity[:, i] for i, name in enumerate(_PARITY)},
+                    "sketch": parity_sketches(owner, shingle, size),
                     "rare": pa.ListArray.from_arrays(np.cumsum([0, *keep]).astype(np.int32), rare),
                 }
             )
 
     parity = ", ".join(f"{name} long" for name in _PARITY)
-    layout = f"doc_id long, n_shingles long, signature binary, {parity}, rare array<long>"
+    layout = f"doc_id long, n_shingles long, signature binary, {parity}, sketch binary, rare array<long>"
     return stored(docs.select("doc_id", "text").mapInArrow(profile, layout), "near_duplicates")
 
 
@@ -207,13 +242,19 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     meet = F.col("x.column") == F.col("y.column")
     able = x.join(y, meet & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent), "left_semi")
     matrix = stored(able, "near_duplicates")
-    texts = stored(_texts_of(docs, matrix.select("node").distinct()).dropDuplicates(["node"]), "near_duplicates")
-    similar = _similar(width, percent)
+    sketches = rows.select("doc_id", "sketch", "n_shingles").join(matrix.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    sketches = stored(sketches.dropDuplicates(["doc_id"]), "near_duplicates")
+    close, similar = _close(percent), _similar(width, percent)
 
     def links(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) whose full sets overlap enough."""
+        a, b = sketches.toDF("a", "sketch_a", "n_a"), sketches.toDF("b", "sketch_b", "n_b")
+        sketched = pairs.join(a, "a").join(b, "b").where(close("sketch_a", "sketch_b", "n_a", "n_b"))
+        likely = stored(sketched.select("a", "b"), "near_duplicates")
+        # Both joins read one shuffle of the texts.
+        texts = _texts_of(docs, likely.select(F.explode(F.array("a", "b")).alias("node"))).dropDuplicates(["node"])
         a, b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-        return pairs.join(a, "a").join(b, "b").where(similar("text_a", "text_b")).select("a", "b")
+        return likely.join(a, "a").join(b, "b").where(similar("text_a", "text_b")).select("a", "b")
 
     # First pass: each column compares its rows with one of them, a different one in every column.
     x, y = matrix.alias("x"), matrix.alias("y")

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,20 @@ def components_by_hand(texts, width, percent):
     return {i: (len(sets[i]), lowest[i]) for i in sets}
 
 
+def test_parity_sketches_never_differ_more_than_their_sets():
+    rng = random.Random(2)
+    sets = [set(), {5}] + [set(rng.sample(range(3000), n)) for n in (3, 40, 41, 300, 700, 1500)]
+    sets += [sets[-1] | set(range(3000, 3100)), sets[-2] - set(range(900))]
+    owner = np.concatenate([np.full(len(values), i) for i, values in enumerate(sets)]).astype(np.int64)
+    shingles = np.array([value for values in sets for value in values], np.uint64)
+    sketches = near_duplicates.parity_sketches(owner, shingles, np.array([len(values) for values in sets])).to_pylist()
+    for a, x in zip(sets, sketches, strict=True):
+        for b, y in zip(sets, sketches, strict=True):
+            differ = near_duplicates.differing_cells(x, y)
+            assert differ <= len(a ^ b) and differ % 2 == len(a ^ b) % 2
+            assert differ >= len(a ^ b) * 0.5 or len(a) > 2 * len(b) or len(b) > 2 * len(a)
+
+
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80), (1, 50)])
 def test_near_duplicates_lose_no_link(docs, texts, width, percent):
     got = near_duplicates.similar_documents(docs, width, percent).collect()
