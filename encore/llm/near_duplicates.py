@@ -96,8 +96,8 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def parity_sketches(owner: np.ndarray, shingle: np.ndarray, size: np.ndarray) -> pa.Array:
-    """For each set, which of its cells hold an odd number of shingles; it has two to four cells for each shingle."""
-    cells = np.maximum(8, 1 << np.ceil(np.log2(np.maximum(2 * size, 1))).astype(np.int64))
+    """For each set, which of its cells hold an odd number of shingles; it has one to two cells for each shingle."""
+    cells = np.maximum(8, 1 << np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
     ends = np.cumsum(cells)
     cell = (ends - cells)[owner] + (mix(shingle) & (cells[owner] - 1).astype(np.uint64)).astype(np.int64)
     odd = np.packbits(np.bincount(cell, minlength=ends[-1] if len(ends) else 0).astype(np.uint8) & 1, bitorder="little")
@@ -257,21 +257,24 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         return likely.join(a, "a").join(b, "b").where(similar("text_a", "text_b")).select("a", "b")
 
     # First pass: each column compares its rows with one of them, a different one in every column.
-    x, y = matrix.alias("x"), matrix.alias("y")
+    # Both sides of the join read one shuffle, as nothing in it is null that only one of them would leave out.
+    columns = matrix.where(" AND ".join(f"{name} IS NOT NULL" for name in matrix.columns)).repartition("column")
     row = F.struct(F.xxhash64("column", "node").alias("draw"), "node", "n", *_PARITY)
-    chosen = stored(matrix.groupBy("column").agg(F.min(row).alias("row")).select("column", "row.*"), "near_duplicates")
-    to_chosen = x.join(chosen.alias("y"), meet & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
+    chosen = columns.groupBy("column").agg(F.min(row).alias("row")).select("column", "row.*")
+    to_chosen = columns.alias("x").join(chosen.alias("y"), meet & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
     offers = to_chosen.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     first = stored(links(offers), "near_duplicates")
     joined = connected_components(first)
 
-    # Second pass: rows of different components. Each row knows its first columns; a pair that has one of
-    # them in common counts there only, instead of in every column where it meets.
-    columns = matrix.groupBy("node").agg(F.slice(F.array_sort(F.collect_set("column")), 1, KNOWN_COLUMNS).alias("columns"))
-    grouped = matrix.join(columns, "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    grouped = stored(grouped, "near_duplicates")
-    mixed = grouped.groupBy("column").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    grouped = stored(grouped.join(mixed.select("column"), "column"), "near_duplicates")
+    # Second pass: columns that hold rows of different components. Both sides of the join read one shuffle.
+    component = F.coalesce("component", "node").alias("component")
+    placed = matrix.select("column", "node").join(joined, "node", "left").select("column", "node", component).repartition("column")
+    mixed = placed.groupBy("column").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = stored(placed.join(mixed.select("column"), "column"), "near_duplicates")
+    # Each row knows the first of these columns that it is in; a pair that has one of them in common counts there
+    # only, instead of in every column where it meets.
+    known = placed.groupBy("node").agg(F.slice(F.array_sort(F.collect_set("column")), 1, KNOWN_COLUMNS).alias("columns"))
+    grouped = stored(placed.join(known.join(facts, "node"), "node"), "near_duplicates")
     x, y = grouped.alias("x"), grouped.alias("y")
     apart = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
     once = F.coalesce(F.array_min(F.array_intersect("x.columns", "y.columns")), "x.column") == F.col("x.column")

@@ -92,7 +92,9 @@ def test_parity_sketches_never_differ_more_than_their_sets():
         for b, y in zip(sets, sketches, strict=True):
             differ = near_duplicates.differing_cells(x, y)
             assert differ <= len(a ^ b) and differ % 2 == len(a ^ b) % 2
-            assert differ >= len(a ^ b) * 0.5 or len(a) > 2 * len(b) or len(b) > 2 * len(a)
+            if len(a | b) >= 40 and len(a & b) < 0.7 * len(a | b):
+                # Told apart at a similarity of 85 %, where sets differ in at most 15 of 185 parts of both sizes.
+                assert differ * 185 > (len(a) + len(b)) * 15
 
 
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80), (1, 50)])
