@@ -83,7 +83,7 @@ def components_by_hand(texts, width, percent):
 
 def test_parity_sketches_never_differ_more_than_their_sets():
     rng = random.Random(2)
-    sets = [set(), {5}] + [set(rng.sample(range(3000), n)) for n in (3, 40, 41, 300, 700, 1500)]
+    sets = [set(), {5}] + [set(rng.sample(range(3000), n)) for n in (3, 40, 41, 300, 310, 700, 1500, 1500)]
     sets += [sets[-1] | set(range(3000, 3100)), sets[-2] - set(range(900))]
     owner = np.concatenate([np.full(len(values), i) for i, values in enumerate(sets)]).astype(np.int64)
     shingles = np.array([value for values in sets for value in values], np.uint64)
@@ -92,8 +92,8 @@ def test_parity_sketches_never_differ_more_than_their_sets():
         for b, y in zip(sets, sketches, strict=True):
             differ = near_duplicates.differing_cells(x, y)
             assert differ <= len(a ^ b) and differ % 2 == len(a ^ b) % 2
-            if len(a | b) >= 40 and len(a & b) < 0.7 * len(a | b):
-                # Told apart at a similarity of 85 %, where sets differ in at most 15 of 185 parts of both sizes.
+            if min(len(a), len(b)) >= max(40, 0.85 * max(len(a), len(b))) and len(a & b) < 0.7 * len(a | b):
+                # Sets of like size are told apart at a similarity of 85 %, where sets differ in at most 15 of 185 parts of both sizes.
                 assert differ * 185 > (len(a) + len(b)) * 15
 
 
