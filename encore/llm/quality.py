@@ -38,6 +38,8 @@ LIMITS = np.array(
         (-1, 0, 0.03, 0.10),  # share of words that repeat the word before
     ]
 )
+# Largest share of good text that fails any one check.
+MOST_GOOD_FAILING = 0.01
 _SYMBOLS = np.array([33 <= i < 127 and not chr(i).isalnum() and chr(i) not in ".,;:'\"()-" for i in range(256)])
 _CAPITALS = np.array([65 <= i < 91 for i in range(256)])
 _LATIN = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
@@ -46,7 +48,10 @@ _LATIN = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
 def measures(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What the checks look at, by text; and the distinct cells of its words, with the text's index."""
     words = split_words(texts, lower=True, separators=LETTERS)
-    owner, lengths = words.text_of_word(), words.ends - words.starts
+    owner = words.text_of_word()
+    # Letters, not bytes: those that go on with a character in UTF-8 don't count.
+    letters = np.concatenate([[0], np.cumsum((np.frombuffer(words.joined, np.uint8) & 0xC0) != 0x80)])
+    lengths = letters[words.ends] - letters[words.starts]
     n_words = np.diff(words.bounds)
     size = np.array([len(text) for text in texts])
     starts = np.cumsum(size + 1) - size - 1
@@ -86,7 +91,9 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
     """Expectation-maximisation over vote patterns and how many documents have each.
 
     Bad text comes in kinds that pass most checks, so besides good text there is one kind of bad text for
-    each check, which always votes against it. At the start a text is taken as bad if any check says so.
+    each check, which always votes against it. At the start a text is taken as bad if any check says so. The outer
+    limits of the checks are wide, so each holds for nearly all good text; without that knowledge, one kind of bad text
+    could as well be good text that often fails one check.
     Returns each pattern's probability of good text, and how often each check votes bad, nothing and
     good on good text and on each kind of bad text (kind by check by vote).
     """
@@ -103,6 +110,9 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
         weight = kinds.T * counts
         seen = np.einsum("cp,pkv->ckv", weight, cast) + imagined
         rates = seen / seen.sum(axis=2, keepdims=True)
+        failing = np.minimum(rates[0, :, 0], MOST_GOOD_FAILING)
+        rates[0] *= ((1 - failing) / (1 - rates[0, :, 0]))[:, None]
+        rates[0, :, 0] = failing
         sizes = (weight.sum(axis=1) + 1) / (weight.sum() + len(weight))
         likely = np.log(sizes) + np.einsum("pkv,ckv->pc", cast, np.log(rates))
         kinds = possible * np.exp(likely - np.where(possible, likely, -np.inf).max(axis=1, keepdims=True))
