@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.expressions import SHORT_PLAY_MS
-from encore.operators import listeners, periods, recommendations
+from encore.operators import closes, listeners, periods, playlists, recommendations
 from encore.schemas import FACT_PARTITIONS
 from encore.session import checkpoint_root, work_area
 from encore.sources.tables import read_table
@@ -101,6 +101,47 @@ def period_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.charts_of_spans(months)
 
 
+def titles_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of titles that share sessions, and how much more often than chance they do."""
+    return playlists.titles_together(read_table(spark, data_dir, "listener_plays"))
+
+
+CLOSE_SCHEMA = (
+    "year int, month int, plays long, played_ms long, plays_change long, played_ms_change long, close_year int, close_month int"
+)
+
+
+def read_closes(spark: SparkSession, path: str) -> DataFrame:
+    """Everything that the closes below ``path`` published."""
+    return spark.read.schema(CLOSE_SCHEMA).parquet(path).select(
+        "close_year", "close_month", "year", "month", "plays", "played_ms", "plays_change", "played_ms_change"
+    )
+
+
+def publish_closes(exports: DataFrame, path: str, first: str | None = None, last: str | None = None) -> None:
+    """Store the closes of the months from ``first`` to ``last`` (like 2025-04) in which rows arrived.
+
+    Without bounds, all of them. Each close is a partition of its own and other closes stay as they are.
+    Rows that arrived later have no influence, so closing a month again, also after a stop halfway, stores the same rows.
+    """
+    spark = exports.sparkSession
+    number = lambda text: int(text[:4]) * 12 + int(text[5:7]) - 1
+    arrived = closes.month_number(F.col("arrived_at"))
+    known = exports if last is None else exports.where(arrived <= number(last))
+    months = sorted(row[0] for row in known.select(arrived.alias("close")).distinct().collect())
+    due = [month for month in months if first is None or month >= number(first)]
+    spark.createDataFrame([], CLOSE_SCHEMA).write.mode("append").partitionBy("close_year", "close_month").parquet(path)
+    if due:
+        overwrite_partitions(closes.totals_at_closes(closes.changes_by_close(known), due), path, ["close_year", "close_month"])
+
+
+def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listening totals as published at every month's end, with what each close restated."""
+    path = f"{work_area(spark, 'monthly_close')}/closes"
+    publish_closes(read_table(spark, data_dir, "listener_plays"), path)
+    return read_closes(spark, path)
+
+
 # Plain-SQL statements of the jobs' results (see encore.plans.sql_text).
 
 _CURRENT_CTE = """WITH current AS (
@@ -115,8 +156,8 @@ SELECT play_id, revision, listener_id, ended_at, track_name, album_name, played_
     year(ended)::INTEGER AS year, month(ended)::INTEGER AS month
 FROM current WHERE ended_at IS NOT NULL AND played_ms > 30000"""
 
-LISTENING_SESSIONS_SQL = _CURRENT_CTE + """, spans AS (
-    SELECT listener_id, play_id, played_ms, ended, ended - to_milliseconds(played_ms) AS started FROM counted
+_NUMBERED_CTE = _CURRENT_CTE + """, spans AS (
+    SELECT listener_id, play_id, track_name, played_ms, ended, ended - to_milliseconds(played_ms) AS started FROM counted
 ), marked AS (
     SELECT *, max(ended) OVER (PARTITION BY listener_id ORDER BY started, play_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
     FROM spans
@@ -124,13 +165,50 @@ LISTENING_SESSIONS_SQL = _CURRENT_CTE + """, spans AS (
     SELECT *, sum(CASE WHEN latest IS NULL OR started > latest + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
         OVER (PARTITION BY listener_id ORDER BY started, play_id ROWS UNBOUNDED PRECEDING) AS session
     FROM marked
-), sessions AS (
+)"""
+
+LISTENING_SESSIONS_SQL = _NUMBERED_CTE + """, sessions AS (
     SELECT max(ended) AS ended, count(*) AS plays, sum(played_ms) AS ms FROM numbered GROUP BY listener_id, session
 )
 SELECT year(ended)::INTEGER AS year, month(ended)::INTEGER AS month, count(*) AS sessions,
     sum(plays)::DOUBLE / count(*) AS mean_plays, sum(ms)::DOUBLE / 60000 / count(*) AS mean_minutes
 FROM sessions GROUP BY 1, 2"""
 
+TITLES_PLAYED_TOGETHER_SQL = _NUMBERED_CTE + """, held AS (
+    SELECT DISTINCT listener_id, session, track_name FROM numbered WHERE track_name IS NOT NULL
+), titles AS (
+    SELECT track_name, count(*) AS n FROM held GROUP BY track_name
+), pairs AS (
+    SELECT a.track_name AS track_a, b.track_name AS track_b, count(*) AS n
+    FROM held a JOIN held b ON a.listener_id = b.listener_id AND a.session = b.session AND a.track_name < b.track_name
+    GROUP BY 1, 2
+)
+SELECT track_a, track_b, p.n AS sessions_together,
+    p.n::DOUBLE * (SELECT count(*) FROM (SELECT DISTINCT listener_id, session FROM numbered)) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs p JOIN titles a ON a.track_name = track_a JOIN titles b ON b.track_name = track_b"""
+
+MONTHLY_CLOSE_SQL = """WITH arrivals AS (
+    SELECT DISTINCT play_id, revision, ended_at AT TIME ZONE 'UTC' AS ended, played_ms,
+        date_trunc('month', arrived_at AT TIME ZONE 'UTC') AS arrived
+    FROM listener_plays
+), closes AS (
+    SELECT arrived AS closed, lag(arrived) OVER (ORDER BY arrived) AS preceding FROM (SELECT DISTINCT arrived FROM arrivals)
+), known AS (
+    SELECT DISTINCT closed, play_id, revision, ended, played_ms FROM closes JOIN arrivals ON arrived <= closed
+    QUALIFY rank() OVER (PARTITION BY closed, play_id ORDER BY revision DESC) = 1
+), totals AS (
+    SELECT closed, date_trunc('month', ended) AS played, count(*) AS plays, sum(played_ms) AS ms
+    FROM known WHERE ended IS NOT NULL AND played_ms > 30000 GROUP BY 1, 2
+), listed AS (
+    SELECT closed, preceding, played FROM closes JOIN (SELECT played, min(closed) AS since FROM totals GROUP BY played) ON closed >= since
+)
+SELECT year(l.closed)::INTEGER AS close_year, month(l.closed)::INTEGER AS close_month,
+    year(l.played)::INTEGER AS year, month(l.played)::INTEGER AS month,
+    coalesce(n.plays, 0) AS plays, coalesce(n.ms, 0)::BIGINT AS played_ms,
+    coalesce(n.plays, 0) - coalesce(o.plays, 0) AS plays_change, (coalesce(n.ms, 0) - coalesce(o.ms, 0))::BIGINT AS played_ms_change
+FROM listed l LEFT JOIN totals n ON n.closed = l.closed AND n.played = l.played
+LEFT JOIN totals o ON o.closed = l.preceding AND o.played = l.played"""
+
 LISTENER_COHORT_RETENTION_SQL = _CURRENT_CTE + """, active AS (
     SELECT DISTINCT listener_id, date_trunc('month', ended) AS month FROM counted
 ), firsts AS (
