@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.expressions import SHORT_PLAY_MS
-from encore.operators import closes, listeners, periods, playlists, recommendations
+from encore.operators import closes, listeners, pauses, periods, playlists, recommendations
 from encore.schemas import FACT_PARTITIONS
 from encore.session import checkpoint_root, work_area
 from encore.sources.tables import read_table
@@ -106,6 +106,11 @@ def titles_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return playlists.titles_together(read_table(spark, data_dir, "listener_plays"))
 
 
+def pause_forecast(spark: SparkSession, data_dir: str, until: str = "2026-03-01") -> DataFrame:
+    """How likely each listener known before `until` is to play nothing in the month that begins there."""
+    return pauses.pause_probabilities(read_table(spark, data_dir, "listener_plays"), until)
+
+
 CLOSE_SCHEMA = (
     "year int, month int, plays long, played_ms long, plays_change long, played_ms_change long, close_year int, close_month int"
 )
