@@ -11,6 +11,7 @@ from encore.schemas import FACT_PARTITIONS
 from encore.session import checkpoint_root, work_area
 from encore.sources.tables import read_table
 from encore.sources.warehouse import overwrite_partitions
+from encore.streaming import corrections
 
 VERSION_FIELDS = ["play_id", "revision", "listener_id", "ended_at", "track_name", "album_name", "played_ms"]
 VERSION_SCHEMA = (
@@ -147,6 +148,15 @@ def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_closes(spark, path)
 
 
+def stream_corrected_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, played time and late plays of every hour, kept up to date from a stream of play versions."""
+    root = work_area(spark, "stream_corrected_hours")
+    # As a pattern, the path may be one file as well as a folder of files.
+    versions = corrections.read_version_stream(spark, f"{data_dir.rstrip('/')}/listener_plays.parque[t]")
+    corrections.start_corrected_hours(versions, f"{root}/hours", f"{root}/checkpoint").awaitTermination()
+    return corrections.read_corrected_hours(spark, f"{root}/hours")
+
+
 # Plain-SQL statements of the jobs' results (see encore.plans.sql_text).
 
 _CURRENT_CTE = """WITH current AS (
@@ -192,6 +202,14 @@ SELECT track_a, track_b, p.n AS sessions_together,
     p.n::DOUBLE * (SELECT count(*) FROM (SELECT DISTINCT listener_id, session FROM numbered)) / (a.n::DOUBLE * b.n) AS lift
 FROM pairs p JOIN titles a ON a.track_name = track_a JOIN titles b ON b.track_name = track_b"""
 
+STREAM_CORRECTED_HOURS_SQL = """WITH current AS (
+    SELECT DISTINCT play_id, revision, ended_at, played_ms, arrived_at
+    FROM listener_plays QUALIFY rank() OVER (PARTITION BY play_id ORDER BY revision DESC) = 1
+)
+SELECT date_trunc('hour', ended_at) AS hour_start, count(*) AS plays, sum(played_ms)::BIGINT AS played_ms,
+    count(*) FILTER (WHERE arrived_at > ended_at + INTERVAL 7 DAY) AS late_plays
+FROM current WHERE ended_at IS NOT NULL AND played_ms > 30000 GROUP BY 1"""
+
 MONTHLY_CLOSE_SQL = """WITH arrivals AS (
     SELECT DISTINCT play_id, revision, ended_at AT TIME ZONE 'UTC' AS ended, played_ms,
         date_trunc('month', arrived_at AT TIME ZONE 'UTC') AS arrived
