@@ -3,12 +3,12 @@
 A document holds an item when 13 words in a row agree with the item in at least 11 places. Such a
 window always agrees in all positions of one of three fixed masks, so the two sides are joined on the
 hashes of masked words, and the words around every hit are compared. Case and punctuation don't
-matter.
+matter. Shorter items must agree in 11 words too, and those of 5 to 10 words in all of them.
 
 Documents have far more masked hashes than items. A bitmap of the items' hashes, of a fixed size,
 stops nearly all of them before the shuffle, whatever the number of items. The join is an ordinary one.
 
-Defined results: null texts are empty. Items of fewer than 13 words are not looked for, as so few
+Defined results: null texts are empty. Items of fewer than 5 words are not looked for, as so few
 words also occur by chance. Equal items are reported each. Rows that repeat a doc_id are one document.
 """
 
@@ -27,6 +27,8 @@ from encore.llm.words import LETTERS, mix, split_words, text_blocks
 WINDOW, AGREE = 13, 11
 # Word positions that count. Whichever two words of a window differ, one mask fits between them.
 MASKS = [(0, 1, 2, 3, 5, 6, 7), (0, 1, 4, 6, 7, 8, 9), (0, 1, 3, 4, 8, 10, 11)]
+# Items too short for a mask are hashed whole, each length by itself.
+WHOLE = [tuple(range(n)) for n in (5, 6, 7)]
 # Bits of the bitmap that stops hashes no item has.
 CELL_BITS = 24
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -47,10 +49,11 @@ def _cells(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (seeds >> shift).astype(np.int64), ((seeds << np.uint64(CELL_BITS)) >> shift).astype(np.int64)
 
 
-def masked_hashes(texts: DataFrame, bitmap: object = None) -> DataFrame:
-    """Masked word hashes of `texts` (id, text): seed, id, position and the words around it.
+def masked_hashes(texts: DataFrame, bitmap: object = None, lengths: frozenset[int] | None = None) -> DataFrame:
+    """Masked word hashes of `texts` (id, text): seed, id, position, number of words, and the words around the position.
 
-    With `bitmap`, a broadcast array of packed bits, only hashes whose cells are set.
+    Those of items by default. For documents, `bitmap` is a broadcast array of packed bits that lets only hashes
+    pass whose cells are set, and `lengths` tells the lengths of items that are hashed whole.
     """
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,9 +62,14 @@ def masked_hashes(texts: DataFrame, bitmap: object = None) -> DataFrame:
             words = split_words(found, lower=True, separators=LETTERS)
             hashes, owner = words.hashes(), words.text_of_word()
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for number, mask in enumerate(MASKS):
+            counts = np.diff(words.bounds)
+            for number, mask in enumerate(MASKS + WHOLE):
+                if number >= len(MASKS) and lengths is not None and len(mask) not in lengths:
+                    continue
                 seed = _masked(hashes, mask, number)
                 hit = owner[: len(seed)] == owner[mask[-1] :]
+                if number >= len(MASKS) and lengths is None:
+                    hit &= counts[owner[: len(seed)]] == len(mask)
                 if known is not None:
                     one, two = _cells(seed)
                     hit &= known[one]
@@ -78,11 +86,12 @@ def masked_hashes(texts: DataFrame, bitmap: object = None) -> DataFrame:
                             "seed": seed[some].view(np.int64),
                             "id": pa.array(ids[owner[some]], pa.int64()),
                             "position": pa.array(some - words.bounds[owner[some]], pa.int64()),
+                            "words": pa.array(counts[owner[some]], pa.int64()),
                             "around": lists,
                         }
                     )
 
-    return texts.mapInArrow(seeds, "seed long, id long, position long, around array<long>")
+    return texts.mapInArrow(seeds, "seed long, id long, position long, words long, around array<long>")
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -102,19 +111,25 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     bits[cells.toArrow().column(0).to_numpy()] = True
     bitmap = spark.sparkContext.broadcast(np.packbits(bits))
 
-    hits = masked_hashes(docs.select("doc_id", "text"), bitmap).alias("d").join(items.alias("i"), "seed")
+    whole = items.where(F.col("words") <= len(WHOLE[-1])).select("words").distinct().collect()
+    lengths = frozenset(row.words for row in whole)
+
+    hits = masked_hashes(docs.select("doc_id", "text"), bitmap, lengths).alias("d").join(items.alias("i"), "seed")
     same = F.zip_with("d.around", "i.around", lambda x, y: F.when((x == y) & (x != 0), 1).otherwise(0))
     # Agreeing words of each of the windows around a hit.
     windows = F.transform(F.sequence(F.lit(1), F.lit(WINDOW)), lambda i: F.struct(
         F.aggregate(F.slice("same", i, WINDOW), F.lit(0), lambda total, x: total + x).alias("agree"), (-i).alias("back")))
     judged = hits.select(
-        F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), F.col("d.position"), same.alias("same")
-    ).select("doc_id", "item_id", "position", F.array_max(windows).alias("best"))
-    first = F.when(F.col("best.agree") >= AGREE, F.col("position") - F.col("best.back") - WINDOW)
-    found = judged.groupBy("doc_id", "item_id").agg(
-        F.min(first).alias("first_word"), F.max(first + WINDOW - 1).alias("last_word"), F.max("best.agree").alias("agreeing_words")
+        F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), F.col("d.position"), F.col("d.words").alias("doc_words"),
+        F.col("i.words"), (F.col("d.position") - F.col("i.position")).alias("start"), same.alias("same"),
+    ).withColumn("best", F.array_max(windows)).where(F.col("best.agree") >= F.least(F.lit(AGREE), "words"))
+    # An item shorter than a window lies where its first word would be.
+    short = F.col("words") < WINDOW
+    first = F.when(short, F.greatest("start", F.lit(0))).otherwise(F.col("position") - F.col("best.back") - WINDOW)
+    last = F.when(short, F.least(F.col("start") + F.col("words"), "doc_words") - 1).otherwise(first + WINDOW - 1)
+    return judged.groupBy("doc_id", "item_id").agg(
+        F.min(first).alias("first_word"), F.max(last).alias("last_word"), F.max("best.agree").alias("agreeing_words")
     )
-    return found.where(F.col("agreeing_words") >= AGREE)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

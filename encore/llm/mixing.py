@@ -15,7 +15,8 @@ one block there.
 Defined results: a null source is a source of its own. Documents of a source come in an order drawn
 from their content, so copies lie next to each other. An empty table gives an empty mix. Without
 given weights a source weighs as the number of its documents to the power `flatten`; a source that is
-missing from given weights is an error, as leaving it out would drop its documents.
+missing from given weights is an error, as leaving it out would drop its documents. Columns of an earlier
+mix are replaced.
 """
 
 from __future__ import annotations
@@ -84,6 +85,7 @@ def mix_sources(
     """
     spark = docs.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.drop("source_block", "mix_position", "all_sources_left")
     draw = F.xxhash64("doc_id", "text")
     part = docs.select("*", F.pmod(draw, F.lit(parts)).alias("_part"), draw.alias("_draw"))
     counts = part.groupBy("source", "_part").count()

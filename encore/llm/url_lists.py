@@ -6,7 +6,7 @@ rewrites earlier decisions. An entry names a host (which covers its subdomains)
 (which covers everything below it).
 
 Defined results: entries without a rule or date are ignored, and of changes at the same moment a
-removal wins. A capture without URL or time matches nothing. Rows equal in page_id, url and
+removal wins. An entry that is added again stays listed since its first addition. A capture without URL or time matches nothing. Rows equal in page_id, url and
 fetched_at are one capture. Without entries every capture passes.
 """
 
@@ -43,9 +43,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     changes = entries.select(
         plain_address("rule").alias("rule"), "category", F.lower("action").alias("action"), "listed_at"
     ).where("rule <> '' AND listed_at IS NOT NULL AND action IN ('add', 'remove')")
-    of_rule = Window.partitionBy("rule", "category").orderBy("listed_at", "action")
-    until = changes.withColumn("valid_to", F.lead("listed_at").over(of_rule))
-    in_force = until.where("action = 'add' AND (valid_to IS NULL OR valid_to > listed_at)")
+    moments = changes.groupBy("rule", "category", "listed_at").agg(F.max("action").alias("action"))
+    of_rule = Window.partitionBy("rule", "category").orderBy("listed_at")
+    switches = moments.withColumn("before", F.lag("action").over(of_rule)).where("before IS NULL OR before <> action")
+    in_force = switches.withColumn("valid_to", F.lead("listed_at").over(of_rule)).where("action = 'add'")
     return in_force.select("rule", "category", F.col("listed_at").alias("valid_from"), "valid_to")
 
 

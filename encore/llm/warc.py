@@ -75,18 +75,19 @@ def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(b"".join(samples)[-DICTIONARY_BYTES:] or b"\0" * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
-def write_archives(pages: DataFrame, path: str, date: str) -> None:
+def write_archives(pages: DataFrame, path: str, date: str, order: str | None = None) -> None:
     """Write `pages` (record_id, url, payload; record ids are URIs) as archives below `path`.
 
-    `date` is the time of capture, in the form 2025-01-31T00:00:00Z. A task writes one file.
+    `date` is the time of capture, in the form 2025-01-31T00:00:00Z. A task writes one file. Of equal payloads,
+    the record that comes first keeps it: by the column `order`, or by the length and text of the record ids.
     """
     pages = pages.select(
         F.coalesce("record_id", F.lit("urn:none")).alias("record_id"),
         "url",
         F.coalesce(F.col("payload").cast("binary"), F.lit(b"")).alias("payload"),
+        (F.col(order) if order else F.length("record_id")).alias("order"),
     ).withColumn("digest", F.sha2("payload", 256))
-    order = F.struct(F.length("record_id").alias("length"), "record_id")
-    firsts = pages.groupBy("digest").agg(F.min(order)["record_id"].alias("first_id"))
+    firsts = pages.groupBy("digest").agg(F.min(F.struct("order", "record_id"))["record_id"].alias("first_id"))
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = None
@@ -211,7 +212,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_area(spark, "archives")
     pages = read_table(spark, data_dir, "pages")
     name = F.concat(F.lit("urn:page:"), F.col("page_id").cast("string"))
-    write_archives(pages.select(name.alias("record_id"), "url", F.col("html").alias("payload")), path, "2025-01-01T00:00:00Z")
+    named = pages.select(name.alias("record_id"), "url", F.col("html").alias("payload"), "page_id")
+    write_archives(named, path, "2025-01-01T00:00:00Z", order="page_id")
     records = read_archives(spark, path)
     page = lambda uri: F.regexp_extract(uri, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
     sound = F.when(F.col("problem").isNotNull(), F.raise_error(F.concat_ws(" ", "archive", "offset", "problem")))

@@ -150,6 +150,25 @@ def test_benchmark_items_are_found_with_two_words_replaced(spark, none):
     assert decontamination.benchmark_overlaps(none, benchmark).count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    """Items of 4 to 12 words, quoted at the start, in the middle and at the end, with a word changed, and cut short."""
+    items, rows, expected = {}, [], set()
+    for n in range(4, 13):
+        words = [f"w{n}x{i}" for i in range(n)]
+        items[n] = " ".join(words)
+        for case, (before, after) in enumerate([(0, 9), (9, 9), (9, 0), (0, 0)]):
+            rows.append((n * 10 + case, " ".join(["before"] * before + words + ["after"] * after).upper()))
+            if n >= 5:
+                expected.add((n * 10 + case, n, before, before + n - 1, n))
+        rows.append((n * 10 + 5, " ".join(["before", *words[:-2], "other", words[-1], "after"])))
+        rows.append((n * 10 + 6, " ".join(words[:-1])))
+        if n == 12:  # eleven words agree
+            expected |= {(n * 10 + 5, n, 1, n, n - 1), (n * 10 + 6, n, 0, n - 2, n - 1)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert set(map(tuple, found.collect())) == expected
+
+
 @pytest.mark.parametrize("blocks", [[1], [3, 2], [1, 1, 98], [7, 11, 13, 1, 68], [333, 333, 334]])
 def test_schedule_stays_within_one_block_of_its_targets(blocks):
     order, given = mixing.block_schedule(blocks), [0] * len(blocks)
@@ -169,6 +188,9 @@ def test_mix_keeps_every_document_and_its_targets(docs, none):
     for n in range(1, len(full) + 1):
         assert all(abs(full[:n].count(s) - w * n) < 2 * 2 for s, w in weights.items())
     assert mixing.mix_sources(none).count() == 0
+    again = mixing.mix_sources(mixing.mix_sources(docs, weights), weights)
+    assert len(set(again.columns)) == len(again.columns)
+    assert again.count() == docs.count()
     with pytest.raises(KeyError):
         mixing.mix_sources(docs, {"s0": 1.0})
 

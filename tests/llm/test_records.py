@@ -54,6 +54,22 @@ def test_lists_count_as_they_were_on_the_day(spark):
     assert url_lists.judge_captures(captures, entries.limit(0)).where("blocked").count() == 0
 
 
+def test_an_entry_added_again_stays_listed_since_its_first_day(spark):
+    day = lambda n: datetime(2025, 1, n)
+    changes = [("add", 2), ("add", 4), ("add", 4), ("remove", 6), ("remove", 8), ("add", 9), ("remove", 9), ("add", 12)]
+    entries = spark.createDataFrame([("a.org", "spam", action, day(n)) for action, n in changes], "rule string, category string, action string, listed_at timestamp")
+    captures = spark.createDataFrame([(n, "a.org", day(n)) for n in range(1, 15)], "page_id long, url string, fetched_at timestamp")
+    since = {r.page_id: r.listed_since and r.listed_since.day for r in url_lists.judge_captures(captures, entries).collect()}
+    assert since == {n: 2 if 2 <= n < 6 else 12 if n >= 12 else None for n in range(1, 15)}
+
+
+def test_the_lowest_page_keeps_a_shared_payload(spark, scratch_dir):
+    pages = [(n, "<p>same</p>") for n in (3, -1, 10, -2)]
+    spark.createDataFrame(pages, "page_id long, html string").selectExpr("page_id", "'a.b' AS url", "html").write.parquet(f"{scratch_dir}/pages.parquet")
+    found = {r.page_id: (r.record_type, r.refers_to) for r in warc.archived_pages(spark, scratch_dir).collect()}
+    assert found == {-2: ("response", None), -1: ("revisit", -2), 3: ("revisit", -2), 10: ("revisit", -2)}
+
+
 def test_archives_round_trip(spark, scratch_dir):
     payloads = [b"", None, b"<p>one</p>", b"<p>one</p>", b"\r\n\r\nWARC/1.1\r\n", bytes(range(256)) * 900, "é".encode()]
     pages = [(f"urn:page:{i}", f"http://a.b/{i}\r\nX: y" if i % 2 else None, p, 1) for i, p in enumerate(payloads * 2)]
