@@ -18,6 +18,8 @@ VERSION_SCHEMA = (
     "play_id long, revision int, listener_id long, ended_at timestamp, track_name string, album_name string, "
     "played_ms long, year int, month int"
 )
+# Plays that one task of a merge compares; larger tables take more tasks, not larger ones.
+PLAYS_PER_TASK = 500_000
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -45,14 +47,19 @@ def merge_exports(exports: DataFrame, path: str) -> None:
     new = new.withColumn("year", F.year(date)).withColumn("month", F.month(date)).checkpoint()
     spark.createDataFrame([], VERSION_SCHEMA).write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(path)
     old = read_versions(spark, path)
-    offered = new.select("play_id", F.col("revision").alias("offered"))
-    stale = old.join(offered, "play_id").where("revision < offered").select("play_id", "revision", *FACT_PARTITIONS)
-    have = old.select("play_id", F.col("revision").alias("held"))
-    fresh = new.join(have, (new["play_id"] == have["play_id"]) & (F.col("held") >= F.col("revision")), "left_anti")
+    tasks = 1 + (old.count() + new.count()) // PLAYS_PER_TASK
+    offered = new.select("play_id", F.col("revision").alias("offered")).repartition(tasks, "play_id")
+    held = old.select("play_id", F.col("revision").alias("held"), *FACT_PARTITIONS).repartition(tasks, "play_id")
+    stale = held.join(offered, "play_id").where("held < offered")
+    have = held.select("play_id", "held")
+    new = new.repartition(tasks, "play_id")
+    fresh = new.join(have, (new["play_id"] == have["play_id"]) & (F.col("held") >= F.col("revision")), "left_anti").checkpoint()
     touched = stale.select(*FACT_PARTITIONS).union(fresh.select(*FACT_PARTITIONS)).distinct().checkpoint()
-    months = touched.toDF("_year", "_month")
-    same = old["year"].eqNullSafe(months["_year"]) & old["month"].eqNullSafe(months["_month"])
-    staying = old.join(months, same, "left_semi").join(stale.select("play_id", "revision"), ["play_id", "revision"], "left_anti")
+    # One row per month: sent to where the plays are, instead of gathering each month's plays in one task.
+    months = F.broadcast(touched.toDF("_year", "_month"))
+    same = old["year"].eqNullSafe(F.col("_year")) & old["month"].eqNullSafe(F.col("_month"))
+    kept = old.join(months, same, "left_semi").repartition(tasks, "play_id")
+    staying = kept.join(offered, (kept["play_id"] == offered["play_id"]) & (F.col("revision") < F.col("offered")), "left_anti")
     rows = staying.unionByName(fresh).unionByName(touched, allowMissingColumns=True)
     overwrite_partitions(rows.select(*VERSION_FIELDS, *FACT_PARTITIONS).checkpoint(), path)
 
