@@ -35,7 +35,9 @@ EXAMPLES = 2000
 NEAREST = 25
 STEMS = (4, 5)
 # Texts compared at a time, which bounds the memory for their terms' lists.
-_ROWS = 200
+_ROWS = 50
+# Examples whose terms are looked up at a time.
+_LEARNT = 200
 # Votes for each class without evidence, in units of one example of similarity 1.
 DOUBT = 0.5
 # Texts of average classes that a term's class shares are smoothed with.
@@ -94,6 +96,23 @@ def count_terms(texts: list[bytes], terms: np.ndarray) -> Counts:
     return Counts(cells // len(terms), cells % len(terms), times)
 
 
+def terms_in(texts: list[bytes]) -> np.ndarray:
+    """Sorted distinct terms of the texts, found for some texts at a time."""
+    terms = np.zeros(0, np.uint64)
+    for start in range(0, len(texts), _LEARNT):
+        terms = np.union1d(terms, terms_of(texts[start : start + _LEARNT])[1])
+    return terms
+
+
+def count_all_terms(texts: list[bytes], terms: np.ndarray) -> Counts:
+    """As `count_terms`, for some texts at a time."""
+    parts = [Counts(*(np.zeros(0, np.int32) for _ in range(3)))]
+    for start in range(0, len(texts), _LEARNT):
+        some = count_terms(texts[start : start + _LEARNT], terms)
+        parts.append(Counts(*(values.astype(np.int32) for values in (some.owner + start, some.place, some.times))))
+    return Counts(*map(np.concatenate, zip(*parts, strict=True)))
+
+
 def unit_vectors(counts: Counts, weights: np.ndarray, n: int) -> np.ndarray:
     """Weight of each count in its text's vector of length 1; 0 throughout where no term weighs."""
     weight = (1 + np.log(counts.times)) * weights[counts.place]
@@ -194,10 +213,9 @@ def index_examples(
     ids: np.ndarray, texts: list[bytes], toxic: np.ndarray, share: float, terms: np.ndarray, rarity: np.ndarray
 ) -> Examples:
     """Index labelled texts by `terms`; `share` is the share of toxic texts among all labels."""
-    counts = count_terms(texts, terms)
-    index = _index(counts, ids, toxic, terms, rarity)
+    counts = count_all_terms(texts, terms)
     if not len(ids):
-        return index
+        return _index(counts, ids, toxic, terms, rarity)
     # Each class is shuffled and dealt to the parts in turn; ids may follow a pattern.
     fold, shuffle = np.zeros(len(ids), int), np.random.default_rng(0).permutation
     for some in (np.flatnonzero(toxic), np.flatnonzero(~toxic)):
@@ -207,16 +225,22 @@ def index_examples(
         inside = chosen[counts.owner]
         return Counts((np.cumsum(chosen) - 1)[counts.owner[inside]], counts.place[inside], counts.times[inside])
 
+    def judged(asked: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Votes that some examples get from others, and whether any of these is near."""
+        rest = _index(part(others), ids[others], toxic[others], terms, rarity)
+        near, place = nearest_examples(part(asked), int(asked.sum()), rest)
+        return _votes(near, place, rest.toxic), near.max(axis=1) > 0
+
+    # One index exists at a time, as all this happens on the driver.
     votes, seen = np.zeros(len(ids)), np.zeros(len(ids), bool)
     for i in range(FOLDS):
         asked, others = fold == i, fold != i
         if asked.any() and others.any():
-            rest = _index(part(others), ids[others], toxic[others], terms, rarity)
-            near, place = nearest_examples(part(asked), int(asked.sum()), rest)
-            votes[asked], seen[asked] = _votes(near, place, rest.toxic), near.max(axis=1) > 0
+            votes[asked], seen[asked] = judged(asked, others)
     slope, shift = fit_curve(votes[seen], toxic[seen], share)
     weight = np.where(toxic, share / max(toxic.sum(), 1), (1 - share) / max((~toxic).sum(), 1)) * len(ids)
     without = (weight[~seen & toxic].sum() + share) / (weight[~seen].sum() + 1)
+    index = _index(counts, ids, toxic, terms, rarity)
     return index._replace(slope=slope, shift=shift, without_evidence=float(without))
 
 
@@ -249,7 +273,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame) -> Examples:
     texts = [(row.text or "").encode() for row in rows]
     ids = np.array([row.doc_id for row in rows], np.int64)
     toxic = np.array([row.toxic == 1 for row in rows], bool)
-    terms = np.unique(terms_of(texts)[1])
+    terms = terms_in(texts)
     found, n = document_frequencies(docs, terms) if len(ids) else (np.zeros(0), 0)
     return index_examples(ids, texts, toxic, shares.get(1, 0) / max(1, sum(shares.values())), terms, np.log(1 + n / (1 + found)))
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -312,3 +313,19 @@ def test_quality_knows_several_kinds_of_junk(spark):
 def test_digests_are_those_of_the_text(spark):
     row = spark.createDataFrame([("é",)], "text string").select(F.lower(F.hex(exact_dedup.text_digest("text")))).first()
     assert row[0] == hashlib.sha256("é".encode()).hexdigest()
+
+
+def test_learning_from_more_examples_takes_little_more_memory():
+    # Made up for the test: the same 400 words over and over, so that only the number of occurrences grows.
+    text = b" ".join(b"word%d" % (i % 400) for i in range(4000))
+
+    def peak(n: int) -> int:
+        ids, toxic = np.arange(n), np.arange(n) % 2 == 0
+        terms = np.unique(toxicity.terms_of([text])[1])
+        tracemalloc.start()
+        toxicity.index_examples(ids, [text] * n, toxic, 0.5, terms, np.ones(len(terms)))
+        found = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found
+
+    assert peak(800) < 2 * peak(200)
