@@ -15,8 +15,9 @@ leaves out everything that cannot reach the threshold:
 5. For the pairs left, the overlap of the full sets is counted.
 
 Large groups of near copies would still give a pair for any two members. So each column first
-compares its rows with one of them only. Components of those links are found, and the second pass
-compares rows of different components alone. No link between components is lost.
+compares its rows with one of them only, and components of those links are found. In the second pass,
+crowded columns compare their rows with a central one, as copies with many changes are often similar
+to it alone. The last pass compares all rows of different components. No link between components is lost.
 
 Defined results: a null or empty text has no shingles and no links. A text of fewer words than a
 shingle is one shingle. Rows that repeat a doc_id are one document.
@@ -39,9 +40,14 @@ from encore.llm.words import BLOCK_BYTES, mix, split_words, text_blocks, window_
 
 # Cells of the table of shingle counts, and rows it is cut into for summing.
 CELL_BITS, CELL_CHUNKS = 18, 16
-# Bits of the bitmap of documents whose texts are needed.
+# Bits of the bitmaps that tell tasks which documents a step needs.
 ID_BITS = 24
 PARITY_BITS = 256
+# Low bits of a shingle that its column leaves out: shorter numbers take less room in a shuffle. Shingles that then
+# share a column only bring a few more rows together.
+SPARED_BITS = 24
+# A column with more rows is crowded.
+CROWDED_ROWS = 32
 KNOWN_COLUMNS = 16
 _PARITY = [f"p{i}" for i in range(PARITY_BITS // 64)]
 
@@ -144,7 +150,8 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
             odd = np.bincount(bit, minlength=len(texts) * PARITY_BITS).astype(np.uint8) & 1
             parity = np.packbits(odd.reshape(len(texts), PARITY_BITS), axis=1).view(np.int64)
             keep = np.where(full, size - (percent * size + 99) // 100 + 1, 0)
-            rare = shingle[np.arange(len(shingle)) - start[owner] < keep[owner]].view(np.int64)
+            rare = shingle[np.arange(len(shingle)) - start[owner] < keep[owner]]
+            rare = (rare >> np.uint64(SPARED_BITS) << np.uint64(SPARED_BITS)).view(np.int64)
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column(0),
@@ -161,22 +168,41 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return stored(docs.select("doc_id", "text").mapInArrow(profile, layout), "near_duplicates")
 
 
-def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Compressed texts of the documents in `wanted` (node), and of a few more.
-
-    A bitmap of a fixed size tells the tasks that read the texts which documents to leave out, so the
-    other texts aren't moved.
-    """
-    cells = wanted.select(F.pmod("node", F.lit(1 << ID_BITS)).alias("cell")).distinct().toArrow().column(0).to_numpy()
+def _among(nodes: DataFrame) -> Callable[[pa.Array], np.ndarray]:
+    """A test for tasks: which doc_ids are in `nodes` (node). It holds for a few others too, as it reads a bitmap of a fixed size."""
+    cells = nodes.select(F.pmod("node", F.lit(1 << ID_BITS)).alias("cell")).distinct().toArrow().column(0).to_numpy()
     bits = np.zeros(1 << ID_BITS, bool)
     bits[cells] = True
-    bitmap = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    bitmap = nodes.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    def among(ids: pa.Array) -> np.ndarray:
+        cell = ids.fill_null(0).to_numpy(zero_copy_only=False) % (1 << ID_BITS)
+        return (bitmap.value[cell >> 3] >> (7 - (cell & 7)) & 1).astype(bool)
+
+    return among
+
+
+def _first_copies(filled: DataFrame, classes: DataFrame) -> DataFrame:
+    """Rows of `filled` whose doc_id stands for a class. Only those that may be further copies are moved to find out."""
+    nodes = classes.select("node")
+    among = _among(filled.select(F.col("doc_id").alias("node")).join(nodes, "node", "left_anti"))
+
+    @F.arrow_udf("boolean")
+    def may_be_further(ids: pa.Array) -> pa.Array:
+        return pa.array(among(ids))
+
+    further = may_be_further("doc_id")
+    return filled.where(~further).union(filled.where(further).join(nodes, F.col("doc_id") == F.col("node"), "left_semi"))
+
+
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Compressed texts of the documents in `wanted` (node), and of a few more; the other texts aren't moved."""
+    among = _among(wanted)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(bitmap.value).astype(bool)
         compressor = zstandard.ZstdCompressor()
         for batch, texts in text_blocks(batches):
-            chosen = np.flatnonzero(known[batch.column(0).to_numpy(zero_copy_only=False) % (1 << ID_BITS)])
+            chosen = np.flatnonzero(among(batch.column(0)))
             packed = pa.array([compressor.compress(texts[i]) for i in chosen], pa.binary())
             yield pa.RecordBatch.from_pydict({"node": batch.column(0).take(pa.array(chosen)), "packed": packed})
 
@@ -212,11 +238,15 @@ def _similar(width: int, percent: int) -> Callable[[str, str], Column]:
     return similar
 
 
+def _distance(x: str, y: str) -> Column:
+    """Bits in which the parity sketches of rows `x` and `y` differ."""
+    return reduce(Column.__add__, [F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in _PARITY])
+
+
 def _may_link(x: str, y: str, percent: int) -> Column:
     """Whether sizes and parity sketches leave room for a link between rows `x` and `y`."""
     nx, ny = F.col(f"{x}.n"), F.col(f"{y}.n")
-    differ = reduce(Column.__add__, [F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in _PARITY])
-    close = differ * (100 + percent) <= (nx + ny) * (100 - percent)
+    close = _distance(x, y) * (100 + percent) <= (nx + ny) * (100 - percent)
     return (F.least(nx, ny) * 100 >= F.greatest(nx, ny) * percent) & close
 
 
@@ -231,18 +261,21 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     classes = stored(filled.groupBy("signature").agg(F.min("doc_id").alias("node")), "near_duplicates")
 
     # Rows of the matrix, and the columns that hold more than one. Both sides of the join read one shuffle.
-    rows = filled.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
-    facts = rows.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), *_PARITY).dropDuplicates(["node"])
-    places = rows.select(F.explode("rare").alias("column"), F.col("doc_id").alias("node")).repartition("column")
-    shared = places.groupBy("column").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    matrix = stored(places.join(shared.select("column"), "column").join(facts, "node"), "near_duplicates")
-
-    # From here on, only rows that may link with any other.
+    facts = filled.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), *_PARITY).dropDuplicates(["node"])
+    rows = _first_copies(filled.select("doc_id", "rare"), classes)
+    places = rows.select(F.explode("rare").alias("column"), F.col("doc_id").alias("node"))
+    places = places.where("column IS NOT NULL AND node IS NOT NULL").repartition("column")
+    shared = places.groupBy("column").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("rows"))
+    shared = shared.where("low < high").select("column", (F.col("rows") > CROWDED_ROWS).alias("crowded"))
+    matrix = stored(places.join(shared, "column").join(facts, "node"), "near_duplicates")
+
+    # From here on, only rows that may link with any other. With the flag on both sides, the join reads one shuffle.
     x, y = matrix.alias("x"), matrix.alias("y")
     meet = F.col("x.column") == F.col("y.column")
-    able = x.join(y, meet & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent), "left_semi")
+    same = meet & (F.col("x.crowded") == F.col("y.crowded"))
+    able = x.join(y, same & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent), "left_semi")
     matrix = stored(able, "near_duplicates")
-    sketches = rows.select("doc_id", "sketch", "n_shingles").join(matrix.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    sketches = filled.select("doc_id", "sketch", "n_shingles").join(matrix.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     sketches = stored(sketches.dropDuplicates(["doc_id"]), "near_duplicates")
     close, similar = _close(percent), _similar(width, percent)
 
@@ -258,16 +291,32 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     # First pass: each column compares its rows with one of them, a different one in every column.
     # Both sides of the join read one shuffle, as nothing in it is null that only one of them would leave out.
-    columns = matrix.where(" AND ".join(f"{name} IS NOT NULL" for name in matrix.columns)).repartition("column")
+    columns = matrix.drop("crowded")
+    columns = columns.where(" AND ".join(f"{name} IS NOT NULL" for name in columns.columns)).repartition("column")
     row = F.struct(F.xxhash64("column", "node").alias("draw"), "node", "n", *_PARITY)
     chosen = columns.groupBy("column").agg(F.min(row).alias("row")).select("column", "row.*")
     to_chosen = columns.alias("x").join(chosen.alias("y"), meet & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
     offers = to_chosen.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     first = stored(links(offers), "near_duplicates")
     joined = connected_components(first)
-
-    # Second pass: columns that hold rows of different components. Both sides of the join read one shuffle.
     component = F.coalesce("component", "node").alias("component")
+
+    # Second pass: crowded columns compare their rows with a central one, unless one component holds both. The central row
+    # is the one that is closest, on average over its crowded columns, to the rows drawn there.
+    crowded = stored(matrix.where("crowded").drop("crowded"), "near_duplicates")
+    if not crowded.isEmpty():
+        drawn = crowded.groupBy("column").agg(F.min(row).alias("row")).select("column", "row.*")
+        to_drawn = crowded.alias("x").join(drawn.alias("y"), meet & (F.col("x.node") != F.col("y.node")))
+        spread = to_drawn.groupBy("x.node").agg(F.avg(_distance("x", "y")).alias("spread"))
+        placed = crowded.join(joined, "node", "left").join(spread, "node")
+        placed = placed.select("column", "node", component, "spread", "n", *_PARITY)
+        central = F.struct("spread", "node", "component", "n", *_PARITY)
+        hubs = placed.groupBy("column").agg(F.min(central).alias("row")).select("column", "row.*")
+        to_hub = placed.alias("x").join(hubs.alias("y"), meet & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
+        offers = to_hub.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        joined = connected_components(joined.toDF("a", "b").union(links(offers)))
+
+    # Last pass: columns that hold rows of different components. Both sides of the join read one shuffle.
     placed = matrix.select("column", "node").join(joined, "node", "left").select("column", "node", component).repartition("column")
     mixed = placed.groupBy("column").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = stored(placed.join(mixed.select("column"), "column"), "near_duplicates")
@@ -279,8 +328,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     apart = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
     once = F.coalesce(F.array_min(F.array_intersect("x.columns", "y.columns")), "x.column") == F.col("x.column")
     across = x.join(y, meet & apart & _may_link("x", "y", percent) & once)
-    second = links(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    components = connected_components(first.union(second))
+    last = links(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    components = connected_components(joined.toDF("a", "b").union(last))
 
     named = classes.join(components, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     found = filled.select("doc_id", "n_shingles", "signature").join(stored(named, "near_duplicates"), "signature")

@@ -105,6 +105,27 @@ def test_near_duplicates_lose_no_link(docs, texts, width, percent):
     assert len(got) == len(texts)
 
 
+def test_a_large_group_of_near_copies_gives_few_pairs(spark, monkeypatch):
+    # Made-up copies of one text with one or two words changed. Those with two are similar to the original, but not to the others.
+    rng = random.Random(4)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+    texts = {90: " ".join(original)}
+    for i in (i for i in range(240) if i != 90):
+        places = rng.sample(range(4, 146), 1 + (i % 3 > 0))
+        texts[i] = " ".join(f"new{i}" if j in places else word for j, word in enumerate(original))
+    compared, stored = [], near_duplicates.stored
+
+    def counted(df, job):
+        out = stored(df, job)
+        compared.append(out.count() if out.columns == ["a", "b"] else 0)
+        return out
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    got = near_duplicates.similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == components_by_hand(texts, 4, 85)
+    assert sum(compared) < 15 * len(texts)
+
+
 def test_one_document_of_each_group_stays(docs, texts, none):
     kept = near_duplicates.one_of_each_group(docs)
     assert kept.columns == docs.columns
